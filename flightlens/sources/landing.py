@@ -115,6 +115,15 @@ def with_period(raw: DataFrame) -> DataFrame:
     return raw.withColumn("period", period_of("source_file"))
 
 
+def _csv_reader(spark: SparkSession):
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def scan_yearly_csv(
     spark: SparkSession,
     root: str,
@@ -124,26 +133,28 @@ def scan_yearly_csv(
     """Read ``<root>/<year>.csv`` for each year into the landing shape.
 
     Every field is read as text (no null token, no inference), and the file
-    path becomes ``source_file`` so the year comes from the file name.  The
-    header of every file is checked against the first one, so a file whose
-    columns are in another order fails instead of binding by position.
-    With ``typed=True`` the result goes through ``typed_flights``.
+    path becomes ``source_file`` so the year comes from the file name.  Each
+    file is bound by its own header names, so a year whose columns come in
+    another order, or lack some, still lines up; the per-file scans are
+    combined with ``unionByName`` into one plan.  With ``typed=True`` the
+    result goes through ``typed_flights``.
     """
-    paths = [f"{root.rstrip('/')}/{int(y)}.csv" for y in years]
-    lines = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(paths)
-    )
-    lines = lines.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.lit(None).cast("timestamp_ntz").alias("ingest_ts"),
-        *[F.col(c) for c in lines.columns],
-    )
-    return typed_flights_from_any(lines) if typed else lines
+    parts = []
+    for y in years:
+        lines = _csv_reader(spark).csv(f"{root.rstrip('/')}/{int(y)}.csv")
+        parts.append(
+            lines.select(
+                F.col("_metadata.file_path").alias("source_file"),
+                F.lit(None).cast("timestamp_ntz").alias("ingest_ts"),
+                *[F.col(c) for c in lines.columns],
+            )
+        )
+    if not parts:
+        raise ValueError("no years to read")
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part, allowMissingColumns=True)
+    return typed_flights_from_any(combined) if typed else combined
 
 
 def typed_flights_from_any(lines: DataFrame) -> DataFrame:
@@ -156,10 +167,4 @@ def typed_flights_from_any(lines: DataFrame) -> DataFrame:
 
 def scan_airports_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the airport lookup CSV: header, no null token, all text."""
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    return _csv_reader(spark).csv(path)

@@ -65,8 +65,12 @@ def _rewrite_each_batch(path: str, finish: Callable[[DataFrame], DataFrame], par
     return write
 
 
+# Landed on-time files: the table file itself and any later parts beside it.
+ONTIME_PATTERN = "ontime_rows*.parquet"
+
+
 def _ontime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing_stream(spark, tables_dir, "ontime_rows.parquet")
+    return landing_stream(spark, tables_dir, ONTIME_PATTERN)
 
 
 def stream_ingest_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +226,7 @@ def stream_encrypt_new_payloads(
     containers, so no plaintext is written anywhere.
     """
     sink, checkpoint = _locations(spark, "stream_payload_containers", tables_dir)
-    files = landing_stream(spark, tables_dir, "payload_files.parquet")
+    files = landing_stream(spark, tables_dir, "payload_files*.parquet")
     sealed = payloads.encrypt_payloads(files.dropDuplicates(["payload_id"]), password, salt)
     _run(sealed.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink))
     return spark.read.schema("payload_id bigint, path string, container binary").parquet(sink)
