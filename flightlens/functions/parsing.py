@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 # The null token of the yearly flight files.
 MISSING_TOKEN = "NA"
 
-# A signed decimal or exponent numeral: 7, -4, 1., .5, 1e2, 2.5E-3.
-NUMERAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# NaN and infinity spellings, any letter case.
-SPECIAL_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
+# A signed decimal or exponent numeral (7, -4, 1., .5, 1e2, 2.5E-3), or a
+# signed NaN / infinity spelling in any letter case.
+NUMBER_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
 # A signed run of digits, parsed without a detour through double.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # The 4-digit year in a yearly file name such as ontime/1987.csv.
@@ -46,16 +45,19 @@ def present_text(c: str | Column) -> Column:
 
 
 def is_numeral(c: str | Column) -> Column:
-    """True when the present, space-trimmed text reads as a number."""
-    text = F.trim(_col(c))
-    return text.rlike(NUMERAL_PATTERN) | text.rlike(SPECIAL_PATTERN)
+    """True when the space-trimmed text reads as a number (null stays null)."""
+    return F.trim(_col(c)).rlike(NUMBER_PATTERN)
 
 
 def parse_double(c: str | Column) -> Column:
-    """Text to double under the file rule; NaN and infinities are kept."""
-    c = _col(c)
-    text = F.trim(c)
-    return F.when(~is_missing(c) & is_numeral(c), text.try_cast("double"))
+    """Text to double under the file rule; NaN and infinities are kept.
+
+    ``NA`` and other text never match the number pattern, so they read as
+    null without a separate check.  The pattern also keeps out forms that a
+    plain cast would accept, such as ``1d`` or tab-padded numbers.
+    """
+    text = F.trim(_col(c))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def is_nan_text(c: str | Column) -> Column:
@@ -63,34 +65,34 @@ def is_nan_text(c: str | Column) -> Column:
     return F.coalesce(F.lower(F.trim(_col(c))) == F.lit("nan"), F.lit(False))
 
 
-def _whole(c: Column, type_name: str, low: float, high: float) -> Column:
-    text = F.trim(c)
-    d = parse_double(c)
-    from_double = F.when(
-        ~F.isnan(d) & (d >= F.lit(low)) & (d <= F.lit(high)) & (d == F.floor(d)),
-        d.cast(type_name),
-    )
-    direct = F.when(~is_missing(c) & text.rlike(INTEGER_PATTERN), text.try_cast(type_name))
-    return F.coalesce(direct, from_double)
+# Spark orders NaN above every number, so the range tests below also keep
+# NaN out: NaN >= low holds but NaN <= high does not.
 
 
 def parse_int(c: str | Column) -> Column:
     """Text to int, keeping whole numbers only (1987 and 1.987e3 read 1987)."""
-    return _whole(_col(c), "int", float(_INT_MIN), float(_INT_MAX))
+    d = parse_double(c)
+    in_range = (d >= F.lit(float(_INT_MIN))) & (d <= F.lit(float(_INT_MAX)))
+    return F.when(in_range & (d == F.floor(d)), d.cast("int"))
 
 
 def parse_long(c: str | Column) -> Column:
-    """Text to bigint, keeping whole numbers only."""
-    return _whole(_col(c), "bigint", -_LONG_LIMIT, _LONG_LIMIT - 1024.0)
+    """Text to bigint, keeping whole numbers only.
+
+    Digit strings are cast directly so that values above 2**53 keep every
+    digit; other numerals go through double.
+    """
+    text = F.trim(_col(c))
+    d = parse_double(c)
+    in_range = (d >= F.lit(-_LONG_LIMIT)) & (d < F.lit(_LONG_LIMIT))
+    from_double = F.when(in_range & (d == F.floor(d)), d.cast("bigint"))
+    return F.coalesce(F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")), from_double)
 
 
 def parse_flag(c: str | Column) -> Column:
     """A flag is the parsed number truncated toward zero: 1.0 reads 1, 2 stays 2."""
-    d = parse_double(_col(c))
-    return F.when(
-        ~F.isnan(d) & (d > F.lit(float(_INT_MIN) - 1.0)) & (d < F.lit(float(_INT_MAX) + 1.0)),
-        d.cast("int"),
-    )
+    d = parse_double(c)
+    return F.when((d > F.lit(float(_INT_MIN) - 1.0)) & (d < F.lit(float(_INT_MAX) + 1.0)), d.cast("int"))
 
 
 def period_of(source_file: str | Column) -> Column:
