@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.parsing import is_missing, is_numeral, parse_double
@@ -65,13 +65,18 @@ def latest_versions(raw: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataFram
     """Keep, per flight key, only the lines of the latest delivery.
 
     Lines sharing the key and the greatest ``ingest_ts`` all stay, with exact
-    repeats collapsed.  The window and the distinct share one hash
-    partitioning on the key, so the plan shuffles the lines once.
+    repeats collapsed.  The newest delivery per key is found by an aggregate
+    (combined map-side, so a key holding many lines costs nothing extra),
+    then the lines are kept by a semi join on the key and that timestamp.
+    Keys compare null-safe.  A hot key's lines spread over tasks by their
+    timestamps, and adaptive execution splits any skewed join partition.
     """
-    w = Window.partitionBy(*key)
-    newest = raw.withColumn("_newest", F.max("ingest_ts").over(w))
-    kept = newest.where(F.col("ingest_ts") == F.col("_newest")).drop("_newest")
-    return kept.dropDuplicates()
+    newest = raw.groupBy(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(key)]).agg(
+        F.max("ingest_ts").alias("_newest")
+    )
+    cond = [raw[c].eqNullSafe(newest[f"_k{i}"]) for i, c in enumerate(key)]
+    cond.append(raw["ingest_ts"] == newest["_newest"])
+    return raw.join(newest, cond, "left_semi").dropDuplicates()
 
 
 def bad_column_names(cols: Sequence[str] = CHECKED_COLUMNS) -> Column:

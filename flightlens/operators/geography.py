@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlens.sources.sinks import cut_lineage
+
 # Largest lookup (in rows) that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -75,26 +77,30 @@ def flights_by_dest_state(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return state_flights(flights, airports, "Dest")
 
 
-def state_year_counts(flights: DataFrame, airports: DataFrame, key: str = "Origin") -> DataFrame:
+def period_airport_counts(flights: DataFrame, key: str = "Origin") -> DataFrame:
+    """Lines and summed arrival delay per (period, airport code), null code included.
+
+    This is the only pass over the flights that the running-total reports
+    need.  Its size is periods times airports, whatever the number of
+    flights, and it is checkpointed so that the branches built on it (the
+    period list, first years, yearly totals) do not scan the flights again.
+    """
+    return cut_lineage(
+        flights.groupBy("period", F.col(key).alias("airport")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("ArrDelay").alias("delay_sum")
+        )
+    )
+
+
+def state_year_counts(per_airport: DataFrame, airports: DataFrame) -> DataFrame:
     """n(state, period): joined flights per state and file year."""
-    per_airport = flights.where(F.col(key).isNotNull()).groupBy(
-        "period", F.col(key).alias("airport")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    joined = _airport_counts_to_states(per_airport, airports)
+    joined = _airport_counts_to_states(per_airport.where(F.col("airport").isNotNull()), airports)
     return joined.groupBy("period", "state").agg(F.sum("n").alias("n"))
 
 
-def cumulative_state_flights(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Running departures per origin state through the file years.
-
-    A state appears from its first period with a flight and carries its
-    total through later periods without flights, so the yearly counts are
-    first spread over every (state, period) pair from the state's first
-    period on.  The grid is built from the per-state first period and the
-    list of periods, both tiny after aggregation.
-    """
-    counts = state_year_counts(flights, airports)
-    periods = flights.select("period").distinct()
+def _running_state_flights(per_airport: DataFrame, airports: DataFrame) -> DataFrame:
+    counts = state_year_counts(per_airport, airports)
+    periods = per_airport.select("period").distinct()
     first_seen = counts.groupBy("state").agg(F.min("period").alias("first_period"))
     # A period is a 4-digit file year, so this side has at most 10,000 rows.
     grid = F.broadcast(periods).join(
@@ -114,15 +120,28 @@ def cumulative_state_flights(flights: DataFrame, airports: DataFrame) -> DataFra
     ).where(F.col("cumulative_flights") > 0)
 
 
+def cumulative_state_flights(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Running departures per origin state through the file years.
+
+    A state appears from its first period with a flight and carries its
+    total through later periods without flights, so the yearly counts are
+    first spread over every (state, period) pair from the state's first
+    period on.  Everything after the single pass over the flights works on
+    rows per state and period.
+    """
+    return _running_state_flights(period_airport_counts(flights), airports)
+
+
 def state_delay_index(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Sum over years of running departures divided by that year's total delay.
 
     The total delay D(y) covers every flight of the year, known airport or
-    not.  Years whose D is null or zero are skipped; a NaN D makes the index
-    NaN.  D has one row per period, so it is broadcast into the join.
+    not, and comes from the same per-airport pass as the running counts.
+    Years whose D is null or zero are skipped; a NaN D makes the index NaN.
     """
-    running = cumulative_state_flights(flights, airports)
-    total = flights.groupBy("period").agg(F.sum("ArrDelay").alias("total_arr_delay"))
+    per_airport = period_airport_counts(flights)
+    running = _running_state_flights(per_airport, airports)
+    total = per_airport.groupBy("period").agg(F.sum("delay_sum").alias("total_arr_delay"))
     usable = total.where(F.col("total_arr_delay").isNotNull() & (F.col("total_arr_delay") != 0))
     # One row per period; adaptive execution broadcasts it at run time.
     joined = running.join(usable, "period", "left")

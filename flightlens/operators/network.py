@@ -13,35 +13,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.sources.sinks import checkpoint_base
+from flightlens.sources.sinks import cut_lineage
 
 
 def _session(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
-def route_edges(flights: DataFrame) -> DataFrame:
-    """Directed routes (src, dst, flights) between two known codes."""
-    return (
-        flights.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
-        .groupBy(F.col("Origin").alias("src"), F.col("Dest").alias("dst"))
-        .agg(F.count(F.lit(1)).alias("w"))
+def route_pairs(flights: DataFrame) -> DataFrame:
+    """Lines per (Origin, Dest) pair, null codes included.
+
+    The single pass over the flights: edges and vertices both come from
+    this aggregate, whose size is bounded by the number of airport pairs.
+    It is checkpointed so that both branches read it instead of the flights.
+    """
+    return cut_lineage(
+        flights.groupBy(F.col("Origin").alias("src"), F.col("Dest").alias("dst")).agg(
+            F.count(F.lit(1)).alias("w")
+        )
     )
 
 
-def airport_vertices(flights: DataFrame) -> DataFrame:
+def route_edges(pairs: DataFrame) -> DataFrame:
+    """Directed routes (src, dst, w) between two known codes."""
+    return pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+
+
+def airport_vertices(pairs: DataFrame) -> DataFrame:
     """Every non-null origin or destination code, once."""
     return (
-        flights.select(F.col("Origin").alias("v"))
-        .unionByName(flights.select(F.col("Dest").alias("v")))
+        pairs.select(F.col("src").alias("v"))
+        .unionByName(pairs.select(F.col("dst").alias("v")))
         .where(F.col("v").isNotNull())
         .distinct()
     )
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_base(_session(df))
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def route_components(flights: DataFrame, max_steps: int = 1000) -> DataFrame:
@@ -52,13 +61,14 @@ def route_components(flights: DataFrame, max_steps: int = 1000) -> DataFrame:
     label.  Labels only shrink and always name a vertex of the same part, so
     the loop ends when no label changes.  String order is code-point order.
     """
-    routes = route_edges(flights).select("src", "dst")
+    pairs = route_pairs(flights)
+    routes = route_edges(pairs).select("src", "dst")
     links = _cut(
         routes.unionByName(routes.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
-    labels = _cut(airport_vertices(flights).select("v", F.col("v").alias("label")))
+    labels = _cut(airport_vertices(pairs).select("v", F.col("v").alias("label")))
     for _ in range(max_steps):
         offers = links.join(labels, links["src"] == labels["v"]).select(
             links["dst"].alias("v"), labels["label"].alias("offer")
@@ -90,12 +100,13 @@ def airport_rank(
     into v + the rank of airports with no outgoing route spread evenly).
     Power iteration stops when the L1 change falls below ``tol``.
     """
-    edges = route_edges(flights).where(F.col("src") != F.col("dst"))
+    pairs = route_pairs(flights)
+    edges = route_edges(pairs).where(F.col("src") != F.col("dst"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     transitions = _cut(
         edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
     )
-    vertices = airport_vertices(flights)
+    vertices = airport_vertices(pairs)
     nodes = _cut(
         vertices.join(out_w.select(F.col("src").alias("v"), F.lit(False).alias("dangling")), "v", "left")
         .select("v", F.coalesce("dangling", F.lit(True)).alias("dangling"))
@@ -144,7 +155,7 @@ def hub_hop_distance(flights: DataFrame, hub: str | None = None, max_steps: int
     are absent.
     """
     spark = _session(flights)
-    legs = _cut(route_edges(flights).select("src", "dst").where(F.col("src") != F.col("dst")))
+    legs = _cut(route_edges(route_pairs(flights)).select("src", "dst").where(F.col("src") != F.col("dst")))
     if hub is None:
         first = busiest_origin(flights).first()
         if first is None:

@@ -35,6 +35,17 @@ def checkpoint_base(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and read it from there.
+
+    Used for small intermediate results that several branches of a plan
+    reuse, and for the steps of iterative jobs: the data is computed once,
+    survives the loss of executors, and later plans start from it.
+    """
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def source_tag(*parts: str) -> str:
     """A short stable tag for an input location, so outputs of different
     inputs never share a folder or a streaming checkpoint."""
