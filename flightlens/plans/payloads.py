@@ -24,19 +24,28 @@ def containers_path(spark: SparkSession, tables_dir: str, fmt: str = "gcm") -> s
     return output_path(spark, f"payload_containers_{fmt}", tables_dir)
 
 
-def _encrypt_job(spark: SparkSession, tables_dir: str, password: str, salt: str, fmt: str) -> DataFrame:
+def _encrypt_job(
+    spark: SparkSession, tables_dir: str, password: str, salt: str, fmt: str, path: str | None = None
+) -> DataFrame:
     files = landing.read_payload_files(spark, tables_dir)
     sealed = payloads.encrypt_payloads(files, password, salt, fmt=fmt)
-    path = containers_path(spark, tables_dir, fmt)
+    path = path or containers_path(spark, tables_dir, fmt)
     write_table(sealed, path)
     return read_back(spark, sealed, path)
 
 
 def encrypt_payloads(
-    spark: SparkSession, tables_dir: str, password: str = FIXTURE_PASSWORD, salt: str = FIXTURE_SALT
+    spark: SparkSession,
+    tables_dir: str,
+    password: str = FIXTURE_PASSWORD,
+    salt: str = FIXTURE_SALT,
+    path: str | None = None,
 ) -> DataFrame:
-    """AES-GCM containers keyed by payload_id, stored as a table; inputs untouched."""
-    return _encrypt_job(spark, tables_dir, password, salt, "gcm")
+    """AES-GCM containers keyed by payload_id, stored as a table; inputs untouched.
+
+    ``path`` overrides where the containers table is stored.
+    """
+    return _encrypt_job(spark, tables_dir, password, salt, "gcm", path)
 
 
 def encrypt_payloads_sized_cbc(

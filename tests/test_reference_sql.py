@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from flightlens.plans import airports, ingest, payloads, quality, trends
+from flightlens.plans import airports, breakdowns, ingest, payloads, quality, trends
 from flightlens.streaming import jobs as streaming
 from tests.compare import assert_same_rows, run_sql
 
@@ -59,6 +59,10 @@ CASES = [
     (quality.flag_value_counts, quality.FLAG_VALUE_COUNTS_SQL),
     (quality.late_rows_by_period, quality.LATE_ROWS_BY_PERIOD_SQL),
     (payloads.verify_payload_roundtrip, payloads.VERIFY_PAYLOAD_ROUNDTRIP_SQL),
+    (breakdowns.carrier_year_report, breakdowns.CARRIER_YEAR_REPORT_SQL),
+    (breakdowns.monthly_delay_profile, breakdowns.MONTHLY_DELAY_PROFILE_SQL),
+    (breakdowns.delay_cause_minutes, breakdowns.DELAY_CAUSE_MINUTES_SQL),
+    (breakdowns.cancellation_code_counts, breakdowns.CANCELLATION_CODE_COUNTS_SQL),
     (streaming.stream_ingest_flight_files, streaming.STREAM_INGEST_FLIGHT_FILES_SQL),
     (streaming.stream_yearly_counts, streaming.STREAM_YEARLY_COUNTS_SQL),
     (streaming.stream_origin_state_flights, streaming.STREAM_ORIGIN_STATE_FLIGHTS_SQL),
