@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 MISSING_TOKEN = "NA"
 
 # A signed decimal or exponent numeral (7, -4, 1., .5, 1e2, 2.5E-3), or a
-# signed NaN / infinity spelling in any letter case.
-NUMBER_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
+# signed NaN or Infinity spelling in any letter case.
+NUMBER_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|infinity))$"
 # A signed run of digits, parsed without a detour through double.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # The 4-digit year in a yearly file name such as ontime/1987.csv.

@@ -162,19 +162,15 @@ SELECT DISTINCT {RAW_COLUMN_LIST} FROM ranked WHERE ingest_ts = newest
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split lines into good ones (stored as typed flights) and quarantined ones.
 
-    The lines are read once and cached for the two writes.  Returns the
-    stored quarantine table: failing lines with the names of the columns
-    that failed.
+    The two outputs are written by two scans of the lines rather than by
+    caching them: a second Parquet read costs less than spilling the whole
+    table to executor disks.  Returns the stored quarantine table: failing
+    lines with the names of the columns that failed.
     """
     raw = landing.read_ontime_rows(spark, tables_dir)
-    flagged = raw.withColumn("bad_columns", cleaning.bad_column_names()).persist()
-    try:
-        good = flagged.where(F.size("bad_columns") == 0).drop("bad_columns")
-        bad = flagged.where(F.size("bad_columns") > 0)
-        write_table(landing.typed_flights(good), output_path(spark, "checked_flights", tables_dir), ["period"])
-        return store_and_read(spark, bad, "quarantined_lines", (tables_dir,))
-    finally:
-        flagged.unpersist()
+    good, bad = cleaning.split_bad_rows(raw)
+    write_table(landing.typed_flights(good), output_path(spark, "checked_flights", tables_dir), ["period"])
+    return store_and_read(spark, bad, "quarantined_lines", (tables_dir,))
 
 
 def _bad_if(name: str, flag: bool = False) -> str:

@@ -2,7 +2,7 @@
 
 These restate, independently of the Spark code, how a landed text field
 reads: missing when null or exactly NA; numbers are trimmed of ASCII spaces
-and must be a decimal or exponent numeral or a NaN / infinity spelling.
+and must be a decimal or exponent numeral or a NaN / Infinity spelling.
 The reference queries beside the jobs are built from these snippets.
 """
 
@@ -23,7 +23,7 @@ def is_number(c: str) -> str:
     t = trimmed(c)
     return (
         f"(regexp_full_match({t}, '{NUMERAL_RE}') "
-        f"OR regexp_full_match(lower({t}), '[+-]?(nan|inf|infinity)'))"
+        f"OR regexp_full_match(lower({t}), '[+-]?(nan|infinity)'))"
     )
 
 
@@ -33,8 +33,8 @@ def number(c: str) -> str:
         f"(CASE WHEN {missing(c)} THEN NULL "
         f"WHEN regexp_full_match({t}, '{NUMERAL_RE}') THEN TRY_CAST({t} AS DOUBLE) "
         f"WHEN regexp_full_match(lower({t}), '[+-]?nan') THEN CAST('NaN' AS DOUBLE) "
-        f"WHEN regexp_full_match(lower({t}), '[+]?(inf|infinity)') THEN CAST('Infinity' AS DOUBLE) "
-        f"WHEN regexp_full_match(lower({t}), '-(inf|infinity)') THEN CAST('-Infinity' AS DOUBLE) END)"
+        f"WHEN regexp_full_match(lower({t}), '[+]?infinity') THEN CAST('Infinity' AS DOUBLE) "
+        f"WHEN regexp_full_match(lower({t}), '-infinity') THEN CAST('-Infinity' AS DOUBLE) END)"
     )
 
 

@@ -16,7 +16,7 @@ from flightlens.operators import trends
 from flightlens.sources import landing
 
 NUMERAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
-SPECIAL = re.compile(r"[+-]?(nan|inf|infinity)")
+SPECIAL = re.compile(r"[+-]?(nan|infinity)")
 
 
 def reference_number(text):
@@ -45,7 +45,7 @@ def reference_flag(text):
 # Field texts drawn from the characters that appear in numbers and junk.
 field_text = st.one_of(
     st.none(),
-    st.sampled_from(["NA", "", " 7", "12a", "1,024", "−12", "NaN", "-Infinity", "1e2", "1.0", "2", "true", ".5", "1."]),
+    st.sampled_from(["NA", "", " 7", "12a", "1,024", "−12", "NaN", "-Infinity", "inf", "+INFINITY", "1e2", "1.0", "2", "true", ".5", "1."]),
     st.text(alphabet="0123456789.eE+- naifNA,x", max_size=7),
 )
 
