@@ -1,6 +1,6 @@
 """Yearly breakdowns by carrier, month, delay cause and cancellation code.
 
-These read landed columns that the shell's reports drop (carrier, month,
+These read landed columns that the typed flights leave out (carrier, month,
 cancellation code and the five delay-cause minutes), parsed with the same
 rules as the typed flights.  Each is one grouped aggregate with map-side
 combining, so the shuffle holds one row per group and task.

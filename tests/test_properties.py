@@ -19,7 +19,7 @@ NUMERAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 SPECIAL = re.compile(r"[+-]?(nan|infinity)")
 
 
-def reference_number(text):
+def plain_number(text):
     if text is None or text == "NA":
         return None
     t = text.strip(" ")
@@ -28,15 +28,15 @@ def reference_number(text):
     return None
 
 
-def reference_int(text):
-    d = reference_number(text)
+def plain_int(text):
+    d = plain_number(text)
     if d is None or not math.isfinite(d) or d != math.floor(d) or not -(2**31) <= d <= 2**31 - 1:
         return None
     return int(d)
 
 
-def reference_flag(text):
-    d = reference_number(text)
+def plain_flag(text):
+    d = plain_number(text)
     if d is None or math.isnan(d) or not -(2**31) - 1 < d < 2**31:
         return None
     return int(d)
@@ -59,15 +59,15 @@ def test_parse_rule_matches_plain_python(spark, texts):
         is_numeral("s").alias("ok"),
     ).collect()
     for r in rows:
-        want = reference_number(r.s)
+        want = plain_number(r.s)
         if want is None:
             assert r.d is None, r
         elif math.isnan(want):
             assert math.isnan(r.d), r
         else:
             assert r.d == want, r
-        assert r.i == reference_int(r.s), r
-        assert r.f == reference_flag(r.s), r
+        assert r.i == plain_int(r.s), r
+        assert r.f == plain_flag(r.s), r
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
