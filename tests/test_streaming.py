@@ -61,3 +61,24 @@ def test_upsert_in_batches_equals_one_merge(spark, landing_dir):
     merged = jobs.stream_upsert_corrections(spark, folder)
     expected = cleaning.latest_versions(raw).select(*landing.RAW_COLUMNS)
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
+
+
+def test_payload_stream_encrypts_each_file_once(spark, data_root, tmp_path):
+    from flightlens.functions.cipher import derive_key, gcm_decrypt
+
+    source = f"{data_root}/sf0.001/payload_files.parquet"
+    files = spark.read.parquet(source)
+    folder = tmp_path / "payload_landing"
+    first, rest = files.randomSplit([0.5, 0.5], seed=3)
+    first.coalesce(1).write.parquet(str(tmp_path / "p1"))
+    rest.coalesce(1).write.parquet(str(tmp_path / "p2"))
+    folder.mkdir()
+    shutil.copy(next((tmp_path / "p1").glob("*.parquet")), folder / "payload_files.parquet")
+    jobs.stream_encrypt_new_payloads(spark, str(folder))
+    shutil.copy(next((tmp_path / "p2").glob("*.parquet")), folder / "payload_files-2.parquet")
+    jobs.stream_encrypt_new_payloads(spark, str(folder))
+    sealed = jobs.stream_encrypt_new_payloads(spark, str(folder))
+    assert sealed.count() == files.count() == sealed.select("payload_id").distinct().count()
+    key = derive_key("fixture-passphrase", "fixture-salt")
+    opened = sealed.select("payload_id", gcm_decrypt(F.col("container"), key).alias("content"))
+    assert opened.exceptAll(files.select("payload_id", "content")).count() == 0
