@@ -12,7 +12,7 @@ from flightlens.functions.parsing import period_of
 from flightlens.operators import cleaning, quality
 from flightlens.plans.sql_rules import RAW_COLUMN_LIST, TYPED_FLIGHTS_SQL, is_number, missing, number, with_flights
 from flightlens.sources import landing
-from flightlens.sources.sinks import output_path, read_back, store_and_read, write_table
+from flightlens.sources.sinks import output_path, read_back, store_and_read, write_report
 
 
 def ingest_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def merge_latest_versions(spark: SparkSession, updates: DataFrame, table: str, t
                 wanted = wanted | F.col("period").isNull()
             updates = updates.unionByName(current.where(wanted))
         merged = cleaning.latest_versions(updates)
-        write_table(merged, staging, partition_by=["period"])
+        write_report(merged, staging, partition_by=["period"])
     staged = spark.read.schema(updates.schema).parquet(staging)
     (
         staged.write.mode("overwrite")
@@ -169,7 +169,7 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw = landing.read_ontime_rows(spark, tables_dir)
     good, bad = cleaning.split_bad_rows(raw)
-    write_table(landing.typed_flights(good), output_path(spark, "checked_flights", tables_dir), ["period"])
+    write_report(landing.typed_flights(good), output_path(spark, "checked_flights", tables_dir), partition_by=["period"])
     return store_and_read(spark, bad, "quarantined_lines", (tables_dir,))
 
 
@@ -202,7 +202,7 @@ def export_flights_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, "flights_csv", tables_dir)
     as_text = flights.select("period", *[F.col(c).cast("string").alias(c) for c in landing.KEPT_COLUMNS])
     csv_options = dict(header="true", nullValue="NA", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-    write_table(as_text, path, ["period"], fmt="csv", **csv_options)
+    write_report(as_text, path, fmt="csv", partition_by=["period"], **csv_options)
     text_schema = "period int, " + ", ".join(f"{c} string" for c in landing.KEPT_COLUMNS)
     back = spark.read.schema(text_schema).options(**csv_options).csv(path)
     return _retype(back)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flightlens.operators import payloads
 from flightlens.sources import landing
-from flightlens.sources.sinks import output_path, read_back, write_table
+from flightlens.sources.sinks import output_path, read_back, write_report
 
 # Invented password and salt of the test fixtures.
 FIXTURE_PASSWORD = "fixture-passphrase"
@@ -30,7 +30,7 @@ def _encrypt_job(
     files = landing.read_payload_files(spark, tables_dir)
     sealed = payloads.encrypt_payloads(files, password, salt, fmt=fmt)
     path = path or containers_path(spark, tables_dir, fmt)
-    write_table(sealed, path)
+    write_report(sealed, path)
     return read_back(spark, sealed, path)
 
 
@@ -70,9 +70,9 @@ def decrypt_stored_payloads(
     sealed = spark.read.parquet(containers)
     restored = payloads.decrypt_payloads(sealed, password, salt, fmt=fmt)
     path = f"{containers.rstrip('/')}_restored"
-    write_table(restored, path)
+    write_report(restored, path)
     stored = read_back(spark, restored, path)
-    write_table(stored.agg(F.count_if(F.col("content").isNull()).alias("failed")), f"{path}_failures")
+    write_report(stored.agg(F.count_if(F.col("content").isNull()).alias("failed")), f"{path}_failures")
     return stored
 
 
@@ -92,10 +92,10 @@ def rotate_stored_payloads(
     sealed = spark.read.parquet(containers)
     rotated = payloads.rotate_password(sealed, old_password, new_password, salt)
     staged = f"{containers.rstrip('/')}_rotating"
-    write_table(rotated, staged)
+    write_report(rotated, staged)
     staged_df = spark.read.parquet(staged)
-    write_table(staged_df.where(~F.col("rotated")).select("payload_id"), f"{containers.rstrip('/')}_not_rotated")
-    write_table(staged_df.select("payload_id", "container"), containers)
+    write_report(staged_df.where(~F.col("rotated")).select("payload_id"), f"{containers.rstrip('/')}_not_rotated")
+    write_report(staged_df.select("payload_id", "container"), containers)
     return spark.read.parquet(containers)
 
 

@@ -57,14 +57,16 @@ def output_path(spark: SparkSession, name: str, *inputs: str) -> str:
     return f"{store_root(spark)}/{name}/{tag}"
 
 
-def write_table(
+def write_report(
     df: DataFrame,
     path: str,
-    partition_by: list[str] | None = None,
     fmt: str = "parquet",
+    partition_by: list[str] | None = None,
     **options: str,
 ) -> None:
-    """Store a table, replacing what an earlier run stored at ``path``."""
+    """Store a report or table at ``path`` in ``fmt`` (Parquet, CSV, ...),
+    replacing what an earlier run stored there, optionally split into one
+    folder per value of ``partition_by`` (for example one per file year)."""
     writer = df.write.mode("overwrite").format(fmt)
     for key, value in options.items():
         writer = writer.option(key, value)
@@ -87,5 +89,5 @@ def store_and_read(
 ) -> DataFrame:
     """Write a job's result to the store and return the stored table."""
     path = output_path(spark, name, *inputs)
-    write_table(df, path, partition_by)
+    write_report(df, path, partition_by=partition_by)
     return read_back(spark, df, path)

@@ -31,7 +31,7 @@ from flightlens.plans import trends as _trends
 from flightlens.plans.ingest import merge_latest_versions
 from flightlens.plans.payloads import FIXTURE_PASSWORD, FIXTURE_SALT
 from flightlens.sources import landing
-from flightlens.sources.sinks import checkpoint_base, output_path, source_tag, write_table
+from flightlens.sources.sinks import checkpoint_base, output_path, source_tag, write_report
 
 
 def landing_stream(
@@ -60,7 +60,7 @@ def _rewrite_each_batch(path: str, finish: Callable[[DataFrame], DataFrame], par
     """A foreachBatch function that stores ``finish(state)`` in place of the last result."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(finish(batch), path, partition_by)
+        write_report(finish(batch), path, partition_by=partition_by)
 
     return write
 
