@@ -12,7 +12,7 @@ from flightlens.functions.parsing import period_of
 from flightlens.operators import cleaning, quality
 from flightlens.plans.sql_rules import RAW_COLUMN_LIST, TYPED_FLIGHTS_SQL, is_number, missing, number, with_flights
 from flightlens.sources import landing
-from flightlens.sources.sinks import output_path, read_back, store_and_read, write_report
+from flightlens.sources.sinks import output_path, store_and_read, write_report
 
 
 def ingest_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:

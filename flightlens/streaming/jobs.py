@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.parsing import is_missing, period_of
-from flightlens.operators import cleaning, geography, payloads
+from flightlens.operators import geography, payloads
 from flightlens.plans import airports as _airports
 from flightlens.plans import ingest as _ingest
 from flightlens.plans import quality as _quality
