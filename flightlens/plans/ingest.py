@@ -109,20 +109,22 @@ def _committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def merge_latest_versions(spark: SparkSession, updates: DataFrame, table: str, tag: str) -> None:
+def merge_latest_versions(
+    spark: SparkSession, updates: DataFrame, table: str, staging: str, reuse_staged: bool = False
+) -> None:
     """Merge landed lines into the corrected-flights table at ``table``.
 
     The table is partitioned by file year and the flight key contains the
     file, so only the years present in ``updates`` are read and rewritten.
-    The merged years are first written in full to a staging folder named by
-    ``tag``; the table's years are then replaced from it.  Rerunning with
-    the same ``tag`` after a failure between the two steps copies the staged
-    result again instead of merging a half-replaced table, and merging the
-    same lines again changes nothing.
+    The merged years are first written in full to ``staging``; the table's
+    years are then replaced from it, so a failure while replacing never
+    loses the merged result.  With ``reuse_staged`` a complete staged result
+    is copied again instead of being merged anew: a streaming batch replayed
+    after such a failure must not merge against a half-replaced table.
+    Merging the same lines again changes nothing.
     """
     updates = cleaning.raw_projection(updates).withColumn("period", period_of("source_file"))
-    staging = f"{table}_staging/{tag}"
-    if not _committed(spark, staging):
+    if not (reuse_staged and _committed(spark, staging)):
         years = [r[0] for r in updates.select("period").distinct().collect()]
         current = _read_table_or_none(spark, updates.schema, table)
         if current is not None and years:
@@ -141,11 +143,15 @@ def merge_latest_versions(spark: SparkSession, updates: DataFrame, table: str, t
     )
 
 
-def upsert_flight_corrections(spark: SparkSession, tables_dir: str, tag: str = "full") -> DataFrame:
-    """Keep only the latest delivered version of every flight, merged into a table."""
+def upsert_flight_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep only the latest delivered version of every flight, merged into a table.
+
+    All landed lines are the input, so a run after a failed one repairs the
+    table by merging again.
+    """
     raw = landing.read_ontime_rows(spark, tables_dir)
     table = output_path(spark, "corrected_flights", tables_dir)
-    merge_latest_versions(spark, raw, table, tag)
+    merge_latest_versions(spark, raw, table, f"{table}_staging")
     return spark.read.schema(raw.schema).parquet(table).select(*landing.RAW_COLUMNS)
 
 

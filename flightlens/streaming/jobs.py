@@ -181,10 +181,11 @@ def stream_upsert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame
     nothing, and an older version arriving after a newer one never wins.
     """
     table, checkpoint = _locations(spark, "stream_corrected_flights", tables_dir)
-    tag = source_tag(tables_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_versions(batch.sparkSession, batch, table, f"{tag}-{batch_id}")
+        # Staged results live with the checkpoint, which decides what is replayed.
+        staging = f"{checkpoint}/merge_staging/batch={batch_id}"
+        merge_latest_versions(batch.sparkSession, batch, table, staging, reuse_staged=True)
 
     raw = _ontime(spark, tables_dir)
     _run(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))

@@ -82,3 +82,17 @@ def test_payload_stream_encrypts_each_file_once(spark, data_root, tmp_path):
     key = derive_key("fixture-passphrase", "fixture-salt")
     opened = sealed.select("payload_id", gcm_decrypt(F.col("container"), key).alias("content"))
     assert opened.exceptAll(files.select("payload_id", "content")).count() == 0
+
+
+def test_batch_upsert_merges_new_deliveries_into_the_table(spark, landing_dir, tmp_path):
+    """A second run over more deliveries merges them, never reusing the last result."""
+    from flightlens.plans import ingest
+
+    folder, _, raw = landing_dir
+    ingest.upsert_flight_corrections(spark, folder)
+    raw.coalesce(1).write.parquet(str(tmp_path / "all"))
+    shutil.copy(next((tmp_path / "all").glob("*.parquet")), f"{folder}/ontime_rows.parquet")
+    expected = cleaning.latest_versions(raw).select(*landing.RAW_COLUMNS)
+    for _ in range(2):
+        table = ingest.upsert_flight_corrections(spark, folder)
+        assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
