@@ -6,6 +6,7 @@ used by the test fixtures and are not secrets.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +77,19 @@ def decrypt_stored_payloads(
     return stored
 
 
+def _finished(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def _replace_from_staging(spark: SparkSession, staged: str, containers: str) -> None:
+    spark.read.parquet(staged).select("payload_id", "container").write.mode("overwrite").parquet(containers)
+    spark.createDataFrame([(True,)], "copied boolean").write.mode("overwrite").parquet(f"{staged}/_copied")
+
+
 def rotate_stored_payloads(
     spark: SparkSession,
     containers: str,
@@ -85,17 +99,21 @@ def rotate_stored_payloads(
 ) -> DataFrame:
     """Re-key a stored GCM containers table and replace it.
 
-    The rotated containers are written next to the table first, then copied
-    over it, so a failure never leaves a half-rotated table.  Containers the
-    old password cannot open are left as they were and listed in a report.
+    The rotated containers are written in full next to the table first, then
+    copied over it, and the staged copy is marked once the table holds it.
+    A run that finds a staged copy without that mark (an earlier run stopped
+    while replacing the table) finishes that copy first.  Containers the old
+    password cannot open are left as they were and listed in a report.
     """
+    staged = f"{containers.rstrip('/')}_rotating"
+    if _finished(spark, staged) and not _finished(spark, f"{staged}/_copied"):
+        _replace_from_staging(spark, staged, containers)
     sealed = spark.read.parquet(containers)
     rotated = payloads.rotate_password(sealed, old_password, new_password, salt)
-    staged = f"{containers.rstrip('/')}_rotating"
     write_report(rotated, staged)
     staged_df = spark.read.parquet(staged)
     write_report(staged_df.where(~F.col("rotated")).select("payload_id"), f"{containers.rstrip('/')}_not_rotated")
-    write_report(staged_df.select("payload_id", "container"), containers)
+    _replace_from_staging(spark, staged, containers)
     return spark.read.parquet(containers)
 
 

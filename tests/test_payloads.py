@@ -78,3 +78,22 @@ def test_verify_roundtrip_reports_digests(spark):
     originals = {r.payload_id: bytes(r.content) for r in files.collect()}
     assert all(r.roundtrip_ok for r in rows)
     assert all(r.sha256 == hashlib.sha256(originals[r.payload_id]).hexdigest() for r in rows)
+
+
+def test_rotation_finishes_an_interrupted_copy(spark, data_root, tmp_path):
+    from flightlens.plans import payloads as jobs
+
+    tables_dir = f"{data_root}/sf0.001"
+    containers = str(tmp_path / "containers")
+    sealed = jobs.encrypt_payloads(spark, tables_dir, path=containers)
+    originals = spark.read.parquet(f"{tables_dir}/payload_files.parquet").select("payload_id", "content")
+    # An earlier run staged its rotated containers, then stopped while replacing the table.
+    rotated = payloads.rotate_password(sealed, PASSWORD, "fixture-rotated", SALT)
+    rotated.write.parquet(f"{containers}_rotating")
+    spark.read.parquet(f"{containers}_rotating").limit(1).select("payload_id", "container").write.mode(
+        "overwrite"
+    ).parquet(str(tmp_path / "partial"))
+    spark.read.parquet(str(tmp_path / "partial")).write.mode("overwrite").parquet(containers)
+    result = jobs.rotate_stored_payloads(spark, containers, PASSWORD, "fixture-rotated", SALT)
+    opened = payloads.decrypt_payloads(result, "fixture-rotated", SALT)
+    assert opened.exceptAll(originals).count() == 0 and originals.exceptAll(opened).count() == 0
