@@ -8,7 +8,7 @@ combining, so the shuffle holds one row per group and task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.parsing import parse_double, parse_flag, parse_int, period_of, present_text
@@ -72,3 +72,48 @@ def cancellation_code_counts(raw: DataFrame) -> DataFrame:
         .groupBy(period_of("source_file").alias("period"), present_text("CancellationCode").alias("code"))
         .agg(F.count(F.lit(1)).alias("cancelled"))
     )
+
+
+def route_delay_trend(flights: DataFrame) -> DataFrame:
+    """Per route, the least-squares line of its yearly mean arrival delay.
+
+    Yearly means come from one aggregate per (route, year); the line is then
+    fitted per route from population moments, so a busy route costs no more
+    than a quiet one.  Routes with fewer than two usable years get null
+    slope and intercept.
+    """
+    yearly = (
+        flights.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
+        .groupBy("Origin", "Dest", "period")
+        .agg(F.avg("ArrDelay").alias("y"))
+        .where(F.col("y").isNotNull() & ~F.isnan("y"))
+        .select("Origin", "Dest", F.col("period").cast("double").alias("x"), "y")
+    )
+    stats = yearly.groupBy("Origin", "Dest").agg(
+        F.count(F.lit(1)).alias("periods"),
+        F.covar_pop("x", "y").alias("sxy"),
+        F.var_pop("x").alias("sxx"),
+        F.avg("x").alias("mx"),
+        F.avg("y").alias("my"),
+    )
+    slope = F.when((F.col("periods") >= 2) & (F.col("sxx") > 0), F.col("sxy") / F.col("sxx"))
+    return stats.select(
+        "Origin", "Dest", slope.alias("slope"), (F.col("my") - slope * F.col("mx")).alias("intercept"),
+        F.col("periods").cast("bigint").alias("periods"),
+    )
+
+
+def carrier_share_by_airport(raw: DataFrame) -> DataFrame:
+    """Per origin airport, file year and carrier: departures and share (%) of
+    the airport's departures that year.  Totals come from a window over the
+    aggregated (airport, year, carrier) rows, never over flights."""
+    origin, carrier = present_text("Origin"), present_text("UniqueCarrier")
+    counts = (
+        raw.where(origin.isNotNull() & carrier.isNotNull())
+        .groupBy(period_of("source_file").alias("period"), origin.alias("airport"), carrier.alias("carrier"))
+        .agg(F.count(F.lit(1)).alias("flights"))
+    )
+    total = F.sum("flights").over(Window.partitionBy("period", "airport"))
+    return counts.select(
+        "period", "airport", "carrier", "flights", (F.col("flights") / total * F.lit(100.0)).alias("share_pct")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators import breakdowns
-from flightlens.plans.sql_rules import flag, number, period, text, whole
+from flightlens.plans.sql_rules import flag, number, period, text, whole, with_flights
 from flightlens.sources import landing
 
 
@@ -29,6 +29,16 @@ def cancellation_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.cancellation_code_counts(landing.read_ontime_rows(spark, tables_dir))
 
 
+def route_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route, the trend line of its yearly mean arrival delay."""
+    return breakdowns.route_delay_trend(landing.read_typed_flights(spark, tables_dir))
+
+
+def carrier_share_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin airport, year and carrier: departures and share of the airport's departures."""
+    return breakdowns.carrier_share_by_airport(landing.read_ontime_rows(spark, tables_dir))
+
+
 _MEASURES = (
     f"count(*)::BIGINT AS flights, count(*) FILTER (WHERE {flag('Cancelled')} = 1)::BIGINT AS cancelled, "
     f"count(*) FILTER (WHERE {flag('Diverted')} = 1)::BIGINT AS diverted, avg({number('ArrDelay')}) AS avg_arr_delay"
@@ -54,3 +64,29 @@ CANCELLATION_CODE_COUNTS_SQL = (
     f"SELECT {period()} AS period, {text('CancellationCode')} AS code, count(*)::BIGINT AS cancelled "
     f"FROM ontime_rows WHERE {flag('Cancelled')} = 1 GROUP BY 1, 2"
 )
+ROUTE_DELAY_TREND_SQL = with_flights(
+    """
+, yearly AS (
+  SELECT Origin, Dest, period::DOUBLE AS x, avg(ArrDelay) AS y FROM flights
+  WHERE Origin IS NOT NULL AND Dest IS NOT NULL GROUP BY Origin, Dest, period
+)
+, s AS (
+  SELECT Origin, Dest, count(*) AS n, covar_pop(x, y) AS sxy, var_pop(x) AS sxx, avg(x) AS mx, avg(y) AS my
+  FROM yearly WHERE y IS NOT NULL AND NOT isnan(y) GROUP BY Origin, Dest
+)
+SELECT Origin, Dest,
+       CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope,
+       my - (CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END) * mx AS intercept,
+       n::BIGINT AS periods
+FROM s
+"""
+)
+CARRIER_SHARE_BY_AIRPORT_SQL = f"""
+WITH c AS (
+  SELECT {period()} AS period, {text('Origin')} AS airport, {text('UniqueCarrier')} AS carrier, count(*)::BIGINT AS flights
+  FROM ontime_rows WHERE {text('Origin')} IS NOT NULL AND {text('UniqueCarrier')} IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT period, airport, carrier, flights,
+       flights / sum(flights) OVER (PARTITION BY period, airport) * 100.0 AS share_pct
+FROM c
+"""

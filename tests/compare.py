@@ -1,7 +1,8 @@
 """Compare a Spark result with a DuckDB result as multisets of rows.
 
 Rows are compared as Python values (``collect`` and ``fetchall``), so a
-null and a NaN stay different; doubles are compared to six places.
+null and a NaN stay different; doubles are compared to nine significant
+digits, and magnitudes below 1e-9 count as zero.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ def _cell(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if math.isfinite(v) and v == int(v):
-            return repr(int(v))
-        return repr(round(v, digits))
+        if abs(v) < 1e-9:
+            return "0"
+        return f"{v:.{digits}g}"
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     if isinstance(v, (list, tuple)):
@@ -41,7 +42,7 @@ def _cell(v, digits: int):
     return repr(v)
 
 
-def canonical(rows, digits: int = 6) -> list[tuple]:
+def canonical(rows, digits: int = 9) -> list[tuple]:
     return sorted(tuple(_cell(v, digits) for v in row) for row in rows)
 
 
@@ -50,7 +51,7 @@ def run_sql(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return [d[0] for d in cur.description], cur.fetchall()
 
 
-def assert_same_rows(spark_df, columns: list[str], rows: list[tuple], digits: int = 6) -> None:
+def assert_same_rows(spark_df, columns: list[str], rows: list[tuple], digits: int = 9) -> None:
     assert spark_df.columns == columns
     a, b = canonical(spark_df.collect(), digits), canonical(rows, digits)
     assert len(a) == len(b)
