@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 # The null token of the yearly flight files.
 MISSING_TOKEN = "NA"
 
-# A signed decimal or exponent numeral (7, -4, 1., .5, 1e2, 2.5E-3), or a
-# signed NaN or Infinity spelling in any letter case.
-NUMBER_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|infinity))$"
+# Characters of a decimal or exponent numeral.  Text made only of these
+# that Spark's cast reads as a double is exactly a signed decimal or
+# exponent numeral (7, -4, 1., .5, 1e2, 2.5E-3): forms the cast would also
+# take, such as 1d, hex floats or tab padding, need other characters.
+NUMERAL_CHARS = "0123456789.eE+-"
+# NaN and Infinity spellings (compared in lower case) and their values.
+SPECIAL_VALUES = {
+    "nan": float("nan"), "+nan": float("nan"), "-nan": float("nan"),
+    "infinity": float("inf"), "+infinity": float("inf"), "-infinity": float("-inf"),
+}
 # A signed run of digits, parsed without a detour through double.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # The 4-digit year in a yearly file name such as ontime/1987.csv.
@@ -28,6 +35,13 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _LONG_LIMIT = 2.0**63
 
 
+def _special_map() -> Column:
+    pairs = []
+    for spelling, value in SPECIAL_VALUES.items():
+        pairs += [F.lit(spelling), F.lit(value)]
+    return F.create_map(*pairs)
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -44,20 +58,21 @@ def present_text(c: str | Column) -> Column:
     return F.when(~is_missing(c), c)
 
 
-def is_numeral(c: str | Column) -> Column:
-    """True when the space-trimmed text reads as a number (null stays null)."""
-    return F.trim(_col(c)).rlike(NUMBER_PATTERN)
-
-
 def parse_double(c: str | Column) -> Column:
     """Text to double under the file rule; NaN and infinities are kept.
 
-    ``NA`` and other text never match the number pattern, so they read as
-    null without a separate check.  The pattern also keeps out forms that a
-    plain cast would accept, such as ``1d`` or tab-padded numbers.
+    ``NA`` and other text fail the character test and read as null; the
+    test is a character translation rather than a regular expression, which
+    keeps the per-field cost low.
     """
     text = F.trim(_col(c))
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    plain = F.translate(text, NUMERAL_CHARS, "") == F.lit("")
+    return F.when(plain, text.try_cast("double")).otherwise(F.try_element_at(_special_map(), F.lower(text)))
+
+
+def is_numeral(c: str | Column) -> Column:
+    """True when the space-trimmed text reads as a number."""
+    return parse_double(c).isNotNull()
 
 
 def is_nan_text(c: str | Column) -> Column:
