@@ -26,8 +26,8 @@ SPECIAL_VALUES = {
     "nan": float("nan"), "+nan": float("nan"), "-nan": float("nan"),
     "infinity": float("inf"), "+infinity": float("inf"), "-infinity": float("-inf"),
 }
-# A signed run of digits, parsed without a detour through double.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Characters of a signed run of digits, parsed without a detour through double.
+INTEGER_CHARS = "0123456789+-"
 # The 4-digit year in a yearly file name such as ontime/1987.csv.
 PERIOD_PATTERN = r"([0-9]{4})\.csv$"
 
@@ -101,7 +101,8 @@ def parse_long(c: str | Column) -> Column:
     d = parse_double(c)
     in_range = (d >= F.lit(-_LONG_LIMIT)) & (d < F.lit(_LONG_LIMIT))
     from_double = F.when(in_range & (d == F.floor(d)), d.cast("bigint"))
-    return F.coalesce(F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")), from_double)
+    digits_only = F.translate(text, INTEGER_CHARS, "") == F.lit("")
+    return F.coalesce(F.when(digits_only, text.try_cast("bigint")), from_double)
 
 
 def parse_flag(c: str | Column) -> Column:

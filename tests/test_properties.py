@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flightlens.functions.cipher import decrypt, derive_key, encrypt
-from flightlens.functions.parsing import is_numeral, parse_double, parse_flag, parse_int
+from flightlens.functions.parsing import is_numeral, parse_double, parse_flag, parse_int, parse_long
 from flightlens.operators import trends
 from flightlens.sources import landing
 
@@ -35,6 +35,17 @@ def plain_int(text):
     return int(d)
 
 
+def plain_long(text):
+    if text is not None and text != "NA" and re.fullmatch(r"[+-]?[0-9]+", text.strip(" ")):
+        value = int(text.strip(" "))
+        if -(2**63) <= value < 2**63:
+            return value
+    d = plain_number(text)
+    if d is None or not math.isfinite(d) or d != math.floor(d) or not -(2.0**63) <= d < 2.0**63:
+        return None
+    return int(d)
+
+
 def plain_flag(text):
     d = plain_number(text)
     if d is None or math.isnan(d) or not -(2**31) - 1 < d < 2**31:
@@ -45,7 +56,10 @@ def plain_flag(text):
 # Field texts drawn from the characters that appear in numbers and junk.
 field_text = st.one_of(
     st.none(),
-    st.sampled_from(["NA", "", " 7", "12a", "1,024", "−12", "NaN", "-Infinity", "inf", "+INFINITY", "1e2", "1.0", "2", "true", ".5", "1."]),
+    st.sampled_from([
+        "NA", "", " 7", "12a", "1,024", "−12", "NaN", "-NAN", "-Infinity", "inf", "+INFINITY", "1e2", "1.0",
+        "2", "true", ".5", "1.", "12345678901234567", "+-5", "9223372036854775808",
+    ]),
     st.text(alphabet="0123456789.eE+- naifNA,x", max_size=7),
 )
 
@@ -56,6 +70,7 @@ def test_parse_rule_matches_plain_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     rows = df.select(
         "s", parse_double("s").alias("d"), parse_int("s").alias("i"), parse_flag("s").alias("f"),
+        parse_long("s").alias("l"),
         is_numeral("s").alias("ok"),
     ).collect()
     for r in rows:
@@ -68,6 +83,7 @@ def test_parse_rule_matches_plain_python(spark, texts):
             assert r.d == want, r
         assert r.i == plain_int(r.s), r
         assert r.f == plain_flag(r.s), r
+        assert r.l == plain_long(r.s), r
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
