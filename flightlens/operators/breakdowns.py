@@ -79,8 +79,10 @@ def route_delay_trend(flights: DataFrame) -> DataFrame:
 
     Yearly means come from one aggregate per (route, year); the line is then
     fitted per route from population moments, so a busy route costs no more
-    than a quiet one.  Routes with fewer than two usable years get null
-    slope and intercept.
+    than a quiet one.  The line is given by its slope and its centre
+    (mean_period, mean_delay), which stays exact where an intercept at year
+    zero would magnify rounding; the intercept is mean_delay - slope *
+    mean_period.  Routes with fewer than two usable years get a null slope.
     """
     yearly = (
         flights.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
@@ -98,7 +100,7 @@ def route_delay_trend(flights: DataFrame) -> DataFrame:
     )
     slope = F.when((F.col("periods") >= 2) & (F.col("sxx") > 0), F.col("sxy") / F.col("sxx"))
     return stats.select(
-        "Origin", "Dest", slope.alias("slope"), (F.col("my") - slope * F.col("mx")).alias("intercept"),
+        "Origin", "Dest", slope.alias("slope"), F.col("mx").alias("mean_period"), F.col("my").alias("mean_delay"),
         F.col("periods").cast("bigint").alias("periods"),
     )
 

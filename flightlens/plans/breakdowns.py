@@ -76,7 +76,7 @@ ROUTE_DELAY_TREND_SQL = with_flights(
 )
 SELECT Origin, Dest,
        CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope,
-       my - (CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END) * mx AS intercept,
+       mx AS mean_period, my AS mean_delay,
        n::BIGINT AS periods
 FROM s
 """
