@@ -160,3 +160,25 @@ def test_reordered_header_binds_by_name(spark, tmp_path):
     flights = landing.scan_yearly_csv(spark, str(folder), [1987, 1988])
     got = {r.FlightNum: (r.Origin, r.ArrDelay) for r in flights.where("period = 1988").collect()}
     assert got == {5: ("LAX", 30.0), 6: ("LAX", None), 7: ("XNA", 10.0), 8: (None, 0.0)}
+
+
+def test_select_columns_matches_names_case_insensitively_and_keeps_repeats(flights):
+    df = cleaning.select_columns(flights, ["origin", "Origin", "arrdelay"])
+    assert df.columns == ["Origin", "Origin", "ArrDelay"]
+    assert df.count() == flights.count()
+
+
+def test_nan_profile_for_one_year(raw):
+    assert by_key(quality.nan_profile(raw, 1988), "column_name", "nan_count")["DepDelay"] == 0
+    assert by_key(quality.nan_profile(raw, 1987), "column_name", "nan_count")["DepDelay"] == 1
+
+
+def test_column_head_orders_with_nulls_last(flights):
+    head = [r.ArrDelay for r in quality.column_head(flights, "ArrDelay", 1987, 3).collect()]
+    assert head == [-4.0, 10.0, 14.0]
+    everything = [r.ArrDelay for r in quality.column_head(flights, "ArrDelay", 1988, 10).collect()]
+    assert everything == [0.0, 10.0, 30.0, None]
+
+
+def test_filter_flag_on_cancellations(flights):
+    assert [r.FlightNum for r in cleaning.filter_flag(flights, "Cancelled").collect()] == [3]
