@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files flightlens.zip -m flightlens yearly_summary s3://bucket/landing
+    spark-submit --py-files flightlens.zip flightlens/__main__.py yearly_summary /data/landing
     python -m flightlens origin_state_flights /data/landing --output /data/reports/origin_states
 
 The job is looked up by name among the jobs in ``flightlens.plans`` and
