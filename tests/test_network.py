@@ -82,8 +82,9 @@ def test_small_network(spark):
     assert hops == brute_hops(PAIRS, "AAA")
 
 
-def test_network_on_tables(spark, data_root):
-    flights = landing.read_typed_flights(spark, f"{data_root}/sf0.001")
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_network_on_tables(spark, data_root, dataset):
+    flights = landing.read_typed_flights(spark, f"{data_root}/{dataset}")
     pairs = [(r.Origin, r.Dest) for r in flights.select("Origin", "Dest").collect()]
     comps = {r.airport: r.component for r in network.route_components(flights).collect()}
     assert comps == brute_components(pairs)
