@@ -182,3 +182,13 @@ def test_column_head_orders_with_nulls_last(flights):
 
 def test_filter_flag_on_cancellations(flights):
     assert [r.FlightNum for r in cleaning.filter_flag(flights, "Cancelled").collect()] == [3]
+
+
+def test_year_without_some_columns_reads_them_as_null(spark, tmp_path):
+    folder = write_fixture(tmp_path / "narrow", {1987: YEAR_FILES[1987]})
+    (folder / "1990.csv").write_text("Year,FlightNum,ArrDelay,Origin,Dest\n1990,11,7,LAX,SFO\n")
+    flights = landing.scan_yearly_csv(spark, str(folder), [1987, 1990])
+    row = flights.where("period = 1990").first()
+    assert (row.FlightNum, row.ArrDelay, row.Origin, row.Dest) == (11, 7.0, "LAX", "SFO")
+    assert row.Cancelled is None and row.Diverted is None and row.Distance is None
+    assert flights.where("period = 1987").count() == 4
