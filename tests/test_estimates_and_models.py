@@ -63,3 +63,15 @@ def test_models_beat_their_baselines(spark, data_root):
     clusters = models.airport_delay_clusters(landing.typed_flights(raw))
     origins = landing.typed_flights(raw).where("Origin IS NOT NULL").select("Origin").distinct().count()
     assert clusters.count() == origins
+
+
+def test_airport_clusters_are_repeatable_and_separate_profiles(spark, data_root):
+    flights = landing.read_typed_flights(spark, f"{data_root}/sf0.001")
+    first = {r.airport: r.cluster for r in models.airport_delay_clusters(flights).collect()}
+    second = {r.airport: r.cluster for r in models.airport_delay_clusters(flights).collect()}
+    assert first == second
+    profiles = models.airport_delay_clusters(flights).groupBy("cluster").agg(
+        F.avg("avg_yearly_delay").alias("delay"), F.avg("avg_cancel_rate").alias("cancel"), F.count("*").alias("n")
+    ).collect()
+    assert len(profiles) >= 2
+    assert len({(round(r.delay or 0.0, 3), round(r.cancel or 0.0, 4)) for r in profiles}) == len(profiles)
