@@ -61,6 +61,7 @@ def test_equal_contents_get_different_containers(spark):
 def test_rotation(spark):
     files = sample(spark)
     sealed = payloads.encrypt_payloads(files, PASSWORD, SALT)
+    # A made-up corrupted container: 40 bytes that no key can open.
     broken = sealed.withColumn("container", F.when(F.col("payload_id") == 1, F.lit(b"x" * 40)).otherwise(F.col("container")))
     rotated = payloads.rotate_password(broken, PASSWORD, "fixture-rotated", SALT)
     rows = {r.payload_id: r for r in rotated.collect()}
