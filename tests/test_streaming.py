@@ -96,3 +96,25 @@ def test_batch_upsert_merges_new_deliveries_into_the_table(spark, landing_dir, t
     for _ in range(2):
         table = ingest.upsert_flight_corrections(spark, folder)
         assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
+
+
+def test_live_reports_resume_and_equal_the_batch_reports(spark, landing_dir):
+    from flightlens.operators import geography, quality
+
+    folder, land_rest, raw = landing_dir
+    jobs.stream_null_profile(spark, folder)
+    jobs.stream_landing_volume(spark, folder)
+    jobs.stream_origin_state_flights(spark, folder)
+    land_rest()
+    for _ in range(2):
+        nulls = jobs.stream_null_profile(spark, folder)
+        volume = jobs.stream_landing_volume(spark, folder)
+        states = jobs.stream_origin_state_flights(spark, folder)
+    airports = spark.read.parquet(f"{folder}/airports.parquet")
+    expected_nulls = quality.null_profile(raw)
+    expected_volume = raw.groupBy(F.to_date("ingest_ts").alias("landing_day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("source_file").alias("files")
+    )
+    expected_states = geography.flights_by_origin_state(landing.typed_flights(raw), airports)
+    for got, want in ((nulls, expected_nulls), (volume, expected_volume), (states, expected_states)):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
