@@ -50,13 +50,14 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 class Chunk:
     """Some documents of a batch with their words laid end to end.
 
-    ``rows`` is the slice of the batch, ``hashes`` the word hashes, ``counts``
+    ``rows`` is the slice of the batch, ``texts`` its texts, ``hashes`` the word hashes, ``counts``
     the words per document, ``owner`` the document (from 0) of each word and
     ``first`` the index of each document's first word.
     """
 
     def __init__(self, rows: slice, texts: list[bytes | None], lower: bool):
         self.rows = rows
+        self.texts = texts
         self.words = [(t.lower() if lower else t).split() if t else [] for t in texts]
         self.counts = np.fromiter(map(len, self.words), np.int64, len(texts))
         self.hashes = np.concatenate([hash_words(w) for w in self.words]) if texts else np.zeros(0, np.uint64)
