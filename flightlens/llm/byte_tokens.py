@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +25,16 @@ from pyspark.sql import functions as F
 from flightlens.llm.word_automaton import WordAutomaton, build
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_SPACE, _LETTER, _NUMBER = r"\t-\r \x85\xa0", "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
+#: The same for texts of the first 256 characters, with the classes spelled out, which is twice as fast.
+LATIN_PIECES = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+)
 #: Most frequent pieces that the automaton holds; rarer ones are merged when met.
 LEXICON_PIECES = 50_000
 #: Pieces whose ids one task remembers before it starts afresh.
 REMEMBERED = 400_000
+TEXTS_AT_ONCE = 200
 
 
 def byte_letters() -> dict[str, int]:
@@ -44,48 +54,69 @@ class Vocabulary:
         self.ids = {bytes(letters[c] for c in token): i for token, i in data["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.bytes = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
-        self.ranks: dict[tuple[bytes, bytes], int] = {}
+        self.single = [self.ids[bytes([b])] for b in range(256)]
+        #: A pair of ids, as one number, with the rank of its merge and the id it makes.
+        self.merges: dict[int, tuple[int, int]] = {}
         for rank, pair in enumerate(data["model"]["merges"]):
-            left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.ranks[bytes(letters[c] for c in left), bytes(letters[c] for c in right)] = rank
+            left, right = (bytes(letters[c] for c in part) for part in (pair if isinstance(pair, list) else pair.split(" ")))
+            self.merges.setdefault(self.ids[left] << 32 | self.ids[right], (rank, self.ids[left + right]))
         tokens = sorted(self.special, key=len, reverse=True)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, tokens)) + ")") if tokens else None
 
     def merge(self, piece: bytes) -> list[int]:
-        """Merge the best-ranked neighbouring parts, leftmost first, until none is left."""
-        parts = [piece[k : k + 1] for k in range(len(piece))]
-        if len(parts) > 200:
-            return self._merge_long(parts)
-        while len(parts) > 1:
-            best, at = min((self.ranks.get(pair, 1 << 60), k) for k, pair in enumerate(zip(parts, parts[1:])))
-            if best == 1 << 60:
+        """Merge the best-ranked neighbours, leftmost first, until none is left."""
+        ids = [self.single[b] for b in piece]
+        if len(ids) > 200:
+            return self._merge_long(ids)
+        merges, none = self.merges, (1 << 60, 0)
+        found = [merges.get(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
+        while found:
+            best = min(found)
+            if best is none:
                 break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ids[p] for p in parts]
-
-    def _merge_long(self, parts: list[bytes | None]) -> list[int]:
+            at = found.index(best)
+            ids[at : at + 2] = [best[1]]
+            del found[at]
+            if at:
+                found[at - 1] = merges.get(ids[at - 1] << 32 | ids[at], none)
+            if at < len(found):
+                found[at] = merges.get(ids[at] << 32 | ids[at + 1], none)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
         """The same merges for a very long piece, with a heap of candidate pairs."""
-        from heapq import heapify, heappop, heappush
+        after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
+        heap: list[tuple[int, int, int, int]] = []
+
+        def offer(at: int) -> None:
+            if at >= 0 and after[at] >= 0:
+                pair = ids[at] << 32 | ids[after[at]]
+                if pair in self.merges:
+                    heappush(heap, (self.merges[pair][0], at, pair, self.merges[pair][1]))
 
-        after = [*range(1, len(parts)), -1]
-        before = [*range(-1, len(parts) - 1)]
-        heap = [(r, k, p) for k, p in enumerate(zip(parts, parts[1:])) if (r := self.ranks.get(p)) is not None]
-        heapify(heap)
+        for k in range(len(ids)):
+            offer(k)
         while heap:
-            _, at, pair = heappop(heap)
-            nxt = after[at]
-            if parts[at] is None or nxt < 0 or (parts[at], parts[nxt]) != pair:
+            _, at, pair, made = heappop(heap)
+            gone = after[at]
+            if ids[at] < 0 or gone < 0 or ids[at] << 32 | ids[gone] != pair:
                 continue
-            parts[at], parts[nxt] = pair[0] + pair[1], None
-            after[at] = after[nxt]
+            ids[at], ids[gone], after[at] = made, -1, after[gone]
             if after[at] >= 0:
                 before[after[at]] = at
-            for k in (before[at], at):
-                if k >= 0 and after[k] >= 0:
-                    made = (parts[k], parts[after[k]])
-                    if (rank := self.ranks.get(made)) is not None:
-                        heappush(heap, (rank, k, made))
-        return [self.ids[p] for p in parts if p is not None]
+            offer(before[at])
+            offer(at)
+        return [i for i in ids if i >= 0]
+
+
+def pieces_of(text: str) -> list[str]:
+    """Cut a text where the tokenizer never merges across."""
+    if not text.isascii():
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return PIECES.findall(text)
+    return LATIN_PIECES.findall(text)
 
 
 @lru_cache(maxsize=2)
@@ -98,35 +129,32 @@ def _automaton(data: bytes) -> WordAutomaton:
     return WordAutomaton(data)
 
 
-class Encoder:
-    """Token ids of texts; remembers the ids of pieces it has met."""
+class PieceIds(dict):
+    """Ids of pieces as packed 32-bit integers, found when first asked for."""
 
     def __init__(self, vocabulary: Vocabulary, automaton: WordAutomaton):
+        super().__init__()
         self._vocabulary, self._automaton = vocabulary, automaton
-        self._known: dict[str, list[int]] = {}
 
-    def _look_up(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
-        found = self._automaton.get(data)
-        if found is None:
-            found = self._vocabulary.merge(data)
-        if len(self._known) >= REMEMBERED:
-            self._known.clear()
-        if len(piece) <= 64:
-            self._known[piece] = found
-        return found
-
-    def encode(self, text: str) -> list[int]:
+        ids = self._automaton.get(data)
+        packed = array("i", self._vocabulary.merge(data) if ids is None else ids).tobytes()
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(data) <= 64:
+            self[piece] = packed
+        return packed
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text; special tokens in it become their own ids."""
         cut, special = self._vocabulary.cut, self._vocabulary.special
-        out: list[int] = []
-        for part in cut.split(text) if cut else [text]:
-            if part in special:
-                out.append(special[part])
-                continue
-            known = self._known
-            for piece in PIECES.findall(part):
-                out += known.get(piece) or self._look_up(piece)
-        return out
+        if cut is None or not cut.search(text):
+            return b"".join(map(self.__getitem__, pieces_of(text)))
+        return b"".join(
+            array("i", [special[part]]).tobytes() if part in special else b"".join(map(self.__getitem__, pieces_of(part)))
+            for part in cut.split(text)
+        )
 
 
 def frequent_pieces(docs: DataFrame, text_column: str = "text") -> list[str]:
@@ -135,8 +163,8 @@ def frequent_pieces(docs: DataFrame, text_column: str = "text") -> list[str]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter = Counter()
-            for text in batch.column(0).to_pylist():
-                found.update(PIECES.findall(text or ""))
+            for text in batch.column(0):
+                found.update(pieces_of(text.as_py() or ""))
             yield pa.record_batch({"piece": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
 
     pieces = docs.select(F.col(text_column).cast("string")).mapInArrow(count, "piece string, n long")
@@ -160,12 +188,14 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content, lexicon = shared.value
-        encoder = Encoder(_vocabulary(content), _automaton(lexicon))
+        encode_text = PieceIds(_vocabulary(content), _automaton(lexicon)).encode
         for batch in batches:
-            for begin in range(0, batch.num_rows, 256):
-                part = batch.slice(begin, 256)
-                ids = [encoder.encode(t or "") for t in part.column(1).to_pylist()]
-                yield pa.record_batch({"doc_id": part.column(0), "ids": pa.array(ids, pa.list_(pa.int32()))})
+            for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(begin, TEXTS_AT_ONCE)
+                packed = [encode_text(t) if t else b"" for t in part.column(1).to_pylist()]
+                offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+                yield pa.record_batch({"doc_id": part.column(0), "ids": ids})
 
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string"))
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
@@ -181,9 +211,10 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = _vocabulary(shared.value).bytes.__getitem__
         for batch in batches:
-            lists = batch.column(1).to_pylist()
-            texts = [b"".join(map(piece, ids or ())).decode("utf-8", "replace") for ids in lists]
-            yield pa.record_batch({"doc_id": batch.column(0), "ids": batch.column(1), "text": pa.array(texts, pa.string())})
+            for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(begin, TEXTS_AT_ONCE)
+                texts = [b"".join(map(piece, ids or ())).decode("utf-8", "replace") for ids in part.column(1).to_pylist()]
+                yield pa.record_batch({"doc_id": part.column(0), "ids": part.column(1), "text": pa.array(texts, pa.string())})
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, text string")

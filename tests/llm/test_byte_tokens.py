@@ -33,6 +33,14 @@ def test_ids_and_texts_equal_the_library(spark, texts):
         assert found[i].text == library.decode(expected, skip_special_tokens=False)
 
 
+def test_latin_pattern_cuts_like_the_general_one():
+    rng = random.Random(3)
+    every = [chr(k) for k in range(256)]
+    for _ in range(3000):
+        text = "".join(rng.choices(every + list("  aB1'\n") * 20, k=12))
+        assert bt.pieces_of(text) == bt.PIECES.findall(text)
+
+
 def test_digests_and_empty_table(spark, tmp_path):
     spark.createDataFrame([(1, "the cat"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = {r.doc_id: tuple(r)[1:] for r in bt.tokenized_documents(spark, str(tmp_path)).collect()}
