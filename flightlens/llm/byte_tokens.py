@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm.word_automaton import WordAutomaton, build
+from flightlens.sources.sinks import cut_lineage
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPACE, _LETTER, _NUMBER = r"\t-\r \x85\xa0", "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
@@ -32,8 +33,11 @@ LATIN_PIECES = re.compile(
 )
 #: Most frequent pieces that the automaton holds; rarer ones are merged when met.
 LEXICON_PIECES = 50_000
-#: Pieces whose ids one task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Share of all pieces that one must have to be a candidate, which bounds the
+#: candidates to a million whatever the corpus.
+LEXICON_SHARE = 1e-6
+#: Pieces whose ids one worker remembers, over all its tasks, before it starts afresh.
+REMEMBERED = 1_000_000
 TEXTS_AT_ONCE = 200
 
 
@@ -124,11 +128,6 @@ def _vocabulary(text: str) -> Vocabulary:
     return Vocabulary(text)
 
 
-@lru_cache(maxsize=2)
-def _automaton(data: bytes) -> WordAutomaton:
-    return WordAutomaton(data)
-
-
 class PieceIds(dict):
     """Ids of pieces as packed 32-bit integers, found when first asked for."""
 
@@ -157,6 +156,12 @@ class PieceIds(dict):
         )
 
 
+@lru_cache(maxsize=1)
+def _piece_ids(content: str, lexicon: bytes) -> PieceIds:
+    """One per worker process, so tasks build on what earlier ones found."""
+    return PieceIds(_vocabulary(content), WordAutomaton(lexicon))
+
+
 def frequent_pieces(docs: DataFrame, text_column: str = "text") -> list[str]:
     """The most frequent pieces of all texts, ties in text order."""
 
@@ -168,7 +173,9 @@ def frequent_pieces(docs: DataFrame, text_column: str = "text") -> list[str]:
             yield pa.record_batch({"piece": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
 
     pieces = docs.select(F.col(text_column).cast("string")).mapInArrow(count, "piece string, n long")
-    top = pieces.groupBy("piece").agg(F.sum("n").alias("n")).where("length(piece) <= 64").orderBy(F.desc("n"), "piece")
+    counts = cut_lineage(pieces.where("length(piece) <= 64").groupBy("piece").agg(F.sum("n").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    top = counts.where(F.col("n") >= total * LEXICON_SHARE).orderBy(F.desc("n"), "piece")
     return [r.piece for r in top.limit(LEXICON_PIECES).collect()]
 
 
@@ -188,7 +195,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content, lexicon = shared.value
-        encode_text = PieceIds(_vocabulary(content), _automaton(lexicon)).encode
+        encode_text = _piece_ids(content, lexicon).encode
         for batch in batches:
             for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(begin, TEXTS_AT_ONCE)

@@ -22,6 +22,9 @@ from flightlens.sources.sinks import cut_lineage
 CLASSED_WORDS = 16_384
 #: Words whose counts travel with the tasks; rarer ones are joined.
 LEXICON_WORDS = 65_536
+#: Share of all tokens that a word needs to be a candidate for either list,
+#: which bounds the candidates to two million whatever the corpus.
+LEXICON_SHARE = 5e-7
 CLASSES = 64
 ROUNDS = 8
 END, OTHER = CLASSES, CLASSES + 1
@@ -160,7 +163,7 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
 
-    top = counts.orderBy(F.desc("n"), "token").limit(LEXICON_WORDS).toArrow()
+    top = counts.where(F.col("n") >= total * LEXICON_SHARE).orderBy(F.desc("n"), "token").limit(LEXICON_WORDS).toArrow()
     tokens, n = top["token"].to_numpy().view(np.uint64), top["n"].to_numpy()
     classed = np.sort(tokens[:CLASSED_WORDS])
     order = np.argsort(tokens)

@@ -18,6 +18,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ BLOCK_IDS = 1 << 16
 #: Ids after which a file image is closed; a document is never cut.
 IMAGE_IDS = 1 << 20
 END_ID = 1
-#: Words whose ids one task remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Words whose ids one worker remembers, over all its tasks, before it starts afresh.
+REMEMBERED = 1_000_000
 STORED = "shard int, first_start long, doc_ids array<long>, lengths array<int>, image binary"
 
 
@@ -101,6 +102,11 @@ class WordEncoder:
         return (text.lower() if plain else text).split()
 
 
+@lru_cache(maxsize=1)
+def _word_encoder(content: str) -> WordEncoder:
+    return WordEncoder(content)
+
+
 def write_token_files(
     docs: DataFrame, tokenizer_file: str, path: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> None:
@@ -116,7 +122,7 @@ def write_token_files(
     shared = docs.sparkSession.sparkContext.broadcast(content)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = _word_encoder(shared.value)
         end = np.array([END_ID], "<u4").tobytes()
         start = size = 0
         shard, ids, parts = None, [], []
