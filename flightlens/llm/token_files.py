@@ -15,10 +15,12 @@ any storage that Spark reaches.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ BLOCK_IDS = 1 << 16
 #: Ids after which a file image is closed; a document is never cut.
 IMAGE_IDS = 1 << 20
 END_ID = 1
+MARKS = string.punctuation.encode()
 #: Words whose ids one worker remembers, over all its tasks, before it starts afresh.
 REMEMBERED = 1_000_000
 STORED = "shard int, first_start long, doc_ids array<long>, lengths array<int>, image binary"
@@ -87,15 +90,23 @@ class WordEncoder:
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text, as little-endian 32-bit integers end to end."""
         words = [self._words(t) if t else [] for t in texts]
-        missing = {w for one in words for w in one} - self._known.keys()
+        missing = set(chain.from_iterable(words)).difference(self._known)
         if len(self._known) + len(missing) > REMEMBERED:
             self._known.clear()
-            missing = {w for one in words for w in one}
-        order = list(missing)
+            missing = set(chain.from_iterable(words))
+        parts = {w: self._parts(w) for w in missing}
+        order = list(set(chain.from_iterable(parts.values())).difference(self._known))
         found = self._library.encode_batch_fast([w.decode("utf-8", "replace") for w in order], add_special_tokens=False)
         self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(order, found))
+        self._known.update((w, b"".join(map(self._known.__getitem__, p))) for w, p in parts.items() if len(p) > 1)
         return [b"".join(map(self._known.__getitem__, one)) for one in words]
 
+    @staticmethod
+    def _parts(word: bytes) -> tuple[bytes, ...]:
+        """Letters and the ASCII marks after them are always separate tokens."""
+        letters = word.rstrip(MARKS)
+        return (letters, word[len(letters) :]) if letters.isalpha() and len(letters) < len(word) else (word,)
+
     @staticmethod
     def _words(text: bytes) -> list[bytes]:
         plain = text.isascii() and b"<|" not in text
