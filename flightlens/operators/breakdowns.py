@@ -34,21 +34,21 @@ def _measures() -> list[Column]:
 
 def carrier_year_report(raw: DataFrame) -> DataFrame:
     """Per carrier code (exact text) and file year: flights, cancellations,
-    diversions and mean arrival delay.  Lines without a carrier are left out."""
+    diversions and mean arrival delay.  Lines without a carrier form a null group."""
     carrier = present_text("UniqueCarrier")
     return (
-        raw.where(carrier.isNotNull())
-        .groupBy(period_of("source_file").alias("period"), carrier.alias("carrier"))
+        raw.groupBy(period_of("source_file").alias("period"), carrier.alias("carrier"))
         .agg(*_measures())
     )
 
 
 def monthly_delay_profile(raw: DataFrame) -> DataFrame:
-    """Per file year and flight month (1 to 12): flights and mean arrival delay."""
+    """Per file year and flight month (1 to 12): flights and mean arrival delay.
+    Lines without a readable month form a null group."""
     month = parse_int("Month")
+    month = F.when(month.between(1, 12), month)
     return (
-        raw.where(month.between(1, 12))
-        .groupBy(period_of("source_file").alias("period"), month.alias("month"))
+        raw.groupBy(period_of("source_file").alias("period"), month.alias("month"))
         .agg(F.count(F.lit(1)).alias("flights"), F.avg(parse_double("ArrDelay")).alias("avg_arr_delay"))
     )
 
@@ -108,14 +108,36 @@ def route_delay_trend(flights: DataFrame) -> DataFrame:
 def carrier_share_by_airport(raw: DataFrame) -> DataFrame:
     """Per origin airport, file year and carrier: departures and share (%) of
     the airport's departures that year.  Totals come from a window over the
-    aggregated (airport, year, carrier) rows, never over flights."""
+    aggregated (airport, year, carrier) rows, never over flights, and include
+    departures without a carrier."""
     origin, carrier = present_text("Origin"), present_text("UniqueCarrier")
     counts = (
-        raw.where(origin.isNotNull() & carrier.isNotNull())
+        raw.where(origin.isNotNull())
         .groupBy(period_of("source_file").alias("period"), origin.alias("airport"), carrier.alias("carrier"))
         .agg(F.count(F.lit(1)).alias("flights"))
     )
     total = F.sum("flights").over(Window.partitionBy("period", "airport"))
     return counts.select(
         "period", "airport", "carrier", "flights", (F.col("flights") / total * F.lit(100.0)).alias("share_pct")
+    ).where(F.col("carrier").isNotNull())
+
+
+def delay_propagation(flights: DataFrame) -> DataFrame:
+    """Per file year and origin airport, how much of the arrival delay of
+    flights that left late was already there at departure.
+
+    ``explained_minutes`` adds up the smaller of departure and arrival delay
+    of each flight that also arrived late; the share is null when none did.
+    """
+    left, arrived = F.col("DepDelay"), F.col("ArrDelay")
+    limit = F.lit(float("inf"))
+    late = flights.where((left > 0) & (left < limit) & (arrived < limit) & (arrived > -limit))
+    return (
+        late.groupBy("period", F.col("Origin").alias("airport"))
+        .agg(
+            F.count(F.lit(1)).alias("late_flights"),
+            F.sum(F.greatest(arrived, F.lit(0.0))).alias("arr_delay_minutes"),
+            F.sum(F.greatest(F.least(left, arrived), F.lit(0.0))).alias("explained_minutes"),
+        )
+        .withColumn("explained_share", F.try_divide("explained_minutes", "arr_delay_minutes"))
     )

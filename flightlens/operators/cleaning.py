@@ -68,14 +68,15 @@ def latest_versions(raw: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataFram
     repeats collapsed.  The newest delivery per key is found by an aggregate
     (combined map-side, so a key holding many lines costs nothing extra),
     then the lines are kept by a semi join on the key and that timestamp.
-    Keys compare null-safe.  A hot key's lines spread over tasks by their
+    Keys and timestamps compare null-safe, so lines read without a delivery
+    time are kept unless a timed delivery replaces them.  A hot key's lines spread over tasks by their
     timestamps, and adaptive execution splits any skewed join partition.
     """
     newest = raw.groupBy(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(key)]).agg(
         F.max("ingest_ts").alias("_newest")
     )
     cond = [raw[c].eqNullSafe(newest[f"_k{i}"]) for i, c in enumerate(key)]
-    cond.append(raw["ingest_ts"] == newest["_newest"])
+    cond.append(raw["ingest_ts"].eqNullSafe(newest["_newest"]))
     return raw.join(newest, cond, "left_semi").dropDuplicates()
 
 

@@ -55,10 +55,13 @@ def busiest_origins(flights: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def sample_by_period(flights: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample: every line kept independently with ``fraction``.
+def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Bernoulli sample of lines read from Parquet files, each kept
+    independently with ``fraction``.
 
-    Each period is represented in proportion.  The same seed over the same
-    input files gives the same rows.
+    A hash of the seed, the file's name and the line's place in it decides, so
+    every file year is represented in proportion and the same files give the
+    same lines however the read is split into tasks.
     """
-    return flights.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return lines.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))

@@ -3,8 +3,8 @@
 Flights join the lookup by exact code text.  Roll-ups count per
 (period, airport) first and join the lookup afterwards, so the join sees one
 row per airport and year instead of one per flight, and the hub airport's
-share of the lines never lands in one join task.  The lookup itself is
-broadcast only after its row count is checked against a bound.
+share of the lines never lands in one join task.  The planner picks the join
+from the size of the lookup.
 """
 
 from __future__ import annotations
@@ -16,22 +16,8 @@ from pyspark.sql import functions as F
 
 from flightlens.sources.sinks import cut_lineage
 
-# Largest lookup (in rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``row_limit`` rows.
-
-    The check runs one count over the (small) table; above the bound the
-    join is left to the planner, which shuffles both sides and splits
-    skewed partitions with adaptive execution.
-    """
-    return F.broadcast(df) if df.limit(row_limit + 1).count() <= row_limit else df
-
-
 def lookup_states(airports: DataFrame) -> DataFrame:
-    return bounded_broadcast(airports.select(F.col("iata"), F.col("state")))
+    return airports.select("iata", "state")
 
 
 def flights_per_airport(flights: DataFrame, key: str = "Origin") -> DataFrame:
@@ -236,17 +222,29 @@ def top_airports(flights: DataFrame, key: str = "Origin", k: int = 10) -> DataFr
     return ranked.where(F.col("rank") <= k).select("period", "rank", "airport", "flights")
 
 
+def code_counts(flights: DataFrame) -> DataFrame:
+    """``(period, role, code, flights)`` for every origin and destination code,
+    from one pass over the flights."""
+    ends = F.explode(
+        F.array(
+            F.struct(F.lit("origin").alias("role"), F.col("Origin").alias("code")),
+            F.struct(F.lit("dest").alias("role"), F.col("Dest").alias("code")),
+        )
+    )
+    return (
+        flights.select("period", ends.alias("end"))
+        .select("period", "end.role", "end.code")
+        .where(F.col("code").isNotNull())
+        .groupBy("period", "role", "code")
+        .agg(F.count(F.lit(1)).alias("flights"))
+    )
+
+
 def unknown_airport_codes(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Codes used as origin or destination that the lookup does not list."""
-    codes = bounded_broadcast(airports.select("iata").distinct())
-    parts = []
-    for role, key in (("origin", "Origin"), ("dest", "Dest")):
-        counts = flights.where(F.col(key).isNotNull()).groupBy("period", F.col(key).alias("code")).agg(
-            F.count(F.lit(1)).alias("flights")
-        )
-        unknown = counts.join(codes, counts["code"] == codes["iata"], "left_anti")
-        parts.append(unknown.select("period", F.lit(role).alias("role"), "code", "flights"))
-    return parts[0].unionByName(parts[1])
+    codes = airports.select("iata").distinct()
+    counts = code_counts(flights)
+    return counts.join(codes, counts["code"] == codes["iata"], "left_anti")
 
 
 def duplicate_airport_codes(airports: DataFrame) -> DataFrame:
@@ -267,10 +265,5 @@ def duplicate_airport_codes(airports: DataFrame) -> DataFrame:
 
 def airports_without_flights(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Lookup rows whose code is never an origin or destination."""
-    used = (
-        flights.select(F.col("Origin").alias("code"))
-        .unionByName(flights.select(F.col("Dest").alias("code")))
-        .where(F.col("code").isNotNull())
-        .distinct()
-    )
+    used = code_counts(flights).select("code").distinct()
     return airports.select("iata", "state").join(used, F.col("iata") == F.col("code"), "left_anti")

@@ -10,6 +10,8 @@ Only scalars (a change count, a total) come back to the driver per step.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
-def route_components(flights: DataFrame, max_steps: int = 1000) -> DataFrame:
+def route_components(flights: DataFrame) -> DataFrame:
     """Label every airport with the smallest code of its connected part.
 
     Min-label propagation with pointer jumping: each step a vertex takes the
@@ -69,7 +71,7 @@ def route_components(flights: DataFrame, max_steps: int = 1000) -> DataFrame:
         .distinct()
     )
     labels = _cut(airport_vertices(pairs).select("v", F.col("v").alias("label")))
-    for _ in range(max_steps):
+    while True:
         offers = links.join(labels, links["src"] == labels["v"]).select(
             links["dst"].alias("v"), labels["label"].alias("offer")
         )
@@ -92,7 +94,7 @@ def route_components(flights: DataFrame, max_steps: int = 1000) -> DataFrame:
 
 
 def airport_rank(
-    flights: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_steps: int = 500
+    flights: DataFrame, damping: float = 0.85, tol: float = 1e-10
 ) -> DataFrame:
     """Damped random-walk rank weighted by flight counts (PageRank).
 
@@ -116,7 +118,7 @@ def airport_rank(
         return nodes.select(F.col("v").alias("airport"), F.lit(0.0).alias("rank"))
     ranks = _cut(nodes.select("v", "dangling", F.lit(1.0 / n).alias("rank")))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_steps):
+    while True:
         incoming = (
             transitions.join(ranks.select(F.col("v").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("v"))
@@ -141,13 +143,13 @@ def airport_rank(
     return ranks.select(F.col("v").alias("airport"), "rank")
 
 
-def busiest_origin(flights: DataFrame) -> DataFrame:
-    """One row: the origin with the most lines, ties to the smallest code."""
-    counts = flights.where(F.col("Origin").isNotNull()).groupBy("Origin").agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy(F.desc("n"), F.col("Origin").cast("binary")).limit(1).select(F.col("Origin").alias("airport"))
+def busiest_origin(pairs: DataFrame) -> DataFrame:
+    """One row: the origin with the most lines of ``route_pairs``, ties to the smallest code."""
+    counts = pairs.where(F.col("src").isNotNull()).groupBy("src").agg(F.sum("w").alias("n"))
+    return counts.orderBy(F.desc("n"), F.col("src").cast("binary")).limit(1).select(F.col("src").alias("airport"))
 
 
-def hub_hop_distance(flights: DataFrame, hub: str | None = None, max_steps: int = 10_000) -> DataFrame:
+def hub_hop_distance(flights: DataFrame, hub: str | None = None) -> DataFrame:
     """Fewest flight legs from the hub (default: the busiest origin) to each airport.
 
     Breadth-first search: each step follows the routes out of the newest
@@ -155,15 +157,16 @@ def hub_hop_distance(flights: DataFrame, hub: str | None = None, max_steps: int
     are absent.
     """
     spark = _session(flights)
-    legs = _cut(route_edges(route_pairs(flights)).select("src", "dst").where(F.col("src") != F.col("dst")))
+    pairs = route_pairs(flights)
+    legs = _cut(route_edges(pairs).select("src", "dst").where(F.col("src") != F.col("dst")))
     if hub is None:
-        first = busiest_origin(flights).first()
+        first = busiest_origin(pairs).first()
         if first is None:
             return spark.createDataFrame([], "airport string, hops int")
         hub = first[0]
     reached = _cut(spark.createDataFrame([(hub, 0)], "airport string, hops int"))
     frontier = reached
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         nxt = (
             frontier.join(legs, frontier["airport"] == legs["src"])
             .select(legs["dst"].alias("airport"))

@@ -63,12 +63,10 @@ def rotate_password(
 
     Decryption and re-encryption happen in one expression, so plaintext never
     reaches a stored column.  Containers the old key cannot open are kept as
-    they were and flagged in ``rotated``.
+    they were; ``rotated`` tells them apart.  All other columns stay.
     """
     old_key, new_key = derive_key(old_password, salt), derive_key(new_password, salt)
     opened = gcm_decrypt(F.col(col), old_key)
-    return containers.select(
-        "payload_id",
-        F.coalesce(gcm_encrypt(opened, new_key), F.col(col)).alias("container"),
-        opened.isNotNull().alias("rotated"),
+    return containers.withColumns(
+        {col: F.coalesce(gcm_encrypt(opened, new_key), F.col(col)), "rotated": opened.isNotNull()}
     )

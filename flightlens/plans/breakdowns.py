@@ -39,18 +39,23 @@ def carrier_share_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.carrier_share_by_airport(landing.read_ontime_rows(spark, tables_dir))
 
 
+def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and origin airport, the part of arrival delay explained by late departure."""
+    return breakdowns.delay_propagation(landing.read_typed_flights(spark, tables_dir))
+
+
 _MEASURES = (
     f"count(*)::BIGINT AS flights, count(*) FILTER (WHERE {flag('Cancelled')} = 1)::BIGINT AS cancelled, "
     f"count(*) FILTER (WHERE {flag('Diverted')} = 1)::BIGINT AS diverted, avg({number('ArrDelay')}) AS avg_arr_delay"
 )
 CARRIER_YEAR_REPORT_SQL = (
-    f"SELECT {period()} AS period, {text('UniqueCarrier')} AS carrier, {_MEASURES} FROM ontime_rows "
-    f"WHERE {text('UniqueCarrier')} IS NOT NULL GROUP BY 1, 2"
+    f"SELECT {period()} AS period, {text('UniqueCarrier')} AS carrier, {_MEASURES} FROM ontime_rows GROUP BY 1, 2"
 )
-_MONTH = whole('"Month"', "INTEGER", -2147483648.0, 2147483647.0)
+_ANY_MONTH = whole('"Month"', "INTEGER", -2147483648.0, 2147483647.0)
+_MONTH = f"(CASE WHEN {_ANY_MONTH} BETWEEN 1 AND 12 THEN {_ANY_MONTH} END)"
 MONTHLY_DELAY_PROFILE_SQL = (
     f"SELECT {period()} AS period, {_MONTH} AS month, count(*)::BIGINT AS flights, "
-    f"avg({number('ArrDelay')}) AS avg_arr_delay FROM ontime_rows WHERE {_MONTH} BETWEEN 1 AND 12 GROUP BY 1, 2"
+    f"avg({number('ArrDelay')}) AS avg_arr_delay FROM ontime_rows GROUP BY 1, 2"
 )
 _CAUSES = breakdowns.DELAY_CAUSES
 DELAY_CAUSE_MINUTES_SQL = (
@@ -84,9 +89,16 @@ FROM s
 CARRIER_SHARE_BY_AIRPORT_SQL = f"""
 WITH c AS (
   SELECT {period()} AS period, {text('Origin')} AS airport, {text('UniqueCarrier')} AS carrier, count(*)::BIGINT AS flights
-  FROM ontime_rows WHERE {text('Origin')} IS NOT NULL AND {text('UniqueCarrier')} IS NOT NULL GROUP BY 1, 2, 3
+  FROM ontime_rows WHERE {text('Origin')} IS NOT NULL GROUP BY 1, 2, 3
 )
-SELECT period, airport, carrier, flights,
-       flights / sum(flights) OVER (PARTITION BY period, airport) * 100.0 AS share_pct
-FROM c
+SELECT period, airport, carrier, flights, share_pct FROM (
+  SELECT *, flights / sum(flights) OVER (PARTITION BY period, airport) * 100.0 AS share_pct FROM c
+) WHERE carrier IS NOT NULL
 """
+DELAY_PROPAGATION_SQL = with_flights("""
+SELECT period, Origin AS airport, count(*)::BIGINT AS late_flights,
+       sum(greatest(ArrDelay, 0)) AS arr_delay_minutes,
+       sum(greatest(least(DepDelay, ArrDelay), 0)) AS explained_minutes,
+       sum(greatest(least(DepDelay, ArrDelay), 0)) / nullif(sum(greatest(ArrDelay, 0)), 0) AS explained_share
+FROM flights WHERE isfinite(DepDelay) AND isfinite(ArrDelay) AND DepDelay > 0 GROUP BY 1, 2
+""")

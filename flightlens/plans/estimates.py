@@ -27,4 +27,4 @@ def sample_flights_by_period(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17
 ) -> DataFrame:
     """A repeatable one-percent sample of the flights of every year."""
-    return estimates.sample_by_period(landing.read_typed_flights(spark, tables_dir), fraction, seed)
+    return landing.typed_flights(estimates.sample_lines(landing.read_ontime_rows(spark, tables_dir), fraction, seed))

@@ -85,11 +85,38 @@ def _finished(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _content_tag(containers: DataFrame) -> tuple:
+    """Row count and order-free checksum, to tell whether two tables hold the same containers."""
+    return tuple(containers.agg(F.count("*"), F.bit_xor(F.xxhash64("payload_id", "container"))).first())
+
+
 def _replace_from_staging(spark: SparkSession, staged: str, containers: str) -> None:
-    spark.read.parquet(staged).select("payload_id", "container").write.mode("overwrite").parquet(containers)
+    spark.read.parquet(staged).drop("rotated").write.mode("overwrite").parquet(containers)
+    _mark_copied(spark, staged)
+
+
+def _mark_copied(spark: SparkSession, staged: str) -> None:
     spark.createDataFrame([(True,)], "copied boolean").write.mode("overwrite").parquet(f"{staged}/_copied")
 
 
+def _finish_interrupted(spark: SparkSession, staged: str, containers: str) -> bool:
+    """Complete an earlier rotation that stopped while replacing the table.
+
+    Only a table left without its completion mark is replaced.  One that is
+    complete was either not touched yet, already replaced, or written anew
+    since; only when it holds the staged containers is the rotation done.
+    """
+    if not _finished(spark, staged) or _finished(spark, f"{staged}/_copied"):
+        return False
+    if not _finished(spark, containers):
+        _replace_from_staging(spark, staged, containers)
+        return True
+    if _content_tag(spark.read.parquet(staged)) != _content_tag(spark.read.parquet(containers)):
+        return False
+    _mark_copied(spark, staged)
+    return True
+
+
 def rotate_stored_payloads(
     spark: SparkSession,
     containers: str,
@@ -100,21 +127,20 @@ def rotate_stored_payloads(
     """Re-key a stored GCM containers table and replace it.
 
     The rotated containers are written in full next to the table first, then
-    copied over it, and the staged copy is marked once the table holds it.
-    A run that finds a staged copy without that mark (an earlier run stopped
-    while replacing the table) finishes that copy first.  Containers the old
-    password cannot open are left as they were and listed in a report.
+    copied over it.  A run after one that stopped in between completes that
+    rotation and returns its result; its report stays.  Staged containers
+    never replace a table written after them.  Containers the old password
+    cannot open are left as they were and listed in a report.  The stored
+    table keeps all its columns; the result is ``(payload_id, container)``.
     """
     staged = f"{containers.rstrip('/')}_rotating"
-    if _finished(spark, staged) and not _finished(spark, f"{staged}/_copied"):
+    if not _finish_interrupted(spark, staged, containers):
+        rotated = payloads.rotate_password(spark.read.parquet(containers), old_password, new_password, salt)
+        write_report(rotated, staged)
+        failed = spark.read.parquet(staged).where(~F.col("rotated")).select("payload_id")
+        write_report(failed, f"{containers.rstrip('/')}_not_rotated")
         _replace_from_staging(spark, staged, containers)
-    sealed = spark.read.parquet(containers)
-    rotated = payloads.rotate_password(sealed, old_password, new_password, salt)
-    write_report(rotated, staged)
-    staged_df = spark.read.parquet(staged)
-    write_report(staged_df.where(~F.col("rotated")).select("payload_id"), f"{containers.rstrip('/')}_not_rotated")
-    _replace_from_staging(spark, staged, containers)
-    return spark.read.parquet(containers)
+    return spark.read.parquet(containers).select("payload_id", "container")
 
 
 def verify_payload_roundtrip(

@@ -132,8 +132,9 @@ def scan_yearly_csv(
 ) -> DataFrame:
     """Read ``<root>/<year>.csv`` for each year into the landing shape.
 
-    Every field is read as text (no null token, no inference), and the file
-    path becomes ``source_file`` so the year comes from the file name.  Each
+    Every field is read as text (no null token, no inference), and the path
+    asked for becomes ``source_file``, so the year is the same whether the
+    data is one file or a folder of parts.  Each
     file is bound by its own header names, so a year whose columns come in
     another order, or lack some, still lines up; the per-file scans are
     combined with ``unionByName`` into one plan.  With ``typed=True`` the
@@ -141,10 +142,11 @@ def scan_yearly_csv(
     """
     parts = []
     for y in years:
-        lines = _csv_reader(spark).csv(f"{root.rstrip('/')}/{int(y)}.csv")
+        path = f"{root.rstrip('/')}/{int(y)}.csv"
+        lines = _csv_reader(spark).csv(path)
         parts.append(
             lines.select(
-                F.col("_metadata.file_path").alias("source_file"),
+                F.lit(path).alias("source_file"),
                 F.lit(None).cast("timestamp_ntz").alias("ingest_ts"),
                 *[F.col(c) for c in lines.columns],
             )

@@ -37,12 +37,16 @@ from flightlens.sources.sinks import checkpoint_base, output_path, source_tag, w
 def landing_stream(
     spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The Parquet files in ``folder`` whose names match ``pattern``, as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """The Parquet data in ``folder`` whose names match ``pattern``, as a stream.
+
+    A match may be a file or a folder of part files; matches and parts that
+    land later are picked up by the next batch.
+    """
+    matches = f"{folder.rstrip('/')}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(matches).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(matches)
 
 
 def _locations(spark: SparkSession, name: str, tables_dir: str) -> tuple[str, str]:
@@ -156,8 +160,10 @@ def stream_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_digest(cols: list[str]) -> F.Column:
-    """SHA-256 of a line's fields; nulls and text differ, and so do columns."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
+    """SHA-256 (32 bytes) of a line's fields; nulls and text differ, and so do
+    columns.  Fields are taken as text, which keeps timestamps to the microsecond."""
+    fields = F.struct(*[F.col(c).cast("string").alias(c) for c in cols])
+    return F.unhex(F.sha2(F.to_json(fields, {"ignoreNullFields": "false"}), 256))
 
 
 def stream_dedupe_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,12 +229,12 @@ def stream_encrypt_new_payloads(
 ) -> DataFrame:
     """Encrypt each arriving payload file once and append its container.
 
-    The state store keeps only payload ids, and the file sink stores only
-    containers, so no plaintext is written anywhere.
+    Files are encrypted before repeats are removed, so shuffle files, state
+    store and output hold only ids and containers, never plaintext.
     """
     sink, checkpoint = _locations(spark, "stream_payload_containers", tables_dir)
     files = landing_stream(spark, tables_dir, "payload_files*.parquet")
-    sealed = payloads.encrypt_payloads(files.dropDuplicates(["payload_id"]), password, salt)
+    sealed = payloads.encrypt_payloads(files, password, salt).dropDuplicates(["payload_id"])
     _run(sealed.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink))
     return spark.read.schema("payload_id bigint, path string, container binary").parquet(sink)
 

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from flightlens.operators import estimates, models
+from flightlens.plans.estimates import sample_flights_by_period
 from flightlens.sources import landing
 
 
@@ -43,14 +44,20 @@ def test_distinct_routes_and_busiest_origins(spark, data_root):
 
 
 def test_sample_size_and_repeatability(spark, data_root):
-    flights = landing.read_typed_flights(spark, f"{data_root}/sf0.01")
+    tables = f"{data_root}/sf0.01"
+    flights = landing.read_typed_flights(spark, tables)
     lines = {r.period: r["count"] for r in flights.groupBy("period").count().collect()}
-    first = estimates.sample_by_period(flights, 0.01, 5)
-    sizes = {r.period: r["count"] for r in first.groupBy("period").count().collect()}
+    first = sample_flights_by_period(spark, tables, 0.01, 5).collect()
     for p, n in lines.items():
-        assert abs(sizes.get(p, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
-    assert sorted(first.collect()) == sorted(estimates.sample_by_period(flights, 0.01, 5).collect())
-    assert first.exceptAll(flights).count() == 0
+        assert abs(sum(r.period == p for r in first) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        again = sample_flights_by_period(spark, tables, 0.01, 5)
+        assert sorted(map(str, first)) == sorted(map(str, again.collect()))
+        assert again.exceptAll(flights).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
 
 
 def test_models_beat_their_baselines(spark, data_root):

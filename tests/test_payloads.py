@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
+
+import os
 import hashlib
 
 from pyspark.sql import functions as F
 
 from flightlens.functions.cipher import derive_key, sized_cbc_encrypt
 from flightlens.operators import payloads
+from flightlens.plans import payloads as jobs
 
 # Invented password and salt, used only by these tests.
 PASSWORD, SALT = "fixture-passphrase", "fixture-salt"
@@ -81,20 +85,40 @@ def test_verify_roundtrip_reports_digests(spark):
     assert all(r.sha256 == hashlib.sha256(originals[r.payload_id]).hexdigest() for r in rows)
 
 
-def test_rotation_finishes_an_interrupted_copy(spark, data_root, tmp_path):
-    from flightlens.plans import payloads as jobs
-
+@pytest.fixture
+def stored(spark, data_root, tmp_path):
+    """A containers table, its path and the original payloads."""
     tables_dir = f"{data_root}/sf0.001"
     containers = str(tmp_path / "containers")
     sealed = jobs.encrypt_payloads(spark, tables_dir, path=containers)
-    originals = spark.read.parquet(f"{tables_dir}/payload_files.parquet").select("payload_id", "content")
-    # An earlier run staged its rotated containers, then stopped while replacing the table.
+    return sealed, containers, spark.read.parquet(f"{tables_dir}/payload_files.parquet").select("payload_id", "content")
+
+
+def assert_opens(containers, password, originals):
+    opened = payloads.decrypt_payloads(containers, password, SALT)
+    assert opened.exceptAll(originals).count() == 0 and originals.exceptAll(opened).count() == 0
+
+
+def test_rotation_finishes_an_interrupted_copy(spark, stored):
+    sealed, containers, originals = stored
     rotated = payloads.rotate_password(sealed, PASSWORD, "fixture-rotated", SALT)
     rotated.write.parquet(f"{containers}_rotating")
-    spark.read.parquet(f"{containers}_rotating").limit(1).select("payload_id", "container").write.mode(
-        "overwrite"
-    ).parquet(str(tmp_path / "partial"))
-    spark.read.parquet(str(tmp_path / "partial")).write.mode("overwrite").parquet(containers)
-    result = jobs.rotate_stored_payloads(spark, containers, PASSWORD, "fixture-rotated", SALT)
-    opened = payloads.decrypt_payloads(result, "fixture-rotated", SALT)
-    assert opened.exceptAll(originals).count() == 0 and originals.exceptAll(opened).count() == 0
+    # The earlier run stopped while writing: some rows are there, the completion mark is not.
+    spark.read.parquet(f"{containers}_rotating").limit(1).drop("rotated").write.mode("overwrite").parquet(containers)
+    os.remove(f"{containers}/_SUCCESS")
+    assert_opens(jobs.rotate_stored_payloads(spark, containers, PASSWORD, "fixture-rotated", SALT), "fixture-rotated", originals)
+    assert "path" in spark.read.parquet(containers).columns
+
+
+def test_rotation_replaced_but_not_marked_is_done(spark, stored):
+    sealed, containers, originals = stored
+    payloads.rotate_password(sealed, PASSWORD, "fixture-rotated", SALT).write.parquet(f"{containers}_rotating")
+    spark.read.parquet(f"{containers}_rotating").drop("rotated").write.mode("overwrite").parquet(containers)
+    assert_opens(jobs.rotate_stored_payloads(spark, containers, PASSWORD, "fixture-rotated", SALT), "fixture-rotated", originals)
+
+
+def test_stale_staging_never_replaces_newer_containers(spark, stored):
+    sealed, containers, originals = stored
+    payloads.rotate_password(sealed.limit(2), PASSWORD, "fixture-rotated", SALT).write.parquet(f"{containers}_rotating")
+    assert_opens(jobs.rotate_stored_payloads(spark, containers, PASSWORD, "fixture-rotated", SALT), "fixture-rotated", originals)
+    assert spark.read.parquet(f"{containers}_not_rotated").count() == 0

@@ -65,6 +65,7 @@ CASES = [
     (breakdowns.cancellation_code_counts, breakdowns.CANCELLATION_CODE_COUNTS_SQL),
     (breakdowns.route_delay_trend, breakdowns.ROUTE_DELAY_TREND_SQL),
     (breakdowns.carrier_share_by_airport, breakdowns.CARRIER_SHARE_BY_AIRPORT_SQL),
+    (breakdowns.delay_propagation, breakdowns.DELAY_PROPAGATION_SQL),
     (streaming.stream_ingest_flight_files, streaming.STREAM_INGEST_FLIGHT_FILES_SQL),
     (streaming.stream_yearly_counts, streaming.STREAM_YEARLY_COUNTS_SQL),
     (streaming.stream_origin_state_flights, streaming.STREAM_ORIGIN_STATE_FLIGHTS_SQL),
