@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Hosts sampled to cut the sorted hosts into even ranges; they never change a verdict.
-SAMPLED_HOSTS = 20_000
+SAMPLED_HOSTS = 2_000
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 _KINDS = "range int, host_key binary, is_url boolean, id long, host string, path string, verdict string"
 
