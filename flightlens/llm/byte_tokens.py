@@ -59,11 +59,11 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.bytes = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self.single = [self.ids[bytes([b])] for b in range(256)]
-        #: A pair of ids, as one number, with the rank of its merge and the id it makes.
-        self.merges: dict[int, tuple[int, int]] = {}
+        #: A pair of ids, as one number, with the rank of its merge and, in the low 32 bits, the id it makes.
+        self.merges: dict[int, int] = {}
         for rank, pair in enumerate(data["model"]["merges"]):
             left, right = (bytes(letters[c] for c in part) for part in (pair if isinstance(pair, list) else pair.split(" ")))
-            self.merges.setdefault(self.ids[left] << 32 | self.ids[right], (rank, self.ids[left + right]))
+            self.merges.setdefault(self.ids[left] << 32 | self.ids[right], rank << 32 | self.ids[left + right])
         tokens = sorted(self.special, key=len, reverse=True)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, tokens)) + ")") if tokens else None
 
@@ -72,40 +72,41 @@ class Vocabulary:
         ids = [self.single[b] for b in piece]
         if len(ids) > 200:
             return self._merge_long(ids)
-        merges, none = self.merges, (1 << 60, 0)
-        found = [merges.get(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
+        merges, none = self.merges.get, 1 << 62
+        found = [merges(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
         while found:
             best = min(found)
-            if best is none:
+            if best == none:
                 break
             at = found.index(best)
-            ids[at : at + 2] = [best[1]]
+            ids[at] = best & 0xFFFFFFFF
+            del ids[at + 1]
             del found[at]
             if at:
-                found[at - 1] = merges.get(ids[at - 1] << 32 | ids[at], none)
+                found[at - 1] = merges(ids[at - 1] << 32 | ids[at], none)
             if at < len(found):
-                found[at] = merges.get(ids[at] << 32 | ids[at + 1], none)
+                found[at] = merges(ids[at] << 32 | ids[at + 1], none)
         return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same merges for a very long piece, with a heap of candidate pairs."""
         after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
-        heap: list[tuple[int, int, int, int]] = []
+        heap: list[tuple[int, int, int]] = []
 
         def offer(at: int) -> None:
             if at >= 0 and after[at] >= 0:
                 pair = ids[at] << 32 | ids[after[at]]
                 if pair in self.merges:
-                    heappush(heap, (self.merges[pair][0], at, pair, self.merges[pair][1]))
+                    heappush(heap, (self.merges[pair], at, pair))
 
         for k in range(len(ids)):
             offer(k)
         while heap:
-            _, at, pair, made = heappop(heap)
+            merge, at, pair = heappop(heap)
             gone = after[at]
             if ids[at] < 0 or gone < 0 or ids[at] << 32 | ids[gone] != pair:
                 continue
-            ids[at], ids[gone], after[at] = made, -1, after[gone]
+            ids[at], ids[gone], after[at] = merge & 0xFFFFFFFF, -1, after[gone]
             if after[at] >= 0:
                 before[after[at]] = at
             offer(before[at])

@@ -55,7 +55,6 @@ def build(words: dict[bytes, list[int]]) -> bytes:
     parts = [
         first,
         [final for final, _ in states],
-        [symbol for symbol, _ in edges],
         [to for _, to in edges],
         skipped,
         np.cumsum([0] + [len(i) for i in ids]),
@@ -63,7 +62,7 @@ def build(words: dict[bytes, list[int]]) -> bytes:
     ]
     arrays = [np.asarray(p, np.int32) for p in parts]
     head = np.array([root, *map(len, arrays)], np.int32)
-    return b"".join(a.tobytes() for a in [head, *arrays])
+    return b"".join([*(a.tobytes() for a in [head, *arrays]), bytes(symbol for symbol, _ in edges)])
 
 
 class WordAutomaton:
@@ -74,27 +73,22 @@ class WordAutomaton:
             file.write(data)
             file.flush()
             self._map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        head = np.frombuffer(self._map, np.int32, 8)
+        head = np.frombuffer(self._map, np.int32, 7)
         self._root = int(head[0])
-        arrays, at = [], 32
+        arrays, at = [], 28
         for size in head[1:].tolist():
             arrays.append(memoryview(self._map)[at : at + 4 * size].cast("i"))
             at += 4 * size
-        self._first, self._final, self._symbols, self._to, self._skipped, self._begin, self._ids = arrays
+        self._first, self._final, self._to, self._skipped, self._begin, self._ids = arrays
+        self._symbols = at
 
     def get(self, word: bytes) -> list[int] | None:
         state, number = self._root, 0
-        for symbol in word:
-            low, end = self._first[state], self._first[state + 1]
-            high = end
-            while low < high:
-                middle = (low + high) // 2
-                if self._symbols[middle] < symbol:
-                    low = middle + 1
-                else:
-                    high = middle
-            if low == end or self._symbols[low] != symbol:
+        first, to, skipped, find, symbols = self._first, self._to, self._skipped, self._map.find, self._symbols
+        for k in range(len(word)):
+            edge = find(word[k : k + 1], symbols + first[state], symbols + first[state + 1]) - symbols
+            if edge < 0:
                 return None
-            number += self._skipped[low]
-            state = self._to[low]
+            number += skipped[edge]
+            state = to[edge]
         return self._ids[self._begin[number] : self._begin[number + 1]].tolist() if self._final[state] else None
