@@ -18,6 +18,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,11 @@ LEXICON_SHARE = 1e-6
 #: Pieces whose ids one worker remembers, over all its tasks, before it starts afresh.
 REMEMBERED = 1_000_000
 TEXTS_AT_ONCE = 200
+#: Above every rank and every pair of ids.
+NO_MERGE = 1 << 62
+#: Pieces of similar length are merged together, in tables of these widths and at most so many rows.
+TABLE_WIDTHS = 4, 6, 8, 10, 12, 16, 24, 64
+TABLE_ROWS = 1 << 14
 
 
 def byte_letters() -> dict[str, int]:
@@ -58,21 +64,86 @@ class Vocabulary:
         self.ids = {bytes(letters[c] for c in token): i for token, i in data["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.bytes = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        self._sizes = np.zeros(max(self.bytes) + 1, np.int64)
+        self._sizes[list(self.bytes)] = [*map(len, self.bytes.values())]
         self.single = [self.ids[bytes([b])] for b in range(256)]
         #: A pair of ids, as one number, with the rank of its merge and, in the low 32 bits, the id it makes.
         self.merges: dict[int, int] = {}
         for rank, pair in enumerate(data["model"]["merges"]):
             left, right = (bytes(letters[c] for c in part) for part in (pair if isinstance(pair, list) else pair.split(" ")))
             self.merges.setdefault(self.ids[left] << 32 | self.ids[right], rank << 32 | self.ids[left + right])
+        pairs = sorted(self.merges)
+        self._pairs = np.array([*pairs, NO_MERGE])
+        self._results = np.array([*map(self.merges.__getitem__, pairs), NO_MERGE])
         tokens = sorted(self.special, key=len, reverse=True)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, tokens)) + ")") if tokens else None
 
+    def merge_all(self, pieces: list[bytes]) -> list[bytes]:
+        """``merge`` for many non-empty pieces at once; ids as packed 32-bit integers."""
+        out: list[bytes] = [b""] * len(pieces)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        low = 0
+        for high in TABLE_WIDTHS:
+            rows = np.flatnonzero((lengths > low) & (lengths <= high))
+            low = high
+            for begin in range(0, len(rows), TABLE_ROWS):
+                self._merge_table(pieces, lengths, rows[begin : begin + TABLE_ROWS], high, out)
+        for row in np.flatnonzero(lengths > low):
+            out[row] = array("i", self.merge(pieces[row])).tobytes()
+        return out
+
+    def _merge_table(self, pieces: list[bytes], lengths: np.ndarray, rows: np.ndarray, width: int, out: list[bytes]) -> None:
+        """Merge pieces of at most ``width`` bytes, one per table row: in every
+        pass, each row makes its best merge and closes the gap; rows without
+        one leave the table."""
+        packed = b"".join(pieces[row].ljust(width, b"\0") for row in rows)
+        ids = np.asarray(self.single)[np.frombuffer(packed, np.uint8).reshape(-1, width)]
+        ids[np.arange(width) >= lengths[rows, None]] = -1
+        found = self._merges_of(ids[:, :-1], ids[:, 1:])
+        while len(rows):
+            every = np.arange(len(rows))
+            at = found.argmin(axis=1)
+            best = found[every, at]
+            done = best == NO_MERGE
+            if done.any():
+                ready = ids[done].astype(np.int32)
+                data, step = ready.tobytes(), 4 * ready.shape[1]
+                for k, (row, size) in enumerate(zip(rows[done].tolist(), (ready >= 0).sum(axis=1).tolist())):
+                    out[row] = data[k * step : k * step + 4 * size]
+                left = ~done
+                rows, ids, found, at, best = rows[left], ids[left], found[left], at[left], best[left]
+                every = np.arange(len(rows))
+            if ids.shape[1] < 3:
+                for row, merged in zip(rows.tolist(), (best & 0xFFFFFFFF).tolist()):
+                    out[row] = array("i", [merged]).tobytes()
+                return
+            columns = np.arange(ids.shape[1] - 1)
+            ids = np.where(columns > at[:, None], ids[:, 1:], ids[:, :-1])
+            ids[every, at] = best & 0xFFFFFFFF
+            found = np.where(columns[:-1] > at[:, None], found[:, 1:], found[:, :-1])
+            before, after = np.flatnonzero(at > 0), np.flatnonzero(at < found.shape[1])
+            found[before, at[before] - 1] = self._merges_of(ids[before, at[before] - 1], ids[before, at[before]])
+            found[after, at[after]] = self._merges_of(ids[after, at[after]], ids[after, at[after] + 1])
+
+    def _merges_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank and result of merging neighbours; NO_MERGE where there is none (-1 stands for no id)."""
+        pairs = left << 32 | right
+        place = np.searchsorted(self._pairs, pairs)
+        return np.where((self._pairs[place] == pairs) & (right >= 0), self._results[place], NO_MERGE)
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
+        """Texts of lists of ids that lie end to end, ``counts`` ids each."""
+        ends = np.concatenate([[0], np.cumsum(self._sizes[ids])])
+        data = b"".join(map(self.bytes.__getitem__, ids.tolist()))
+        cuts = ends[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        return [data[k:m].decode("utf-8", "replace") for k, m in zip(cuts, cuts[1:])]
+
     def merge(self, piece: bytes) -> list[int]:
         """Merge the best-ranked neighbours, leftmost first, until none is left."""
         ids = [self.single[b] for b in piece]
         if len(ids) > 200:
             return self._merge_long(ids)
-        merges, none = self.merges.get, 1 << 62
+        merges, none = self.merges.get, NO_MERGE
         found = [merges(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
         while found:
             best = min(found)
@@ -129,32 +200,37 @@ def _vocabulary(text: str) -> Vocabulary:
     return Vocabulary(text)
 
 
-class PieceIds(dict):
-    """Ids of pieces as packed 32-bit integers, found when first asked for."""
+class PieceIds:
+    """Ids of texts as packed 32-bit integers; remembers the pieces it has met."""
 
     def __init__(self, vocabulary: Vocabulary, automaton: WordAutomaton):
-        super().__init__()
         self._vocabulary, self._automaton = vocabulary, automaton
-
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = self._automaton.get(data)
-        packed = array("i", self._vocabulary.merge(data) if ids is None else ids).tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(data) <= 64:
-            self[piece] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text; special tokens in it become their own ids."""
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each whole text; special tokens in it become their own ids."""
+        cut = [self._pieces(t) if t else [] for t in texts]
+        if len(self._known) >= REMEMBERED:
+            self._known.clear()
+        self._learn(list(set().union(*cut).difference(self._known)))
+        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in cut]
+
+    def _learn(self, pieces: list[str]) -> None:
+        rare = []
+        for piece in pieces:
+            ids = self._vocabulary.special.get(piece)
+            found = self._automaton.get(piece.encode()) if ids is None else [ids]
+            if found is None:
+                rare.append(piece)
+            else:
+                self._known[piece] = array("i", found).tobytes()
+        self._known.update(zip(rare, self._vocabulary.merge_all([piece.encode() for piece in rare])))
+
+    def _pieces(self, text: str) -> list[str]:
         cut, special = self._vocabulary.cut, self._vocabulary.special
         if cut is None or not cut.search(text):
-            return b"".join(map(self.__getitem__, pieces_of(text)))
-        return b"".join(
-            array("i", [special[part]]).tobytes() if part in special else b"".join(map(self.__getitem__, pieces_of(part)))
-            for part in cut.split(text)
-        )
+            return pieces_of(text)
+        return [piece for part in cut.split(text) for piece in ([part] if part in special else pieces_of(part))]
 
 
 @lru_cache(maxsize=1)
@@ -196,11 +272,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content, lexicon = shared.value
-        encode_text = _piece_ids(content, lexicon).encode
+        encoder = _piece_ids(content, lexicon)
         for batch in batches:
             for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(begin, TEXTS_AT_ONCE)
-                packed = [encode_text(t) if t else b"" for t in part.column(1).to_pylist()]
+                packed = encoder.encode(part.column(1).to_pylist())
                 offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
                 yield pa.record_batch({"doc_id": part.column(0), "ids": ids})
@@ -217,12 +293,14 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(content)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = _vocabulary(shared.value).bytes.__getitem__
+        vocabulary = _vocabulary(shared.value)
         for batch in batches:
             for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(begin, TEXTS_AT_ONCE)
-                texts = [b"".join(map(piece, ids or ())).decode("utf-8", "replace") for ids in part.column(1).to_pylist()]
-                yield pa.record_batch({"doc_id": part.column(0), "ids": part.column(1), "text": pa.array(texts, pa.string())})
+                ids = part.column(1)
+                counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+                texts = vocabulary.decode(ids.flatten().to_numpy(), counts)
+                yield pa.record_batch({"doc_id": part.column(0), "ids": ids, "text": pa.array(texts, pa.string())})
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, text string")
