@@ -15,12 +15,11 @@ any storage that Spark reaches.
 from __future__ import annotations
 
 import os
-import string
+import re
 import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +35,8 @@ BLOCK_IDS = 1 << 16
 #: Ids after which a file image is closed; a document is never cut.
 IMAGE_IDS = 1 << 20
 END_ID = 1
-MARKS = string.punctuation.encode()
-#: Words whose ids one worker remembers, over all its tasks, before it starts afresh.
+PIECES = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\s0-9a-z]+")
+#: Pieces whose ids one worker remembers, over all its tasks, before it starts afresh.
 REMEMBERED = 1_000_000
 STORED = "shard int, first_start long, doc_ids array<long>, lengths array<int>, image binary"
 
@@ -74,14 +73,15 @@ def unpack_ids(image: bytes, first_block: int = 0, last_block: int | None = None
 
 
 class WordEncoder:
-    """Ids by the tokenizers library, asked once per distinct word.
+    """Ids by the tokenizers library, asked once per distinct piece.
 
-    For tokenizers that drop white space, the ids of a text are those of its
-    white-space separated words.  The tokenizer also lower-cases, so spellings
-    of a word in a plain ASCII text share an entry.
+    For tokenizers that lower-case, drop white space and never merge across
+    PIECES, the ids of a plain ASCII text are those of its pieces; those of
+    any other text are those of its white-space separated words.
     """
 
     def __init__(self, content: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self._library = Tokenizer.from_str(content)
         self._library.no_truncation()
         self._library.no_padding()
@@ -89,28 +89,17 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text, as little-endian 32-bit integers end to end."""
-        words = [self._words(t) if t else [] for t in texts]
-        missing = set(chain.from_iterable(words)).difference(self._known)
-        if len(self._known) + len(missing) > REMEMBERED:
+        cut = [self._pieces(t) if t else [] for t in texts]
+        if len(self._known) >= REMEMBERED:
             self._known.clear()
-            missing = set(chain.from_iterable(words))
-        parts = {w: self._parts(w) for w in missing}
-        order = list(set(chain.from_iterable(parts.values())).difference(self._known))
-        found = self._library.encode_batch_fast([w.decode("utf-8", "replace") for w in order], add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(order, found))
-        self._known.update((w, b"".join(map(self._known.__getitem__, p))) for w, p in parts.items() if len(p) > 1)
-        return [b"".join(map(self._known.__getitem__, one)) for one in words]
+        missing = list(set().union(*cut).difference(self._known))
+        found = self._library.encode_batch_fast([p.decode("utf-8", "replace") for p in missing], add_special_tokens=False)
+        self._known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(missing, found))
+        return [b"".join(map(self._known.__getitem__, one)) for one in cut]
 
     @staticmethod
-    def _parts(word: bytes) -> tuple[bytes, ...]:
-        """Letters and the ASCII marks after them are always separate tokens."""
-        letters = word.rstrip(MARKS)
-        return (letters, word[len(letters) :]) if letters.isalpha() and len(letters) < len(word) else (word,)
-
-    @staticmethod
-    def _words(text: bytes) -> list[bytes]:
-        plain = text.isascii() and b"<|" not in text
-        return (text.lower() if plain else text).split()
+    def _pieces(text: bytes) -> list[bytes]:
+        return PIECES.findall(text.lower()) if text.isascii() and b"<|" not in text else text.split()
 
 
 @lru_cache(maxsize=1)
