@@ -38,7 +38,7 @@ LEXICON_PIECES = 50_000
 #: candidates to a million whatever the corpus.
 LEXICON_SHARE = 1e-6
 #: Pieces whose ids one worker remembers, over all its tasks, before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 TEXTS_AT_ONCE = 200
 #: Above every rank and every pair of ids.
 NO_MERGE = 1 << 62
