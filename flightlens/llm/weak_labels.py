@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,9 +151,7 @@ def fit_classifier(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = pc.is_in(batch.column(0), value_set=pa.array(ids))
-            batch = batch.filter(wanted)
-            own = given[np.searchsorted(ids, batch.column(0).to_numpy(zero_copy_only=False))] if batch.num_rows else given[:0]
+            own = given[np.searchsorted(ids, batch.column(0).to_numpy())]
             for chunk in chunks(batch.column(1), lower=True):
                 feature, owner = features(chunk)
                 ends = np.searchsorted(owner, np.arange(len(chunk.counts) + 1)).astype(np.int32)
@@ -165,8 +162,9 @@ def fit_classifier(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id
                     }
                 )
 
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"doc_id": ids})))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
-    table = rows.mapInArrow(describe, "votes array<int>, features array<int>").toArrow().combine_chunks()
+    table = rows.join(wanted, "doc_id", "left_semi").mapInArrow(describe, "votes array<int>, features array<int>").toArrow().combine_chunks()
     if not table.num_rows:
         return np.zeros((1 << FEATURE_BITS) + 1)
     cast = np.array(table["votes"].to_pylist())
@@ -195,7 +193,9 @@ def classify(
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(1), lower=True):
+            fields = batch.column(1).flatten()
+            source = pa.StructArray.from_arrays(fields[: len(names)], names)
+            for chunk in chunks(fields[text_at].cast(pa.binary()), lower=True):
                 feature, owner = features(chunk)
                 score = np.bincount(owner, weights[feature], len(chunk.counts)) + weights[-1]
                 yield pa.record_batch(
@@ -203,16 +203,16 @@ def classify(
                         "doc_id": batch.column(0)[chunk.rows],
                         "score": score,
                         "kept": score < np.log(REJECT_FROM / (1 - REJECT_FROM)),
-                        "source": batch.column(2)[chunk.rows],
+                        "source": source[chunk.rows],
                     }
                 )
 
-    rows = docs.select(
-        F.col(id_column).cast("long").alias("doc_id"),
-        F.col(text_column).cast("binary").alias("text"),
-        F.struct(*[F.col(c) for c in carry or [id_column]]).alias("source"),
-    )
-    return rows.mapInArrow(judge, f"doc_id long, score double, kept boolean, source {rows.schema['source'].dataType.simpleString()}")
+    names = carry or [id_column]
+    sent = names if text_column in names else [*names, text_column]
+    text_at = sent.index(text_column)
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.struct(*sent).alias("row"))
+    source = docs.select(F.struct(*names).alias("source")).schema["source"].dataType.simpleString()
+    return rows.mapInArrow(judge, f"doc_id long, score double, kept boolean, source {source}")
 
 
 def good_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
