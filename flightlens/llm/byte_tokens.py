@@ -12,8 +12,8 @@ import os
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
 from heapq import heappop, heappush
 
 import numpy as np
@@ -32,6 +32,9 @@ _SPACE, _LETTER, _NUMBER = r"\t-\r \x85\xa0", "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-
 LATIN_PIECES = re.compile(
     f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
+_ANY_SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+#: A space after white space and before more of it, or at the end: part of a longer piece.
+SPACE_IN_RUN = f"{_ANY_SPACE} (?:{_ANY_SPACE}|$)"
 #: Most frequent pieces that the automaton holds; rarer ones are merged when met.
 LEXICON_PIECES = 50_000
 #: Share of all pieces that one must have to be a candidate, which bounds the
@@ -39,7 +42,7 @@ LEXICON_PIECES = 50_000
 LEXICON_SHARE = 1e-6
 #: Pieces whose ids one worker remembers, over all its tasks, before it starts afresh.
 REMEMBERED = 250_000
-TEXTS_AT_ONCE = 200
+TEXTS_AT_ONCE = 1000
 #: Above every rank and every pair of ids.
 NO_MERGE = 1 << 62
 #: Pieces of similar length are merged together, in tables of these widths and at most so many rows.
@@ -200,31 +203,67 @@ def _vocabulary(text: str) -> Vocabulary:
     return Vocabulary(text)
 
 
+def spaced_words(texts: pa.Array, tokens: Iterable[str] = ()) -> tuple[np.ndarray, pa.ListArray]:
+    """Cut texts before every space, where the tokenizer never merges across.
+
+    Returns the rows that can be cut so and their words, each with its space.
+    Left out are null texts, texts with a space that belongs to a longer run
+    of white space, and texts with one of the ``tokens`` or the mark used for
+    cutting.
+    """
+    unable = [pc.match_substring_regex(texts, SPACE_IN_RUN), *(pc.match_substring(texts, token) for token in ["\0", *tokens])]
+    able = pc.invert(pc.fill_null(reduce(pc.or_, unable), True))
+    words = pc.split_pattern(pc.replace_substring(texts.filter(able), " ", "\0 "), "\0")
+    return np.flatnonzero(able.to_numpy(zero_copy_only=False)), words
+
+
 class PieceIds:
-    """Ids of texts as packed 32-bit integers; remembers the pieces it has met."""
+    """Ids of texts as packed 32-bit integers; remembers the pieces and words it has met."""
 
     def __init__(self, vocabulary: Vocabulary, automaton: WordAutomaton):
         self._vocabulary, self._automaton = vocabulary, automaton
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each whole text; special tokens in it become their own ids."""
-        cut = [self._pieces(t) if t else [] for t in texts]
         if len(self._known) >= REMEMBERED:
             self._known.clear()
-        self._learn(list(set().union(*cut).difference(self._known)))
-        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in cut]
-
-    def _learn(self, pieces: list[str]) -> None:
-        rare = []
-        for piece in pieces:
-            ids = self._vocabulary.special.get(piece)
-            found = self._automaton.get(piece.encode()) if ids is None else [ids]
-            if found is None:
-                rare.append(piece)
-            else:
-                self._known[piece] = array("i", found).tobytes()
-        self._known.update(zip(rare, self._vocabulary.merge_all([piece.encode() for piece in rare])))
+        out = [b""] * len(texts)
+        rows, words = spaced_words(texts, self._vocabulary.special)
+        found = words.flatten().dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        self._learn_words(distinct)
+        ids = pa.array(map(self._known.__getitem__, distinct), pa.large_binary()).take(found.indices)
+        if len(ids):
+            ends = np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy()].tolist()
+            data = ids.buffers()[2].to_pybytes()
+            for row, begin, end in zip(rows.tolist(), ends, ends[1:]):
+                out[row] = data[begin:end]
+        others = np.setdiff1d(np.arange(len(texts)), rows)
+        cut = [self._pieces(text) if text else [] for text in texts.take(pa.array(others)).to_pylist()]
+        self._learn(set().union(*cut))
+        for row, pieces in zip(others.tolist(), cut):
+            out[row] = b"".join(map(self._known.__getitem__, pieces))
+        return out
+
+    def _learn_words(self, words: list[str]) -> None:
+        new = [word for word in words if word not in self._known]
+        cut = [*map(pieces_of, new)]
+        self._learn(set().union(*cut))
+        known = self._known
+        known.update((word, b"".join([known[p] for p in pieces])) for word, pieces in zip(new, cut) if len(pieces) != 1)
+
+    def _learn(self, pieces: set[str]) -> None:
+        new = [piece for piece in pieces if piece not in self._known]
+        coded = [piece.encode() for piece in new]
+        found = self._automaton.get_all(coded)
+        for at, piece in enumerate(new):
+            if piece in self._vocabulary.special:
+                found[at] = array("i", [self._vocabulary.special[piece]]).tobytes()
+        rare = [at for at, ids in enumerate(found) if ids is None]
+        for at, ids in zip(rare, self._vocabulary.merge_all([coded[at] for at in rare])):
+            found[at] = ids
+        self._known.update(zip(new, found))
 
     def _pieces(self, text: str) -> list[str]:
         cut, special = self._vocabulary.cut, self._vocabulary.special
@@ -245,8 +284,14 @@ def frequent_pieces(docs: DataFrame, text_column: str = "text") -> list[str]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter = Counter()
-            for text in batch.column(0):
-                found.update(pieces_of(text.as_py() or ""))
+            for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = batch.column(0).slice(begin, TEXTS_AT_ONCE)
+                rows, words = spaced_words(texts)
+                for word, n in zip(*(part.to_pylist() for part in words.flatten().value_counts().flatten())):
+                    for piece in pieces_of(word):
+                        found[piece] += n
+                for row in np.setdiff1d(np.arange(len(texts)), rows):
+                    found.update(pieces_of(texts[row].as_py() or ""))
             yield pa.record_batch({"piece": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
 
     pieces = docs.select(F.col(text_column).cast("string")).mapInArrow(count, "piece string, n long")
@@ -276,7 +321,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
         for batch in batches:
             for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(begin, TEXTS_AT_ONCE)
-                packed = encoder.encode(part.column(1).to_pylist())
+                packed = encoder.encode(part.column(1))
                 offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
                 yield pa.record_batch({"doc_id": part.column(0), "ids": ids})

@@ -77,18 +77,41 @@ class WordAutomaton:
         self._root = int(head[0])
         arrays, at = [], 28
         for size in head[1:].tolist():
-            arrays.append(memoryview(self._map)[at : at + 4 * size].cast("i"))
+            arrays.append(np.frombuffer(self._map, np.int32, size, at))
             at += 4 * size
-        self._first, self._final, self._to, self._skipped, self._begin, self._ids = arrays
-        self._symbols = at
+        first, self._final, self._to, self._skipped, self._begin, self._ids = arrays
+        symbols = np.frombuffer(self._map, np.uint8, len(self._to), at)
+        #: State and symbol of every transition as one number, ascending; the last stands for none.
+        self._edges = np.append(np.repeat(np.arange(len(first) - 1), np.diff(first)) << 8 | symbols, 1 << 62)
+
+    def get_all(self, words: list[bytes]) -> list[bytes | None]:
+        """Ids of each word as packed 32-bit integers, None for a word not held.
+
+        All words take their next step together, so the cost of a step is
+        shared; those without a transition drop out.
+        """
+        out: list[bytes | None] = [None] * len(words)
+        data = np.frombuffer(b"".join(words), np.uint8)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(sizes) - sizes
+        rows = np.flatnonzero(sizes)
+        state, number = np.full(len(rows), self._root), np.zeros(len(rows), np.int64)
+        depth = 0
+        while len(rows):
+            wanted = state << 8 | data[starts[rows] + depth]
+            edge = np.searchsorted(self._edges, wanted)
+            there = self._edges[edge] == wanted
+            rows, edge = rows[there], edge[there]
+            state, number = self._to[edge].astype(np.int64), number[there] + self._skipped[edge]
+            depth += 1
+            ended = sizes[rows] == depth
+            held = ended & (self._final[state] > 0)
+            begin, end = self._begin[number[held]].tolist(), self._begin[number[held] + 1].tolist()
+            for row, low, high in zip(rows[held].tolist(), begin, end):
+                out[row] = self._ids[low:high].tobytes()
+            rows, state, number = rows[~ended], state[~ended], number[~ended]
+        return out
 
     def get(self, word: bytes) -> list[int] | None:
-        state, number = self._root, 0
-        first, to, skipped, find, symbols = self._first, self._to, self._skipped, self._map.find, self._symbols
-        for k in range(len(word)):
-            edge = find(word[k : k + 1], symbols + first[state], symbols + first[state + 1]) - symbols
-            if edge < 0:
-                return None
-            number += skipped[edge]
-            state = to[edge]
-        return self._ids[self._begin[number] : self._begin[number + 1]].tolist() if self._final[state] else None
+        found = self.get_all([word])[0]
+        return None if found is None else np.frombuffer(found, np.int32).tolist()

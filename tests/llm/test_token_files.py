@@ -27,7 +27,7 @@ def test_image_round_trip(size):
 
 def test_stored_ids_equal_the_library(spark, tmp_path):
     rng = random.Random(6)
-    letters = ["a", "B", "é", "É", "é", "J̌", "Σ", "ς", "中", "👍", " ", "\n", "\x0b", "\x1c", "\x85", "　", "7", "'s", "!", "<|endoftext|>", "<|ENDOFTEXT|>", "Word"]
+    letters = ["a", "B", "é", "É", "é", "J̌", "Σ", "ς", "中", "👍", " ", "\n", "\x0b", "\x1c", "\x85", "　", "7", "'s", "!", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "Word"]
     texts = [None, "", " \n", "It's HERE <|ENDOFTEXT|>"] + ["".join(rng.choices(letters, k=rng.randrange(40))) for _ in range(300)]
     docs = [(7 * i, t) for i, t in enumerate(texts)]
     shuffled = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
