@@ -7,7 +7,7 @@ summary per year and only the summaries are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rank error of percentile_approx is about 1 / accuracy of the row count.
@@ -43,16 +43,15 @@ def busiest_origins(flights: DataFrame, share: float = 0.01) -> DataFrame:
     Counting per (year, origin) is combined map-side, so the shuffle holds
     one row per airport and task; the counts are therefore exact, which is
     within any error bound a frequency sketch would give, at the same cost.
+    The year's total is summed from these few rows, not from the lines.
     """
-    per_year = flights.groupBy("period").agg(F.count(F.lit(1)).alias("n"))
-    per_origin = flights.where(F.col("Origin").isNotNull()).groupBy("period", F.col("Origin").alias("airport")).agg(
-        F.count(F.lit(1)).alias("est_flights")
-    )
-    return (
-        per_origin.join(per_year, "period")
-        .where(F.col("est_flights") >= F.lit(share) * F.col("n"))
-        .select("period", "airport", "est_flights")
+    counts = (
+        flights.where(F.col("period").isNotNull())
+        .groupBy("period", F.col("Origin").alias("airport"))
+        .agg(F.count(F.lit(1)).alias("est_flights"))
+        .withColumn("n", F.sum("est_flights").over(Window.partitionBy("period")))
     )
+    return counts.where(F.col("airport").isNotNull() & (F.col("est_flights") >= share * F.col("n"))).drop("n")
 
 
 def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from flightlens.operators import geography, quality, trends
+from flightlens.operators import estimates, geography, quality, trends
 from flightlens.sources import landing
 
 
@@ -59,3 +59,7 @@ def test_null_profile_scans_once(spark, data_root):
     raw = landing.read_ontime_rows(spark, f"{data_root}/sf0.001")
     text = plan_text(quality.null_profile(raw))
     assert scans(text) == 1 and "Python" not in text
+
+
+def test_busiest_origins_scan_once(flights):
+    assert scans(plan_text(estimates.busiest_origins(flights))) == 1
