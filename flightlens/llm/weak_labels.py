@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from flightlens.llm.quality_rules import measures
 from flightlens.llm.words import Chunk, chunks, hash_words, mix
+from flightlens.sources.sinks import cut_lineage
 
-#: Most documents that the linear scorer is trained on; rated ones come first.
+#: Most documents that the linear scorer is trained on, chosen by hash of the id.
 TRAINING_LIMIT = 12_000
 FEATURE_BITS = 18
 PREFIX_BYTES = 6
@@ -32,6 +33,8 @@ INSULTS = (
 REJECT_FROM = 0.25
 GOOD, BAD, ABSTAIN = 0, 1, 2
 _INSULT_HASHES = np.sort(hash_words([w.encode() for w in INSULTS]))
+#: Weight of each labeller's vote in a pattern number.
+_DIGITS = 3 ** np.arange(5)
 _SHAPES = ("n_symbols", "n_repeat_words", "n_upper")
 
 
@@ -81,6 +84,22 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, steps: int = 2
     return posterior, tables
 
 
+def document_votes(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``(doc_id, pattern)`` of every row of ``docs (doc_id, text)``, null ids
+    included; the votes are the pattern's base-three digits, the rating last.
+    ``known`` is ``(doc_id, good)`` with one row per id."""
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(1), lower=True):
+                cast = votes(chunk, np.zeros(len(chunk.counts), np.int64))
+                yield pa.record_batch({"doc_id": batch.column(0)[chunk.rows], "heuristics": _DIGITS @ cast})
+
+    rating = F.when(F.col("good").isNull(), ABSTAIN).when(F.col("good"), GOOD).otherwise(BAD)
+    pattern = (F.col("heuristics") + rating * int(_DIGITS[-1])).alias("pattern")
+    return docs.mapInArrow(vote, "doc_id long, heuristics long").join(known, "doc_id", "left").select("doc_id", pattern)
+
+
 def features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed features and their documents: words, the first bytes of
     longer words, and coarse steps of the text's shares."""
@@ -131,23 +150,34 @@ def train_scorer(
 def fit_classifier(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> np.ndarray:
     """Learn scorer weights; ``ratings`` is ``(doc_id, good boolean)``.
 
-    The training documents are at most TRAINING_LIMIT, rated ones first, then
-    by hash of the id.  Their votes feed the accuracy estimate, their hashed
-    features the scorer.  Where there are ratings, a document that nobody rated
-    and no heuristic blames is left out: it may well be bad.
+    The votes of all documents feed the accuracy estimate.  The scorer learns
+    from the hashed features of at most TRAINING_LIMIT documents, chosen by hash
+    of the id, so rated and unrated ones keep their shares at every size.
+    Where there are ratings, a document that nobody rated and no heuristic
+    blames is left out: it may well be bad.
     """
     known = ratings.select(F.col(ratings.columns[0]).cast("long").alias("doc_id"), F.col(ratings.columns[1]).alias("good"))
     known = known.groupBy("doc_id").agg(F.min("good").alias("good"))
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
+    voted = cut_lineage(document_votes(rows, known))
+    found = np.array(sorted(map(tuple, voted.groupBy("pattern").count().collect())), np.int64).reshape(-1, 2)
+    patterns = found[:, :1] // _DIGITS % 3
+    posterior, _ = estimate_accuracies(patterns, found[:, 1])
+    rated = patterns[:, -1] != ABSTAIN
+    vouched = rated | (posterior > 0.5) | (not rated.any())
+    target_of = np.full(3 * _DIGITS[-1], np.nan)
+    target_of[found[vouched, 0]] = posterior[vouched]
+
     chosen = (
-        docs.select(F.col(id_column).cast("long").alias("doc_id"))
-        .where("doc_id is not null")
-        .join(known, "doc_id", "left")
-        .orderBy(F.col("good").isNull(), F.xxhash64("doc_id"), "doc_id")
+        voted.where(F.col("doc_id").isNotNull() & F.col("pattern").isin(found[vouched, 0].tolist()))
+        .groupBy("doc_id").agg(F.expr(f"min(pattern) div {_DIGITS[-1]}").alias("rating"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(TRAINING_LIMIT)
+        .toArrow()
+        .sort_by("doc_id")
     )
-    rating = {r.doc_id: ABSTAIN if r.good is None else BAD - int(r.good) for r in chosen.collect()}
-    ids = np.array(sorted(rating), np.int64)
-    given = np.array([rating[i] for i in ids.tolist()], np.int64)
+    ids = chosen["doc_id"].to_numpy()
+    given = chosen["rating"].to_numpy()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,29 +185,17 @@ def fit_classifier(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id
             for chunk in chunks(batch.column(1), lower=True):
                 feature, owner = features(chunk)
                 ends = np.searchsorted(owner, np.arange(len(chunk.counts) + 1)).astype(np.int32)
-                yield pa.record_batch(
-                    {
-                        "votes": pa.array(votes(chunk, own[chunk.rows]).T.tolist(), pa.list_(pa.int32())),
-                        "features": pa.ListArray.from_arrays(ends, feature.astype(np.int32)),
-                    }
-                )
+                target = target_of[_DIGITS @ votes(chunk, own[chunk.rows])]
+                yield pa.record_batch({"target": target, "features": pa.ListArray.from_arrays(ends, feature.astype(np.int32))})
 
     wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"doc_id": ids})))
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
-    table = rows.join(wanted, "doc_id", "left_semi").mapInArrow(describe, "votes array<int>, features array<int>").toArrow().combine_chunks()
+    table = rows.join(wanted, "doc_id", "left_semi").mapInArrow(describe, "target double, features array<int>").toArrow().combine_chunks()
     if not table.num_rows:
         return np.zeros((1 << FEATURE_BITS) + 1)
-    cast = np.array(table["votes"].to_pylist())
-    patterns, where, counts = np.unique(cast, axis=0, return_inverse=True, return_counts=True)
-    posterior, _ = estimate_accuracies(patterns, counts)
-    target = posterior[where.reshape(-1)]
-    rated = cast[:, -1] != ABSTAIN
-    lists = table["features"].combine_chunks()
-    if rated.any():
-        vouched = rated | (target > 0.5)
-        lists, target = lists.filter(pa.array(vouched)), target[vouched]
+    target = table["target"].to_numpy()
+    lists = table["features"].combine_chunks().filter(pa.array(~np.isnan(target)))
     owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    return train_scorer(lists.flatten().to_numpy(), owner, target)
+    return train_scorer(lists.flatten().to_numpy(), owner, target[~np.isnan(target)])
 
 
 def classify(

@@ -51,6 +51,24 @@ def test_classifier_on_held_out_ratings(spark, data_root):
     assert kept[True] > 0.98 and kept[False] < 0.2
 
 
+def test_all_documents_vote_and_unrated_ones_train_at_every_size(spark, monkeypatch):
+    seen = {}
+    estimate, train = wl.estimate_accuracies, wl.train_scorer
+    monkeypatch.setattr(wl, "TRAINING_LIMIT", 100)
+    monkeypatch.setattr(wl, "estimate_accuracies", lambda p, n: seen.update(patterns=p, counts=n) or estimate(p, n))
+    monkeypatch.setattr(wl, "train_scorer", lambda f, o, t: seen.update(features=f, trained=len(t)) or train(f, o, t))
+    # Texts made up for the test: every second document is noise, every third one is rated.
+    texts = [(i, "# $ % & * | < > " * 5 + "noise" if i % 2 else f"plain words about topic {i}") for i in range(600)]
+    docs = spark.createDataFrame([*texts, (None, "no id")], "doc_id long, text string")
+    ratings = spark.createDataFrame([(i, i % 2 == 0) for i in range(0, 600, 3)], "doc_id long, good boolean")
+    wl.fit_classifier(docs, ratings)
+    unrated = seen["patterns"][:, -1] == wl.ABSTAIN
+    assert (seen["counts"].sum(), seen["counts"][unrated].sum(), seen["trained"]) == (601, 401, 100)
+    noise = wl.hash_words([b"noise"])[0] >> np.uint64(64 - wl.FEATURE_BITS)
+    # 100 rated good, 100 rated bad and 200 unrated noisy documents may train.
+    assert 60 < (seen["features"] == noise).sum() < 90
+
+
 def test_accuracies_of_known_labellers():
     rng = np.random.default_rng(1)
     bad = rng.random(20_000) < 0.2
