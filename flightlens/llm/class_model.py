@@ -1,6 +1,6 @@
 """A class-based bigram language model.
 
-Exchange clustering gives every frequent word a class.  The probability of a
+Exchange clustering gives every word seen a few times a class.  The probability of a
 word is that of its class after the previous word's class, times that of the
 word within its class.
 """
@@ -18,16 +18,13 @@ from pyspark.sql import functions as F
 from flightlens.llm.words import Chunk, chunks
 from flightlens.sources.sinks import cut_lineage
 
-#: Words with a class of their own choice; all rarer ones share one class.
-CLASSED_WORDS = 16_384
-#: Words whose counts travel with the tasks; rarer ones are joined.
-LEXICON_WORDS = 65_536
-#: Share of all tokens that a word needs to be a candidate for either list,
-#: which bounds the candidates to two million whatever the corpus.
-LEXICON_SHARE = 5e-7
+#: Occurrences from which a training word has a class of its own choice; all
+#: rarer ones share one class.
+CLASSED_FROM = 5
 CLASSES = 64
 ROUNDS = 8
 END, OTHER = CLASSES, CLASSES + 1
+WIDTH = CLASSES + 2
 
 
 def _token_ids(tokens: np.ndarray, sorted_tokens: np.ndarray, missing: int) -> np.ndarray:
@@ -61,8 +58,13 @@ def _chained(chunk: Chunk, ids: np.ndarray, end: int) -> tuple[np.ndarray, np.nd
 
 
 def neighbour_counts(texts: DataFrame, words: np.ndarray) -> DataFrame:
-    """``(word, after boolean, others, counts)``: what stands after and before
-    each classed word.  A row holds at most one entry per classed word."""
+    """What stands after and before each classed word, many words to a row.
+
+    ``(words, sizes, entries, counts)`` are packed arrays: the word ids, the
+    entries of each, and per entry a neighbour's id and how often it stands
+    there (compressed).  Neighbours before a word have their id raised by the
+    number of ids.
+    """
     end, other = len(words), len(words) + 1
     base = len(words) + 2
 
@@ -75,38 +77,68 @@ def neighbour_counts(texts: DataFrame, words: np.ndarray) -> DataFrame:
             code, n = np.unique(np.concatenate(codes), return_counts=True)
             yield pa.record_batch({"code": code, "n": n})
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = batch.column(1)
+            entries, counts = near.flatten().flatten()
+            plain = {"words": batch.column(0), "sizes": near.value_lengths(), "entries": entries}
+            packed = pa.compress(counts.to_numpy().tobytes(), "lz4_raw", asbytes=True)
+            yield pa.record_batch({k: [v.to_numpy().tobytes()] for k, v in plain.items()} | {"counts": [packed]})
+
     pairs = (
         texts.mapInArrow(pair, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
         .select(F.expr(f"int(code div {base})").alias("a"), F.expr(f"int(code % {base})").alias("b"), "n")
     )
-    sides = F.explode(F.array(F.struct(F.col("a").alias("word"), F.lit(True).alias("after"), F.col("b").alias("other")),
-                              F.struct(F.col("b").alias("word"), F.lit(False).alias("after"), F.col("a").alias("other"))))
+    sides = F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("entry")),
+                              F.struct(F.col("b").alias("word"), F.expr(f"int(a + {base})").alias("entry"))))
     return (
         pairs.select("n", sides.alias("s")).select("s.*", "n")
-        .groupBy("word", "after")
-        .agg(F.collect_list(F.struct("other", "n")).alias("near"))
-        .select("word", "after", F.col("near.other").alias("others"), F.col("near.n").alias("counts"))
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("entry", "n")).alias("near"))
+        .mapInArrow(pack, "words binary, sizes binary, entries binary, counts binary")
     )
 
 
-def _by_class(neighbours: DataFrame, classes: np.ndarray) -> np.ndarray:
-    """Counts of the classes after (0) and before (1) each word: a matrix of
-    fixed size, whatever the corpus."""
-    width = CLASSES + 2
+def _profiles(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word ids, and how often each class stands after and before each of them."""
+    slots = np.concatenate([classes, classes + WIDTH])
+    for batch in batches:
+        for row in batch.to_pylist():
+            words, sizes, entries = (np.frombuffer(row[k], np.int32) for k in ("words", "sizes", "entries"))
+            counts = np.frombuffer(pa.decompress(row["counts"], 8 * len(entries), "lz4_raw"), np.int64)
+            at = np.repeat(np.arange(len(words)) * 2 * WIDTH, sizes) + slots[entries]
+            yield words, np.bincount(at, counts, len(words) * 2 * WIDTH).reshape(-1, 2 * WIDTH)
+
+
+def class_pairs(neighbours: DataFrame, classes: np.ndarray) -> np.ndarray:
+    """How often each class follows each class; every task sends one matrix."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            others, counts = batch.column(2), batch.column(3).flatten().to_numpy()
-            row = np.repeat(np.arange(len(others)), others.value_lengths().to_numpy())
-            total = np.bincount(row * width + classes[others.flatten().to_numpy()], counts, len(others) * width)
-            offsets = np.arange(len(others) + 1, dtype=np.int32) * width
-            yield pa.record_batch({"word": batch.column(0), "after": batch.column(1), "n": pa.ListArray.from_arrays(offsets, total)})
-
-    out = np.zeros((2, len(classes), width))
-    table = neighbours.mapInArrow(add, "word int, after boolean, n array<double>").toArrow()
-    if table.num_rows:
-        side = 1 - table["after"].to_numpy().astype(int)
-        out[side, table["word"].to_numpy()] = table["n"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        total = np.zeros((WIDTH, WIDTH))
+        for words, found in _profiles(batches, classes):
+            np.add.at(total, classes[words], found[:, :WIDTH])
+        yield pa.record_batch({"pairs": [total.reshape(-1)]})
+
+    table = neighbours.mapInArrow(add, "pairs array<double>").toArrow()
+    return table["pairs"].combine_chunks().flatten().to_numpy().reshape(-1, WIDTH, WIDTH).sum(0)
+
+
+def _moved(neighbours: DataFrame, classes: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Classes after every word went where its neighbours' classes weigh most;
+    ``after`` and ``before`` hold the weight of a neighbour's class (row) for a
+    class (column)."""
+    weights = np.concatenate([after, before])[:, :CLASSES]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, found in _profiles(batches, classes):
+            score = found @ weights
+            best = np.where(score.any(1), score.argmax(1), words % CLASSES)
+            yield pa.record_batch({"word": words, "class": best.astype(np.int32)})
+
+    table = neighbours.mapInArrow(choose, "word int, class int").toArrow()
+    out = classes.copy()
+    out[table["word"].to_numpy()] = table["class"].to_numpy()
+    out[-2:] = END, OTHER
     return out
 
 
@@ -115,31 +147,23 @@ def exchange_classes(neighbours: DataFrame, totals: np.ndarray) -> tuple[np.ndar
 
     Words start in the class of the frequent word they stand next to most
     out of proportion.  In every round each word moves to the class under
-    which its neighbours are likeliest, given the class pairs so far.
+    which its neighbours are likeliest, given the class pairs so far.  Tasks
+    hold one byte per word id.
     """
-    size = len(totals)
-    fixed = np.array([size - 2, size - 1])
-    leaders = np.full(size, OTHER)
+    classes = np.full(len(totals), OTHER, np.uint8)
     common = np.argsort(-totals[:-2], kind="stable")[:CLASSES]
-    leaders[common] = np.arange(len(common))
-    leaders[fixed] = END, OTHER
-    start = _by_class(neighbours, leaders).sum(0)[:, :CLASSES]
-    weight = np.zeros(CLASSES)
+    classes[common] = np.arange(len(common))
+    classes[-2:] = END, OTHER
+    weight = np.zeros(WIDTH)
     weight[: len(common)] = 1 / np.maximum(1, totals[common])
-    classes = np.where(start.any(1), (start * weight).argmax(1), np.arange(size) % CLASSES)
-    classes[fixed] = END, OTHER
-    for k in range(ROUNDS + 1):
-        after, before = _by_class(neighbours, classes)
-        pairs = np.zeros((CLASSES + 2, CLASSES + 2))
-        np.add.at(pairs, classes, after)
-        if k == ROUNDS:
-            break
+    classes = _moved(neighbours, classes, np.diag(weight), np.diag(weight))
+    for _ in range(ROUNDS):
+        pairs = class_pairs(neighbours, classes)
         logs = np.log(pairs + 0.1)
         follows = logs - np.log(pairs.sum(1, keepdims=True) + 1)
         leads = logs - np.log(pairs.sum(0, keepdims=True) + 1)
-        classes = (after @ follows.T + before @ leads)[:, :CLASSES].argmax(1)
-        classes[fixed] = END, OTHER
-    return classes, pairs
+        classes = _moved(neighbours, classes, follows.T, leads)
+    return classes, class_pairs(neighbours, classes)
 
 
 def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -151,7 +175,8 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
     under the class model.  A text's tokens are its lower-cased words and one
     end, so a null or empty text has one token.  Counts cover every training
     text; tokens that training lacks share the smoothing mass.  Rows that
-    share an id, null included, are added up.
+    share an id, null included, are added up.  Every task holds the words that
+    have a class of their own, so its memory grows with their number.
     """
     rows = docs.select(
         F.col(id_column).alias("doc_id"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"),
@@ -163,36 +188,32 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
 
-    top = counts.where(F.col("n") >= total * LEXICON_SHARE).orderBy(F.desc("n"), "token").limit(LEXICON_WORDS).toArrow()
-    tokens, n = top["token"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    classed = np.sort(tokens[:CLASSED_WORDS])
-    order = np.argsort(tokens)
-    tokens, n = tokens[order], n[order]
-    own = np.append(n[np.searchsorted(tokens, classed)], [ends, 0])
-    own[-1] = total - own.sum()
-    classes, pairs = exchange_classes(cut_lineage(neighbour_counts(training, classed)), own)
+    top = counts.where(F.col("n") >= CLASSED_FROM).toArrow()
+    words, n = top["token"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.argsort(words)
+    words, n = words[order], n[order]
+    own = np.append(n, [ends, total - ends - n.sum()])
+    classes, pairs = exchange_classes(cut_lineage(neighbour_counts(training, words)), own)
 
     step = np.log10(pairs + 0.5) - np.log10((pairs + 0.5).sum(1, keepdims=True))
     size = np.bincount(classes, own, CLASSES + 2)
-    emission = np.log10(np.maximum(1, own)) - np.log10(np.maximum(1, size[classes]))
-    rest = math.log10(own[-1] + max(0, distinct - len(classed) - 1) + 1)
-    emission[-1] = -rest
+    rest = math.log10(own[-1] + max(0, distinct - len(words) - 1) + 1)
     floor = math.log10(total + distinct + 1)
-    end, other = len(classed), len(classed) + 1
+    end, other = len(words), len(words) + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.append(np.log10(n + 1), 0.0)
+        logs = np.append(np.log10(n + 1), [0.0, 0.0])
+        emission = np.log10(np.maximum(1, own)) - np.log10(np.maximum(1, size[classes]))
+        emission[-1] = -rest
         for batch in batches:
             for chunk in chunks(batch.column(2), lower=True):
                 texts = len(chunk.counts)
-                ids = _token_ids(chunk.hashes, classed, other)
+                ids = _token_ids(chunk.hashes, words, other)
                 before, current = _chained(chunk, ids, end)
                 owner = np.repeat(np.arange(texts), chunk.counts + 1)
                 model = np.bincount(owner, step[classes[before], classes[current]] + emission[current], texts)
-                at = _token_ids(chunk.hashes, tokens, len(tokens))
-                model += np.bincount(chunk.owner, np.where(ids == other, logs[at], 0), texts)
-                base = np.bincount(chunk.owner, logs[at], texts) + math.log10(ends + 1) - floor * (chunk.counts + 1)
-                rare = np.flatnonzero(at == len(tokens))
+                base = np.bincount(chunk.owner, logs[ids], texts) + math.log10(ends + 1) - floor * (chunk.counts + 1)
+                rare = np.flatnonzero(ids == other)
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(chunk.owner[rare], minlength=texts))]).astype(np.int32)
                 yield pa.record_batch(
                     {

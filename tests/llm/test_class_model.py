@@ -18,10 +18,9 @@ def tokens(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
 
 
-@pytest.mark.parametrize("lexicon", [cm.LEXICON_WORDS, 5])
-def test_base_score_equals_plain_python(spark, tmp_path, monkeypatch, lexicon):
-    monkeypatch.setattr(cm, "LEXICON_WORDS", lexicon)
-    monkeypatch.setattr(cm, "CLASSED_WORDS", min(lexicon, 4))
+@pytest.mark.parametrize("classed_from", [1, cm.CLASSED_FROM, 15])
+def test_base_score_equals_plain_python(spark, tmp_path, monkeypatch, classed_from):
+    monkeypatch.setattr(cm, "CLASSED_FROM", classed_from)
     rng = random.Random(1)
     rows = [(i, rng.choice([None, "", "The the É é", " ".join(rng.choices("abcdefgh", k=9)), f"only{i} a"])) for i in range(60)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
@@ -45,6 +44,18 @@ def test_classes_beat_word_counts_on_held_out_texts(spark, data_root):
     assert row[0] > row[1] + 0.02
 
 
+def test_order_of_words_beyond_the_most_frequent_counts(spark):
+    # Made up for the test: 20,000 frequent words, and rarer ones of two kinds.
+    frequent = spark.range(140_000).selectExpr("id as doc_id", "concat('f', id % 20000) as text")
+    kinds = [("the x", 200_000), ("of y", 300_000)]
+    ordered = [(first + i, " ".join(f"{kind}{(i * 10 + k) % 40}" for k in range(10))) for kind, first in kinds for i in range(24)]
+    probes = [(-1, "the x1 the x3 of y2 of y4"), (-2, "the y2 the y4 of x1 of x3")]
+    docs = spark.createDataFrame(ordered + probes, "doc_id long, text string").union(frequent)
+    found = {r.doc_id: r for r in cm.score_texts(docs, "doc_id < 0").where("doc_id < 0").collect()}
+    assert abs(found[-1].base_score - found[-2].base_score) < 1e-9
+    assert found[-1].score > found[-2].score + 0.5
+
+
 def test_next_word_probabilities_add_up_to_one(spark):
     texts = [(i, " ".join(random.Random(i).choices("abcdef", k=6))) for i in range(30)]
     probes = [(100 + k, w) for k, w in enumerate(["", *"abcdef", "unseen"])]
