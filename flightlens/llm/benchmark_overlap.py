@@ -94,6 +94,7 @@ def benchmark_matches(
     the places left are compared with the document word by word.  A benchmark
     of any size is worked through in passes of bounded size.  Null and empty
     texts have no words and no hits; items without words match nothing.
+    Documents without an id are searched like all others.
     """
     phrases = cut_lineage(benchmark_phrases(benchmark, item_column, text_column).withColumn("phrase_id", F.monotonically_increasing_id()))
     passes = -(-phrases.count() // PHRASES_PER_PASS)
@@ -109,7 +110,8 @@ def benchmark_matches(
     if found is None:
         joined = texts.withColumn("places", F.expr("cast(array() as array<struct<start:int,phrase:array<string>,items:array<string>>>)"))
     else:
-        joined = texts.join(found.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id", "left")
+        places = found.groupBy(F.col("doc_id").alias("found_id")).agg(F.collect_list("place").alias("places"))
+        joined = texts.join(places, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
     exact = F.filter("places", lambda p: F.slice("w", p["start"] + 1, F.size(p["phrase"])) == p["phrase"])
     inside = F.transform("hits", lambda p: F.sequence(p["start"], p["start"] + F.size(p["phrase"]) - 1))
     return (

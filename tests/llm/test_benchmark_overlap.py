@@ -68,6 +68,13 @@ def test_empty_tables(spark, tables):
     assert clean.count() == len(tables[0]) and clean.where("contaminated or n_hit > 0").count() == 0
 
 
+def test_documents_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "two words"), (None, "other text"), (1, "two words")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "two words")], "item_id long, text string")
+    found = bo.benchmark_matches(docs, items, carry=["text"]).select("doc_id", "source.text", "n_hit", "contaminated").collect()
+    assert {tuple(r) for r in found} == {(None, "two words", 2, True), (None, "other text", 0, False), (1, "two words", 2, True)}
+
+
 def test_terms_near_each_other(spark):
     docs = spark.createDataFrame([(1, "a x x b x a"), (2, "b a"), (3, "a x x x x x b"), (4, None)], "doc_id long, text string")
     pairs = spark.createDataFrame([("a", "b"), ("a", "a")], "first string, second string")
