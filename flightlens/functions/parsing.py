@@ -115,3 +115,21 @@ def period_of(source_file: str | Column) -> Column:
     """The file year of a landed line, taken from its file name."""
     year = F.regexp_extract(_col(source_file), PERIOD_PATTERN, 1)
     return F.when(year != "", year.cast("int"))
+
+
+def finite(c: str | Column) -> Column:
+    """The number in a text field; null when missing, junk, NaN or infinite."""
+    d = parse_double(c)
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
+
+
+def date_of(year: str | Column, month: str | Column, day: str | Column) -> Column:
+    """The date that three text fields name, or null when the calendar has none."""
+    parts = [parse_int(c) for c in (year, month, day)]
+    return F.format_string("%04d-%02d-%02d", *parts).try_cast("date")
+
+
+def clock_minutes(c: str | Column) -> Column:
+    """Minutes after midnight of an hhmm field (0 to 2400, minutes below 60)."""
+    t = parse_int(c)
+    return F.when(t.between(0, 2400) & (t % 100 < 60), F.floor(t / 100).cast("int") * 60 + t % 100)

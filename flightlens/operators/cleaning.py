@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.parsing import is_missing, is_numeral, parse_double
 from flightlens.sources.landing import KEPT_COLUMNS, RAW_COLUMNS, UNUSED_COLUMNS
+from flightlens.sources.sinks import cut_lineage
 
 # Fields that identify one flight across deliveries of the same file.
 FLIGHT_KEY = [
@@ -16,6 +17,9 @@ FLIGHT_KEY = [
     "CRSDepTime", "Origin", "Dest",
 ]
 
+# Hashes of repeated flight keys, 8 bytes each, are sent to every task up to this many.
+BROADCAST_KEYS = 500_000
+
 # Columns whose text must read as a number; the last two must also be 0 or 1.
 CHECKED_COLUMNS = ["Year", "FlightNum", "ArrDelay", "DepDelay", "Distance", "Cancelled", "Diverted"]
 FLAG_COLUMNS = ["Cancelled", "Diverted"]
@@ -61,23 +65,45 @@ def dedupe_lines(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates()
 
 
+def split_by_repeats(raw: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> tuple[DataFrame, DataFrame]:
+    """Split lines into (those whose flight key occurs once, all others).
+
+    Few flights are ever sent again, so work on versions and repeats needs only
+    the second part.  Keys are counted by a 64-bit hash; two keys that share one
+    just land in the second part, which is compared in full later.
+    """
+    marked = raw.withColumn("_key", F.xxhash64(*[F.col(c) for c in key]))
+    repeated = cut_lineage(marked.groupBy("_key").count().where("count > 1").select("_key"))
+    if repeated.count() <= BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
+    return marked.join(repeated, "_key", "left_anti").drop("_key"), marked.join(repeated, "_key", "left_semi").drop("_key")
+
+
+def newest_lines(lines: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataFrame:
+    """The distinct lines of each flight key's latest delivery.
+
+    The newest delivery per key is found by an aggregate (combined map-side, so
+    a key holding many lines costs nothing extra), then the lines are kept by a
+    semi join.  Keys and timestamps compare null-safe, so lines read without a
+    delivery time are kept unless a timed delivery replaces them.
+    """
+    newest = lines.groupBy(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(key)]).agg(
+        F.max("ingest_ts").alias("_newest")
+    )
+    cond = [lines[c].eqNullSafe(newest[f"_k{i}"]) for i, c in enumerate(key)]
+    cond.append(lines["ingest_ts"].eqNullSafe(newest["_newest"]))
+    return lines.join(newest, cond, "left_semi").dropDuplicates()
+
+
 def latest_versions(raw: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataFrame:
     """Keep, per flight key, only the lines of the latest delivery.
 
     Lines sharing the key and the greatest ``ingest_ts`` all stay, with exact
-    repeats collapsed.  The newest delivery per key is found by an aggregate
-    (combined map-side, so a key holding many lines costs nothing extra),
-    then the lines are kept by a semi join on the key and that timestamp.
-    Keys and timestamps compare null-safe, so lines read without a delivery
-    time are kept unless a timed delivery replaces them.  A hot key's lines spread over tasks by their
-    timestamps, and adaptive execution splits any skewed join partition.
+    repeats collapsed.  Lines whose key occurs once pass through untouched;
+    only the others are compared and shuffled.
     """
-    newest = raw.groupBy(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(key)]).agg(
-        F.max("ingest_ts").alias("_newest")
-    )
-    cond = [raw[c].eqNullSafe(newest[f"_k{i}"]) for i, c in enumerate(key)]
-    cond.append(raw["ingest_ts"].eqNullSafe(newest["_newest"]))
-    return raw.join(newest, cond, "left_semi").dropDuplicates()
+    single, shared = split_by_repeats(raw, key)
+    return single.unionByName(newest_lines(shared, key))
 
 
 def bad_column_names(cols: Sequence[str] = CHECKED_COLUMNS) -> Column:

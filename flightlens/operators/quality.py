@@ -9,11 +9,13 @@ number of columns.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.parsing import is_missing, is_nan_text, is_numeral, period_of
+from flightlens.functions.parsing import date_of, finite, is_missing, is_nan_text, is_numeral, parse_flag, period_of
 from flightlens.sources.landing import KEPT_COLUMNS
 
 NUMERIC_COLUMNS = ["Year", "FlightNum", "ArrDelay", "DepDelay", "Distance", "Cancelled", "Diverted"]
@@ -122,3 +124,66 @@ def landing_file_manifest(raw: DataFrame) -> DataFrame:
     ).select(
         "source_file", period_of("source_file").alias("period"), "lines", "deliveries", "first_landed", "last_landed"
     )
+
+
+# Fields that must add up, as (rule, left side, right side); a minus takes a field away.
+SUM_RULES = [
+    ("elapsed", ["ArrDelay", "-DepDelay"], ["ActualElapsedTime", "-CRSElapsedTime"]),
+    ("air", ["ActualElapsedTime"], ["TaxiOut", "AirTime", "TaxiIn"]),
+    ("causes", ["ArrDelay"], ["CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]),
+]
+ROUNDING_MINUTES = 0.5
+
+
+def field_rules() -> dict[str, tuple[Column, Column]]:
+    """Per rule, which lines it applies to and which of those break it.
+
+    The columns named ``n_<field>`` hold the finite numbers of the fields.
+    """
+    date = date_of("Year", "Month", "DayofMonth")
+    right_day = F.coalesce((F.weekday(date) + 1).cast("double") == F.col("n_DayOfWeek"), F.lit(False))
+    rules = {"weekday": (_all_present(["Year", "Month", "DayofMonth", "DayOfWeek"]), ~right_day)}
+    for name, left, right in SUM_RULES:
+        rules[name] = (_all_present(left + right), F.abs(_added(left) - _added(right)) > ROUNDING_MINUTES)
+    rules["cancelled"] = (F.coalesce(parse_flag("Cancelled") == 1, F.lit(False)), F.col("n_ArrTime").isNotNull())
+    return rules
+
+
+AUDITED_FIELDS = sorted(
+    {"Year", "Month", "DayofMonth", "DayOfWeek", "ArrTime"} | {c.lstrip("-") for _, left, right in SUM_RULES for c in left + right}
+)
+
+
+def _all_present(fields: Sequence[str]) -> Column:
+    return reduce(and_, [F.col(f"n_{c.lstrip('-')}").isNotNull() for c in fields])
+
+
+def _added(fields: Sequence[str]) -> Column:
+    return reduce(add, [-F.col(f"n_{c[1:]}") if c[0] == "-" else F.col(f"n_{c}") for c in fields])
+
+
+def broken_rules(raw: DataFrame) -> DataFrame:
+    """Landed lines with ``checked_rules``, those that apply to a line, and
+    ``broken_rules``, those of them that it contradicts."""
+
+    def names(cases: list[tuple[str, Column]]) -> Column:
+        return F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in cases]))
+
+    rules = field_rules()
+    numbers = {f"n_{c}": finite(c) for c in AUDITED_FIELDS}
+    return raw.withColumns(numbers).withColumns(
+        {
+            "checked_rules": names([(name, applies) for name, (applies, _) in rules.items()]),
+            "broken_rules": names([(name, applies & breaks) for name, (applies, breaks) in rules.items()]),
+        }
+    ).drop(*numbers)
+
+
+def cross_field_audit(judged: DataFrame) -> DataFrame:
+    """Per file year and rule, the lines checked and failed, from ``broken_rules``; zeros included."""
+    names = list(field_rules())
+    counts = judged.groupBy(period_of("source_file").alias("period")).agg(
+        *[F.count_if(F.array_contains(f"{kind}_rules", name)).alias(f"{kind}_{name}") for name in names for kind in ("checked", "broken")]
+    )
+    each = [F.struct(F.lit(n).alias("rule"), F.col(f"checked_{n}").alias("checked"), F.col(f"broken_{n}").alias("failed")) for n in names]
+    return counts.select("period", F.inline(F.array(*each)))

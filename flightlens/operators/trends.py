@@ -47,9 +47,23 @@ SUMMARY_METRICS = [
 ]
 
 
-def yearly_report(flights: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """One row per file year present, with the named metrics."""
-    return flights.groupBy("period").agg(*[yearly_metric(m) for m in metrics])
+# Metrics that are 0, not missing, in a year without flights.
+COUNTS = ["flights", "cancelled", "diverted"]
+
+
+def yearly_report(flights: DataFrame, metrics: Sequence[str], periods: Sequence[int] = ()) -> DataFrame:
+    """One row per file year present, with the named metrics.
+
+    Years named in ``periods`` have a row even without flights: their counts
+    are 0 and their other metrics null.
+    """
+    report = flights.groupBy("period").agg(*[yearly_metric(m) for m in metrics])
+    if not periods:
+        return report
+    blank = flights.sparkSession.createDataFrame([(p,) for p in periods], "period int").join(report, "period", "left_anti")
+    kinds = {f.name: f.dataType for f in report.schema}
+    filled = [F.lit(0 if m in COUNTS else None).cast(kinds[m]).alias(m) for m in metrics]
+    return report.unionByName(blank.select("period", *filled))
 
 
 def flights_per_year(flights: DataFrame) -> DataFrame:
@@ -85,9 +99,9 @@ def total_arr_delay_per_year(flights: DataFrame) -> DataFrame:
     return yearly_report(flights, ["total_arr_delay"])
 
 
-def yearly_summary(flights: DataFrame) -> DataFrame:
+def yearly_summary(flights: DataFrame, periods: Sequence[int] = ()) -> DataFrame:
     """Every yearly metric in one table, from one scan."""
-    return yearly_report(flights, SUMMARY_METRICS)
+    return yearly_report(flights, SUMMARY_METRICS, periods)
 
 
 # Each peak metric and the yearly column it is read from.

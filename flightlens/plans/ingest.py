@@ -101,30 +101,38 @@ def _read_table_or_none(spark: SparkSession, schema, path: str) -> DataFrame | N
         return None
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
+def _staged(spark: SparkSession, schema, staging: str, batch: int) -> DataFrame | None:
+    """The merged lines that ``batch`` left at ``staging``, if it got as far as that."""
     try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-        return True
+        spark.read.text(f"{staging}/_SUCCESS").limit(1).collect()
+        staged = spark.read.schema(schema).parquet(staging).where(F.col(STAGED_BATCH) == batch)
+        return staged if staged.limit(1).count() else None
     except AnalysisException:
-        return False
+        return None
+
+
+STAGED_BATCH = "merge_batch"
 
 
 def merge_latest_versions(
-    spark: SparkSession, updates: DataFrame, table: str, staging: str, reuse_staged: bool = False
+    spark: SparkSession, updates: DataFrame, table: str, staging: str, batch: int | None = None
 ) -> None:
     """Merge landed lines into the corrected-flights table at ``table``.
 
     The table is partitioned by file year and the flight key contains the
     file, so only the years present in ``updates`` are read and rewritten.
-    The merged years are first written in full to ``staging``; the table's
-    years are then replaced from it, so a failure while replacing never
-    loses the merged result.  With ``reuse_staged`` a complete staged result
-    is copied again instead of being merged anew: a streaming batch replayed
-    after such a failure must not merge against a half-replaced table.
+    The merged years are first written in full to ``staging``, replacing what
+    the last merge left there; the table's years are then replaced from it, so
+    a failure while replacing never loses the merged result.  A streaming
+    ``batch`` replayed after such a failure copies its staged result again
+    instead of merging against a half-replaced table.
     Merging the same lines again changes nothing.
     """
     updates = cleaning.raw_projection(updates).withColumn("period", period_of("source_file"))
-    if not (reuse_staged and _committed(spark, staging)):
+    number = -1 if batch is None else batch
+    schema = updates.withColumn(STAGED_BATCH, F.lit(number)).schema
+    staged = None if batch is None else _staged(spark, schema, staging, batch)
+    if staged is None:
         years = [r[0] for r in updates.select("period").distinct().collect()]
         current = _read_table_or_none(spark, updates.schema, table)
         if current is not None and years:
@@ -133,10 +141,10 @@ def merge_latest_versions(
                 wanted = wanted | F.col("period").isNull()
             updates = updates.unionByName(current.where(wanted))
         merged = cleaning.latest_versions(updates)
-        write_report(merged, staging, partition_by=["period"])
-    staged = spark.read.schema(updates.schema).parquet(staging)
+        write_report(merged.withColumn(STAGED_BATCH, F.lit(number)), staging, partition_by=[STAGED_BATCH, "period"])
+        staged = spark.read.schema(schema).parquet(staging)
     (
-        staged.write.mode("overwrite")
+        staged.drop(STAGED_BATCH).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(table)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlens.operators import cleaning, quality
-from flightlens.plans.sql_rules import is_number, missing, period, with_flights
+from flightlens.plans.sql_rules import date, finite, flag, is_number, missing, period, with_flights
 from flightlens.sources import landing
-from flightlens.sources.sinks import store_and_read
+from flightlens.sources.sinks import output_path, store_and_read, write_report
 
 
 def null_values_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,6 +49,15 @@ def late_rows_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_rows_by_period(landing.read_typed_flights(spark, tables_dir))
 
 
+def cross_field_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines checked and failed per file year and cross-field rule; the failing
+    lines are stored with the names of the rules they break."""
+    judged = quality.broken_rules(landing.read_ontime_rows(spark, tables_dir))
+    failing = judged.where(F.size("broken_rules") > 0).drop("checked_rules")
+    write_report(failing, output_path(spark, "contradictory_lines", tables_dir))
+    return quality.cross_field_audit(judged)
+
+
 _KEPT = ["Year", "FlightNum", "ArrDelay", "DepDelay", "Origin", "Dest", "Distance", "Cancelled", "Diverted"]
 _NUMERIC = ["Year", "FlightNum", "ArrDelay", "DepDelay", "Distance", "Cancelled", "Diverted"]
 
@@ -89,3 +99,35 @@ LATE_ROWS_BY_PERIOD_SQL = with_flights(
     'SELECT period, "Year", count(*)::BIGINT AS lines FROM flights '
     'WHERE "Year" IS NOT NULL AND "Year" <> period GROUP BY period, "Year"'
 )
+
+
+def _audit(rule: str, fields: list[str], breaks: str, applies: str | None = None) -> str:
+    applies = applies or " AND ".join(f"{finite(chr(34) + c + chr(34))} IS NOT NULL" for c in fields)
+    return (
+        f"SELECT {period()} AS period, '{rule}' AS rule, count(*) FILTER (WHERE {applies})::BIGINT AS checked, "
+        f"count(*) FILTER (WHERE {applies} AND {breaks})::BIGINT AS failed FROM ontime_rows GROUP BY 1"
+    )
+
+
+CROSS_FIELD_AUDIT_SQL = "\nUNION ALL\n".join(
+    [
+        _audit(
+            "weekday", ["Year", "Month", "DayofMonth", "DayOfWeek"],
+            f"coalesce(isodow({date()})::DOUBLE <> {finite('DayOfWeek')}, true)",
+        ),
+        _audit(
+            "elapsed", ["ArrDelay", "DepDelay", "ActualElapsedTime", "CRSElapsedTime"],
+            f"abs({finite('ArrDelay')} - {finite('DepDelay')} - {finite('ActualElapsedTime')} + {finite('CRSElapsedTime')}) > 0.5",
+        ),
+        _audit(
+            "air", ["ActualElapsedTime", "TaxiOut", "AirTime", "TaxiIn"],
+            f"abs({finite('ActualElapsedTime')} - {finite('TaxiOut')} - {finite('AirTime')} - {finite('TaxiIn')}) > 0.5",
+        ),
+        _audit(
+            "causes", ["ArrDelay", "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"],
+            f"abs({finite('ArrDelay')} - {finite('CarrierDelay')} - {finite('WeatherDelay')} - {finite('NASDelay')} "
+            f"- {finite('SecurityDelay')} - {finite('LateAircraftDelay')}) > 0.5",
+        ),
+        _audit("cancelled", [], f"{finite('ArrTime')} IS NOT NULL", f"{flag('Cancelled')} = 1"),
+    ]
+)

@@ -57,6 +57,20 @@ def flag(c: str) -> str:
     )
 
 
+def finite(c: str) -> str:
+    d = number(c)
+    return f"(CASE WHEN NOT isnan({d}) AND abs({d}) < CAST('Infinity' AS DOUBLE) THEN {d} END)"
+
+
+def whole_int(c: str) -> str:
+    return whole(c, "INTEGER", -2147483648.0, 2147483647.0)
+
+
+def date() -> str:
+    y, m, d = (f"CAST({whole_int(c)} AS VARCHAR)" for c in ('"Year"', '"Month"', "DayofMonth"))
+    return f"TRY_CAST(lpad({y}, 4, '0') || '-' || lpad({m}, 2, '0') || '-' || lpad({d}, 2, '0') AS DATE)"
+
+
 def text(c: str) -> str:
     return f"(CASE WHEN {missing(c)} THEN NULL ELSE {c} END)"
 

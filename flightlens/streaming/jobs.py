@@ -189,9 +189,8 @@ def stream_upsert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame
     table, checkpoint = _locations(spark, "stream_corrected_flights", tables_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Staged results live with the checkpoint, which decides what is replayed.
-        staging = f"{checkpoint}/merge_staging/batch={batch_id}"
-        merge_latest_versions(batch.sparkSession, batch, table, staging, reuse_staged=True)
+        # The staged result lives with the checkpoint, which decides what is replayed.
+        merge_latest_versions(batch.sparkSession, batch, table, f"{checkpoint}/merge_staging", batch_id)
 
     raw = _ontime(spark, tables_dir)
     _run(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from flightlens.plans import airports, breakdowns, ingest, payloads, quality, trends
+from flightlens.plans import airports, breakdowns, ingest, movements, payloads, quality, store, trends
 from flightlens.streaming import jobs as streaming
 from tests.compare import assert_same_rows, run_sql
 
@@ -66,6 +66,11 @@ CASES = [
     (breakdowns.route_delay_trend, breakdowns.ROUTE_DELAY_TREND_SQL),
     (breakdowns.carrier_share_by_airport, breakdowns.CARRIER_SHARE_BY_AIRPORT_SQL),
     (breakdowns.delay_propagation, breakdowns.DELAY_PROPAGATION_SQL),
+    (store.refresh_flight_store, store.REFRESH_FLIGHT_STORE_SQL),
+    (store.report_history, store.REPORT_HISTORY_SQL),
+    (store.cleaned_report_book, store.CLEANED_REPORT_BOOK_SQL),
+    (quality.cross_field_audit, quality.CROSS_FIELD_AUDIT_SQL),
+    (movements.knock_on_delays, movements.KNOCK_ON_DELAYS_SQL),
     (streaming.stream_ingest_flight_files, streaming.STREAM_INGEST_FLIGHT_FILES_SQL),
     (streaming.stream_yearly_counts, streaming.STREAM_YEARLY_COUNTS_SQL),
     (streaming.stream_origin_state_flights, streaming.STREAM_ORIGIN_STATE_FLIGHTS_SQL),
