@@ -117,19 +117,31 @@ def period_of(source_file: str | Column) -> Column:
     return F.when(year != "", year.cast("int"))
 
 
-def finite(c: str | Column) -> Column:
-    """The number in a text field; null when missing, junk, NaN or infinite."""
-    d = parse_double(c)
-    return F.when(F.abs(d) < F.lit(float("inf")), d)
+def parse_numeral(c: str | Column) -> Column:
+    """``parse_double`` without the NaN and infinity spellings."""
+    text = F.trim(_col(c))
+    return F.when(F.translate(text, NUMERAL_CHARS, "") == F.lit(""), text.try_cast("double"))
+
+
+# The rules below take numbers that are already read (see landing.with_numbers).
+
+
+def whole_number(number: str | Column) -> Column:
+    """The number as an int, or null when it has a fraction or is out of range."""
+    d = _col(number)
+    return F.when(d.between(float(_INT_MIN), float(_INT_MAX)) & (d == F.floor(d)), d.cast("int"))
 
 
 def date_of(year: str | Column, month: str | Column, day: str | Column) -> Column:
-    """The date that three text fields name, or null when the calendar has none."""
-    parts = [parse_int(c) for c in (year, month, day)]
-    return F.format_string("%04d-%02d-%02d", *parts).try_cast("date")
+    """The date that three numbers name (years 1 to 9999), or null when the calendar has none."""
+    y, m, d = (_col(c) for c in (year, month, day))
+    whole = (y == F.floor(y)) & (m == F.floor(m)) & (d == F.floor(d))
+    in_range = y.between(1, 9999) & m.between(1, 12) & d.between(1, 31)
+    counted = F.date_add(F.make_date(y.cast("int"), m.cast("int"), F.lit(1)), d.cast("int") - 1)
+    return F.when(whole & in_range, F.when(F.dayofmonth(counted) == d, counted))
 
 
-def clock_minutes(c: str | Column) -> Column:
-    """Minutes after midnight of an hhmm field (0 to 2400, minutes below 60)."""
-    t = parse_int(c)
+def clock_minutes(number: str | Column) -> Column:
+    """Minutes after midnight of an hhmm number (0 to 2400, minutes below 60)."""
+    t = whole_number(number)
     return F.when(t.between(0, 2400) & (t % 100 < 60), F.floor(t / 100).cast("int") * 60 + t % 100)

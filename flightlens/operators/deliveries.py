@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.functions.parsing import finite, parse_flag, period_of
+from flightlens.functions.parsing import parse_flag, period_of
 from flightlens.operators.cleaning import FLIGHT_KEY, split_by_repeats
+from flightlens.sources.landing import with_numbers
 
 FIGURES = ["flights", "cancelled", "delayed", "delay"]
 
 
 def _figures(lines: DataFrame, *keys: str) -> DataFrame:
     """Flights, cancellations, and count and sum of the finite arrival delays."""
-    read = lines.withColumns({"_delay": finite("ArrDelay"), "_cancelled": parse_flag("Cancelled") == 1})
+    read = with_numbers(lines, ["ArrDelay"]).withColumn("_cancelled", parse_flag("Cancelled") == 1)
     return read.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if("_cancelled").alias("cancelled"),
-        F.count("_delay").alias("delayed"),
-        F.coalesce(F.sum("_delay"), F.lit(0.0)).alias("delay"),
+        F.count("n_ArrDelay").alias("delayed"),
+        F.coalesce(F.sum("n_ArrDelay"), F.lit(0.0)).alias("delay"),
     )
 
 

@@ -15,8 +15,8 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.parsing import date_of, finite, is_missing, is_nan_text, is_numeral, parse_flag, period_of
-from flightlens.sources.landing import KEPT_COLUMNS
+from flightlens.functions.parsing import date_of, is_missing, is_nan_text, is_numeral, parse_flag, period_of
+from flightlens.sources.landing import KEPT_COLUMNS, computed_once, with_numbers
 
 NUMERIC_COLUMNS = ["Year", "FlightNum", "ArrDelay", "DepDelay", "Distance", "Cancelled", "Diverted"]
 
@@ -140,7 +140,7 @@ def field_rules() -> dict[str, tuple[Column, Column]]:
 
     The columns named ``n_<field>`` hold the finite numbers of the fields.
     """
-    date = date_of("Year", "Month", "DayofMonth")
+    date = date_of("n_Year", "n_Month", "n_DayofMonth")
     right_day = F.coalesce((F.weekday(date) + 1).cast("double") == F.col("n_DayOfWeek"), F.lit(False))
     rules = {"weekday": (_all_present(["Year", "Month", "DayofMonth", "DayOfWeek"]), ~right_day)}
     for name, left, right in SUM_RULES:
@@ -162,28 +162,24 @@ def _added(fields: Sequence[str]) -> Column:
     return reduce(add, [-F.col(f"n_{c[1:]}") if c[0] == "-" else F.col(f"n_{c}") for c in fields])
 
 
-def broken_rules(raw: DataFrame) -> DataFrame:
-    """Landed lines with ``checked_rules``, those that apply to a line, and
-    ``broken_rules``, those of them that it contradicts."""
+def judged_lines(raw: DataFrame) -> DataFrame:
+    """Landed lines plus ``rules``: per rule its name, whether it applies to the
+    line (``checked``) and whether the line breaks it (``failed``)."""
+    verdicts = [
+        F.struct(F.lit(name).alias("rule"), applies.alias("checked"), (applies & breaks).alias("failed"))
+        for name, (applies, breaks) in field_rules().items()
+    ]
+    judged = computed_once(with_numbers(raw, AUDITED_FIELDS), {"rules": F.array(*verdicts)})
+    return judged.select(*raw.columns, "rules")
 
-    def names(cases: list[tuple[str, Column]]) -> Column:
-        return F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in cases]))
 
-    rules = field_rules()
-    numbers = {f"n_{c}": finite(c) for c in AUDITED_FIELDS}
-    return raw.withColumns(numbers).withColumns(
-        {
-            "checked_rules": names([(name, applies) for name, (applies, _) in rules.items()]),
-            "broken_rules": names([(name, applies & breaks) for name, (applies, breaks) in rules.items()]),
-        }
-    ).drop(*numbers)
+def contradictory_lines(judged: DataFrame) -> DataFrame:
+    """The lines that break a rule, with ``broken_rules``, the names of those rules."""
+    broken = F.transform(F.filter("rules", lambda r: r["failed"]), lambda r: r["rule"])
+    return judged.where(F.exists("rules", lambda r: r["failed"])).withColumn("broken_rules", broken).drop("rules")
 
 
 def cross_field_audit(judged: DataFrame) -> DataFrame:
-    """Per file year and rule, the lines checked and failed, from ``broken_rules``; zeros included."""
-    names = list(field_rules())
-    counts = judged.groupBy(period_of("source_file").alias("period")).agg(
-        *[F.count_if(F.array_contains(f"{kind}_rules", name)).alias(f"{kind}_{name}") for name in names for kind in ("checked", "broken")]
-    )
-    each = [F.struct(F.lit(n).alias("rule"), F.col(f"checked_{n}").alias("checked"), F.col(f"broken_{n}").alias("failed")) for n in names]
-    return counts.select("period", F.inline(F.array(*each)))
+    """Per file year and rule, the lines checked and failed; zeros included."""
+    each = judged.select(period_of("source_file").alias("period"), F.inline("rules"))
+    return each.groupBy("period", "rule").agg(F.count_if("checked").alias("checked"), F.count_if("failed").alias("failed"))

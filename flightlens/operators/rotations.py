@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.functions.parsing import finite, parse_int, period_of, present_text
+from flightlens.functions.parsing import period_of, present_text, whole_number
+from flightlens.sources.landing import with_numbers
+from flightlens.sources.sinks import cut_lineage
 
 LATE_MINUTES = 15
 _DAY = ["tail", "year", "month", "day"]
@@ -23,18 +25,19 @@ def knock_on_delays(corrected: DataFrame, periods: DataFrame, late: int = LATE_M
     The as-of match is two equality joins: the moments of an aircraft's day are
     few, each learns the moment before it, and flights look that moment up.
     """
-    flights = corrected.select(
+    read = with_numbers(corrected, ["Year", "Month", "DayofMonth", "CRSDepTime", "DepDelay", "ArrDelay"]).select(
         period_of("source_file").alias("period"),
         present_text("TailNum").alias("tail"),
-        parse_int("Year").alias("year"),
-        parse_int("Month").alias("month"),
-        parse_int("DayofMonth").alias("day"),
-        parse_int("CRSDepTime").alias("leaves"),
+        whole_number("n_Year").alias("year"),
+        whole_number("n_Month").alias("month"),
+        whole_number("n_DayofMonth").alias("day"),
+        whole_number("n_CRSDepTime").alias("leaves"),
         present_text("Origin").alias("origin"),
         present_text("Dest").alias("dest"),
-        finite("DepDelay").alias("dep_delay"),
-        finite("ArrDelay").alias("arr_delay"),
-    ).dropna(subset=[*_DAY, "leaves", "dep_delay", "arr_delay"])
+        F.col("n_DepDelay").alias("dep_delay"),
+        F.col("n_ArrDelay").alias("arr_delay"),
+    )
+    flights = cut_lineage(read.dropna(subset=[*_DAY, "leaves", "dep_delay", "arr_delay"]))
     arrivals = flights.groupBy(*_DAY, "leaves", "dest").agg(F.max("arr_delay").alias("before_delay"))
     day = Window.partitionBy(*_DAY).orderBy("leaves")
     moments = flights.select(*_DAY, "leaves").distinct().withColumn("before", F.lag("leaves").over(day))

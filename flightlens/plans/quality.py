@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightlens.operators import cleaning, quality
 from flightlens.plans.sql_rules import date, finite, flag, is_number, missing, period, with_flights
@@ -52,9 +51,8 @@ def late_rows_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_field_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines checked and failed per file year and cross-field rule; the failing
     lines are stored with the names of the rules they break."""
-    judged = quality.broken_rules(landing.read_ontime_rows(spark, tables_dir))
-    failing = judged.where(F.size("broken_rules") > 0).drop("checked_rules")
-    write_report(failing, output_path(spark, "contradictory_lines", tables_dir))
+    judged = quality.judged_lines(landing.read_ontime_rows(spark, tables_dir))
+    write_report(quality.contradictory_lines(judged), output_path(spark, "contradictory_lines", tables_dir))
     return quality.cross_field_audit(judged)
 
 

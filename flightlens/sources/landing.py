@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.parsing import (
@@ -17,6 +17,7 @@ from flightlens.functions.parsing import (
     parse_flag,
     parse_int,
     parse_long,
+    parse_numeral,
     period_of,
     present_text,
 )
@@ -101,6 +102,25 @@ def typed_flights(raw: DataFrame) -> DataFrame:
     )
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that costly expressions fill, each evaluated once per row.
+
+    They come out of a one-row ``inline``, so the planner keeps them as columns
+    instead of copying the expressions into every filter and aggregate above,
+    where they would also make generated methods too large to compile.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def with_numbers(raw: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Landed lines plus ``n_<field>``, the finite number in each text field, else null.
+
+    Reports that read many fields use this instead of ``typed_flights``.
+    """
+    names = {f"n_{c}": parse_numeral(c) for c in fields}
+    return computed_once(raw, names).withColumns({n: F.when(F.abs(n) < float("inf"), F.col(n)) for n in names})
+
+
 def read_typed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_flights(read_ontime_rows(spark, tables_dir))
 
