@@ -57,13 +57,25 @@ def _chained(chunk: Chunk, ids: np.ndarray, end: int) -> tuple[np.ndarray, np.nd
     return np.concatenate([[end], current[:-1]]), current
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Compress numbers by byte planes: those of the high bytes are almost all zero."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _expanded(data: bytes, count: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, width * count, "zstd"), np.uint8).reshape(width, count)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+
+
 def neighbour_counts(texts: DataFrame, words: np.ndarray) -> DataFrame:
     """What stands after and before each classed word, many words to a row.
 
     ``(words, sizes, entries, counts)`` are packed arrays: the word ids, the
     entries of each, and per entry a neighbour's id and how often it stands
-    there (compressed).  Neighbours before a word have their id raised by the
-    number of ids.
+    there.  Neighbours before a word have their id raised by the number of ids.
+    Entries are sorted and stored as steps; these and the counts are compressed.
     """
     end, other = len(words), len(words) + 1
     base = len(words) + 2
@@ -80,10 +92,12 @@ def neighbour_counts(texts: DataFrame, words: np.ndarray) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = batch.column(1)
-            entries, counts = near.flatten().flatten()
-            plain = {"words": batch.column(0), "sizes": near.value_lengths(), "entries": entries}
-            packed = pa.compress(counts.to_numpy().tobytes(), "lz4_raw", asbytes=True)
-            yield pa.record_batch({k: [v.to_numpy().tobytes()] for k, v in plain.items()} | {"counts": [packed]})
+            entries, counts = (part.to_numpy() for part in near.flatten().flatten())
+            sizes = near.value_lengths().to_numpy()
+            order = np.argsort(np.repeat(np.arange(len(sizes)) << 32, sizes) + entries, kind="stable")
+            steps = np.diff(entries[order], prepend=np.int32(0))
+            row = {"words": batch.column(0).to_numpy().tobytes(), "sizes": sizes.tobytes()}
+            yield pa.record_batch({k: [v] for k, v in (row | {"entries": _squeezed(steps), "counts": _squeezed(counts[order])}).items()})
 
     pairs = (
         texts.mapInArrow(pair, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
@@ -104,8 +118,9 @@ def _profiles(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterato
     slots = np.concatenate([classes, classes + WIDTH])
     for batch in batches:
         for row in batch.to_pylist():
-            words, sizes, entries = (np.frombuffer(row[k], np.int32) for k in ("words", "sizes", "entries"))
-            counts = np.frombuffer(pa.decompress(row["counts"], 8 * len(entries), "lz4_raw"), np.int64)
+            words, sizes = (np.frombuffer(row[k], np.int32) for k in ("words", "sizes"))
+            entries = np.cumsum(_expanded(row["entries"], int(sizes.sum()), np.int32), dtype=np.int32)
+            counts = _expanded(row["counts"], len(entries), np.int64)
             at = np.repeat(np.arange(len(words)) * 2 * WIDTH, sizes) + slots[entries]
             yield words, np.bincount(at, counts, len(words) * 2 * WIDTH).reshape(-1, 2 * WIDTH)
 

@@ -1,13 +1,12 @@
-"""Removal of passages that an earlier document already holds, by a relative
-Lempel-Ziv parse.
-
-The phrases of all documents form the reference.  It is dealt into blocks by
-anchor: the least hashed five-word run of a phrase, so equal phrases always
-meet in one block.  Every document is parsed against every block that holds
-one of its anchors.  A factor is a longest stretch in which each phrase also
-starts in a document with a smaller id; it grows word by word and ends at the
-first phrase the reference lacks.  Phrases across factor boundaries are looked
-up like any other, so no repeat is lost between two factors.
+"""Removal of passages that an earlier document already holds.
+
+A passage is made of phrases of 13 words.  All phrases are dealt into reference
+blocks by anchor, the least hashed five-word run of a phrase, so equal phrases
+always meet in one block; neighbouring phrases mostly share their anchor and
+travel in one row.  A block finds the phrases that also start in a document
+with a smaller id, and joins neighbouring finds into factors: stretches of a
+document that earlier documents hold.  Phrases are compared by a 64-bit anchor
+and a 64-bit mark of their own, not word by word.
 """
 
 from __future__ import annotations
@@ -25,6 +24,10 @@ PHRASE_WORDS = 13
 ANCHOR_WORDS = 5
 _ANCHORS = PHRASE_WORDS - ANCHOR_WORDS + 1
 FACTOR_SCHEMA = "doc_id long, start int, phrases int"
+HEAD_BYTES = 12
+_SIGN = np.uint64(1 << 63)
+#: Stands before the phrase count of a stretch that is settled already.
+SETTLED = np.uint64(0)
 
 
 def _runs(*changes: np.ndarray) -> np.ndarray:
@@ -34,10 +37,23 @@ def _runs(*changes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _packed(values: np.ndarray, begin: np.ndarray) -> pa.Array:
-    """Binary array whose items are slices of 32-bit values."""
-    offsets = np.append(begin, len(values)).astype(np.int32) * 4
-    return pa.BinaryArray.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+def _rows(anchor: np.ndarray, doc: np.ndarray, start: np.ndarray, values: np.ndarray, begin: np.ndarray) -> pa.RecordBatch:
+    """One row per slice of 64-bit ``values``: its anchor, and in one binary
+    field the document, the first word and the slice.  Ids are written so that
+    the field sorts by document."""
+    head = np.empty((len(begin), HEAD_BYTES), np.uint8)
+    head[:, :8] = (doc.astype(np.int64).view(np.uint64) ^ _SIGN).astype(">u8").view(np.uint8).reshape(-1, 8)
+    head[:, 8:] = start.astype("<i4").view(np.uint8).reshape(-1, 4)
+    sizes = np.diff(np.append(begin, len(values))) * 8
+    ends = np.cumsum(sizes + HEAD_BYTES)
+    first = ends - sizes - HEAD_BYTES
+    out = np.empty(ends[-1] if len(ends) else 0, np.uint8)
+    is_head = np.zeros(len(out), bool)
+    is_head[(first[:, None] + np.arange(HEAD_BYTES)).reshape(-1)] = True
+    out[is_head], out[~is_head] = head.reshape(-1), values.view(np.uint8)
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    packed = pa.BinaryArray.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
+    return pa.record_batch({"anchor": anchor.view(np.int64), "phrases": packed})
 
 
 def _phrase_rows(ids: np.ndarray, chunk: Chunk) -> Iterator[pa.RecordBatch]:
@@ -56,15 +72,8 @@ def _phrase_rows(ids: np.ndarray, chunk: Chunk) -> Iterator[pa.RecordBatch]:
         begin = _runs(np.diff(start[repeat]) != 1, np.diff(owner[repeat]) != 0)
         length = np.diff(np.append(begin, len(repeat))).astype(np.int32)
         first = repeat[begin]
-        yield pa.record_batch(
-            {
-                "anchor": mix(phrases[first] + start[first].astype(np.uint64)).view(np.int64),
-                "doc_id": owner[first],
-                "start": place[first],
-                "phrases": length,
-                "marks": pa.array([b""] * len(begin), pa.binary()),
-            }
-        )
+        settled = np.stack([np.full(len(begin), SETTLED), length.astype(np.uint64)], axis=1).reshape(-1)
+        yield _rows(mix(phrases[first] + start[first].astype(np.uint64)), owner[first], place[first], settled, np.arange(len(begin)) * 2)
 
     ask = np.flatnonzero(owner == earliest)
     anchors = window_hashes(chunk.hashes, ANCHOR_WORDS)
@@ -75,25 +84,16 @@ def _phrase_rows(ids: np.ndarray, chunk: Chunk) -> Iterator[pa.RecordBatch]:
         less = other < best
         best[less], where[less] = other[less], at[less] + k
     begin = _runs(np.diff(where) != 0, np.diff(at) != 1)
-    marks = (phrases[ask] >> np.uint64(32)).astype(np.uint32)
-    yield pa.record_batch(
-        {
-            "anchor": best[begin].view(np.int64),
-            "doc_id": owner[ask][begin],
-            "start": place[ask][begin],
-            "phrases": np.zeros(len(begin), np.int32),
-            "marks": _packed(marks, begin),
-        }
-    )
+    yield _rows(best[begin], owner[ask][begin], place[ask][begin], np.maximum(phrases[ask], np.uint64(1)), begin)
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows for the reference blocks: an anchor, where its phrases start, and a
-    32-bit mark per phrase that tells phrases of one anchor apart.
+    """Rows for the reference blocks: an anchor, where its phrases start, and
+    the hash of each phrase.
 
     Repeats within a chunk of documents are settled here, so a passage that
     many documents share sends one row per chunk; the settled stretches pass
-    through as finished factors (``phrases`` above 0).
+    through as finished factors.
     """
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -102,44 +102,57 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parse rows, sorted by anchor and document, against their own block.
+    """Find repeated phrases in rows sorted by anchor and document.
 
     Only the distinct phrases of the anchor at hand are remembered between
     batches, with the first document of each.
     """
-    kept_anchor, kept_marks, kept_docs = None, np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    kept_anchor, kept_marks, kept_docs = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchor, doc, start, done = (batch.column(k).to_numpy() for k in range(4))
-        column = batch.column(4)
-        offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1] // 4
-        marks = np.frombuffer(column.buffers()[2] or b"", np.uint32, offsets[-1] - offsets[0], offsets[0] * 4)
+        anchor, column = batch.column(0).to_numpy(), batch.column(1)
+        offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+        data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+        first_byte = offsets[:-1] - offsets[0]
+        at_head = first_byte[:, None] + np.arange(HEAD_BYTES)
+        head = data[at_head]
+        doc = (np.ascontiguousarray(head[:, :8]).view(">u8").reshape(-1).astype(np.uint64) ^ _SIGN).view(np.int64)
+        start = np.ascontiguousarray(head[:, 8:]).view("<i4").reshape(-1)
+        is_mark = np.ones(len(data), bool)
+        is_mark[at_head.reshape(-1)] = False
+        marks = data[is_mark].view(np.uint64)
+        counts = (np.diff(offsets) - HEAD_BYTES) // 8
+        begin_mark = np.cumsum(counts) - counts
+        done = marks[begin_mark] == SETTLED
+        settled = np.flatnonzero(done)
+        lengths = marks[begin_mark[settled] + 1].astype(np.int64)
+
         if anchor[0] != kept_anchor:
             kept_marks, kept_docs = kept_marks[:0], kept_docs[:0]
-        counts = np.diff(offsets)
         row = np.repeat(np.arange(len(anchor)), counts)
+        live = ~done[row]
+        place, row, marks = (start[row] + np.arange(len(row)) - begin_mark[row])[live], row[live], marks[live]
         block = np.cumsum(np.r_[False, anchor[1:] != anchor[:-1]])
-        key = np.concatenate([kept_marks.astype(np.uint64), (block[row].astype(np.uint64) << np.uint64(32)) | marks])
+        key, group = np.concatenate([kept_marks, marks]), np.concatenate([np.zeros(len(kept_marks), np.int64), block[row]])
         owner = np.concatenate([kept_docs, doc[row]])
-        order = np.argsort(key, kind="stable")
-        new = np.r_[True, key[order][1:] != key[order][:-1]] if len(key) else np.zeros(0, bool)
+        order = np.lexsort((key, group))
+        new = np.ones(len(key), bool)
+        new[1:] = (key[order][1:] != key[order][:-1]) | (group[order][1:] != group[order][:-1])
         leaders = order[new]
         first = np.empty_like(owner)
         first[order] = owner[leaders][np.cumsum(new) - 1]
 
-        last = leaders[key[leaders] >> np.uint64(32) == block[-1]]
-        kept_anchor, kept_marks, kept_docs = anchor[-1], (key[last] & np.uint64(0xFFFFFFFF)).astype(np.uint32), owner[last]
+        last = leaders[group[leaders] == block[-1]]
+        kept_anchor, kept_marks, kept_docs = anchor[-1], key[last], owner[last]
 
         found = np.flatnonzero((first < owner)[len(owner) - len(row) :])
-        place = start[row[found]] + found - (np.cumsum(counts) - counts)[row[found]]
-        begin = _runs(np.diff(found) != 1, np.diff(row[found]) != 0) if len(found) else found
-        settled = np.flatnonzero(done)
+        begin = _runs(np.diff(place[found]) != 1, np.diff(row[found]) != 0) if len(found) else found
         yield pa.record_batch(
             {
                 "doc_id": np.concatenate([doc[row[found[begin]]], doc[settled]]),
-                "start": np.concatenate([place[begin], start[settled]]).astype(np.int32),
-                "phrases": np.concatenate([np.diff(np.append(begin, len(found))), done[settled]]).astype(np.int32),
+                "start": np.concatenate([place[found[begin]], start[settled]]).astype(np.int32),
+                "phrases": np.concatenate([np.diff(np.append(begin, len(found))), lengths]).astype(np.int32),
             }
         )
 
@@ -149,9 +162,9 @@ def repeated_factors(docs: DataFrame, id_column: str = "doc_id", text_column: st
     start in a document with a smaller id, by first word and phrase count."""
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary")).where("doc_id is not null")
     return (
-        rows.mapInArrow(_phrases, "anchor long, doc_id long, start int, phrases int, marks binary")
+        rows.mapInArrow(_phrases, "anchor long, phrases binary")
         .repartition("anchor")
-        .sortWithinPartitions("anchor", "doc_id")
+        .sortWithinPartitions("anchor", "phrases")
         .mapInArrow(_factors, FACTOR_SCHEMA)
     )
 

@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ BLOCK_IDS = 1 << 16
 IMAGE_IDS = 1 << 20
 END_ID = 1
 PIECES = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\s0-9a-z]+")
-#: Pieces whose ids one worker remembers, over all its tasks, before it starts afresh.
+#: Words, and pieces, whose ids one worker remembers, over all its tasks, before it starts afresh.
 REMEMBERED = 1_000_000
 STORED = "shard int, first_start long, doc_ids array<long>, lengths array<int>, image binary"
 
@@ -76,8 +77,9 @@ class WordEncoder:
     """Ids by the tokenizers library, asked once per distinct piece.
 
     For tokenizers that lower-case, drop white space and never merge across
-    PIECES, the ids of a plain ASCII text are those of its pieces; those of
-    any other text are those of its white-space separated words.
+    PIECES, the ids of a text are those of its white-space separated words, and
+    the ids of a plain ASCII word are those of its pieces.  Texts are cut into
+    words in bulk; only words not met before are looked at one by one.
     """
 
     def __init__(self, content: str):
@@ -85,21 +87,31 @@ class WordEncoder:
         self._library = Tokenizer.from_str(content)
         self._library.no_truncation()
         self._library.no_padding()
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Ids of each text, as little-endian 32-bit integers end to end."""
-        cut = [self._pieces(t) if t else [] for t in texts]
-        if len(self._known) >= REMEMBERED:
-            self._known.clear()
-        missing = list(set().union(*cut).difference(self._known))
+        self._pieces: dict[bytes, bytes] = {}
+        self._words: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text (binary UTF-8), as little-endian 32-bit integers end to end."""
+        if len(self._words) >= REMEMBERED or len(self._pieces) >= REMEMBERED:
+            self._words.clear()
+            self._pieces.clear()
+        cut = pc.ascii_split_whitespace(pc.fill_null(texts, b"").view(pa.string()))
+        found = cut.flatten().view(pa.binary()).dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        self._learn([word for word in distinct if word not in self._words])
+        ids = pa.array(map(self._words.__getitem__, distinct), pa.large_binary()).take(found.indices)
+        if not len(ids):
+            return [b""] * len(texts)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[cut.offsets.to_numpy()].tolist()
+        data = ids.buffers()[2].to_pybytes() if ids.buffers()[2] else b""
+        return [data[begin:end] for begin, end in zip(ends, ends[1:])]
+
+    def _learn(self, words: list[bytes]) -> None:
+        cut = [PIECES.findall(w.lower()) if w.isascii() and b"<|" not in w else [w] * bool(w) for w in words]
+        missing = list(set().union(*cut).difference(self._pieces))
         found = self._library.encode_batch_fast([p.decode("utf-8", "replace") for p in missing], add_special_tokens=False)
-        self._known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(missing, found))
-        return [b"".join(map(self._known.__getitem__, one)) for one in cut]
-
-    @staticmethod
-    def _pieces(text: bytes) -> list[bytes]:
-        return PIECES.findall(text.lower()) if text.isascii() and b"<|" not in text else text.split()
+        self._pieces.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(missing, found))
+        self._words.update((word, b"".join(map(self._pieces.__getitem__, one))) for word, one in zip(words, cut))
 
 
 @lru_cache(maxsize=1)
@@ -137,7 +149,7 @@ def write_token_files(
             for begin in range(0, batch.num_rows, 1000):
                 piece = batch.slice(begin, 1000)
                 shard = piece.column(2)[0].as_py()
-                for doc, tokens in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1).to_pylist())):
+                for doc, tokens in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1))):
                     ids.append(doc)
                     parts.append(tokens + end)
                     size += len(parts[-1]) // 4

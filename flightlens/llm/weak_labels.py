@@ -29,6 +29,8 @@ INSULTS = (
     "clown", "disgusting", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "pathetic", "scum",
     "stupid", "trash", "ugly", "worthless",
 )
+#: Texts turned into Python objects at a time.
+TEXTS_AT_ONCE = 500
 #: Probability of being bad from which a document is rejected.
 REJECT_FROM = 0.25
 GOOD, BAD, ABSTAIN = 0, 1, 2
@@ -198,39 +200,27 @@ def fit_classifier(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id
     return train_scorer(lists.flatten().to_numpy(), owner, target[~np.isnan(target)])
 
 
-def classify(
-    docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_column: str = "text", carry: list[str] | None = None
-) -> DataFrame:
-    """``(doc_id, score, kept, source)`` for every document.
+def classify(docs: DataFrame, weights: np.ndarray, text_column: str = "text") -> DataFrame:
+    """``(source, score, kept)``: each row of ``docs`` as one struct, the log-odds
+    of its being bad, and false from a probability of REJECT_FROM on.
 
-    The score is the log-odds of being bad; a probability of REJECT_FROM or
-    more rejects the document.
-    ``source`` holds the columns named in ``carry`` as one struct.  A null or
-    empty text is judged by the intercept and its shares alone.
+    Only the text goes to Python and only the score comes back.  A null or empty
+    text is judged by the intercept and its shares alone.  Rows with null or
+    repeated ids are judged like all others.
     """
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fields = batch.column(1).flatten()
-            source = pa.StructArray.from_arrays(fields[: len(names)], names)
-            for chunk in chunks(fields[text_at].cast(pa.binary()), lower=True):
+    @F.arrow_udf("double")
+    def badness(texts: pa.Array) -> pa.Array:
+        scores = [np.zeros(0)]
+        for begin in range(0, len(texts), TEXTS_AT_ONCE):
+            for chunk in chunks(texts.slice(begin, TEXTS_AT_ONCE), lower=True):
                 feature, owner = features(chunk)
-                score = np.bincount(owner, weights[feature], len(chunk.counts)) + weights[-1]
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch.column(0)[chunk.rows],
-                        "score": score,
-                        "kept": score < np.log(REJECT_FROM / (1 - REJECT_FROM)),
-                        "source": source[chunk.rows],
-                    }
-                )
-
-    names = carry or [id_column]
-    sent = names if text_column in names else [*names, text_column]
-    text_at = sent.index(text_column)
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.struct(*sent).alias("row"))
-    source = docs.select(F.struct(*names).alias("source")).schema["source"].dataType.simpleString()
-    return rows.mapInArrow(judge, f"doc_id long, score double, kept boolean, source {source}")
+                scores.append(np.bincount(owner, weights[feature], len(chunk.counts)) + weights[-1])
+        return pa.array(np.concatenate(scores))
+
+    limit = float(np.log(REJECT_FROM / (1 - REJECT_FROM)))
+    judged = docs.select(F.struct("*").alias("source"), badness(F.col(text_column).cast("binary")).alias("score"))
+    return judged.withColumn("kept", F.col("score") < limit)
 
 
 def good_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,4 +231,4 @@ def good_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document of ``documents`` with its score and whether it is kept."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return classify(docs, fit_classifier(docs, good_ratings(spark, tables_dir))).drop("source")
+    return classify(docs, fit_classifier(docs, good_ratings(spark, tables_dir))).select("source.doc_id", "score", "kept")

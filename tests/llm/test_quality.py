@@ -46,7 +46,7 @@ def test_classifier_on_held_out_ratings(spark, data_root):
     tables = f"{data_root}/sf0.1"
     docs, ratings = spark.read.parquet(f"{tables}/documents.parquet"), wl.good_ratings(spark, tables)
     weights = wl.fit_classifier(docs, ratings.where("doc_id % 3 <> 0"))
-    found = wl.classify(docs, weights).join(ratings.where("doc_id % 3 = 0"), "doc_id")
+    found = wl.classify(docs, weights).select("source.doc_id", "score", "kept").join(ratings.where("doc_id % 3 = 0"), "doc_id")
     kept = {r.good: r.share for r in found.groupBy("good").agg(F.avg(F.expr("int(kept)")).alias("share")).collect()}
     assert kept[True] > 0.98 and kept[False] < 0.2
 
@@ -85,4 +85,4 @@ def test_classifier_on_empty_tables_and_null_texts(spark):
     weights = wl.fit_classifier(empty, ratings)
     assert wl.classify(empty, weights).collect() == []
     odd = spark.createDataFrame([(None, "a b"), (1, None), (1, ""), (2, "x")], "doc_id long, text string")
-    assert wl.classify(odd, wl.fit_classifier(odd, ratings), carry=["doc_id", "text"]).count() == 4
+    assert wl.classify(odd, wl.fit_classifier(odd, ratings)).where("score is not null").count() == 4

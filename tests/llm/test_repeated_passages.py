@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from flightlens.llm import repeated_passages as rp
@@ -67,3 +69,12 @@ def test_empty_table_null_ids_and_digest(spark, tmp_path):
     spark.createDataFrame([(1, text, "")], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     row = rp.without_repeated_passages(spark, str(tmp_path)).first()
     assert row.kept_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_phrases_of_one_anchor_are_told_apart_by_all_bits():
+    """Two phrases whose marks differ in the lowest bit only, then two equal ones; ids may be negative."""
+    marks = np.array([(7 << 32) + 1, (7 << 32) + 2, 99, 99], np.uint64)
+    docs = np.array([1, 2, -5, 3])
+    rows = rp._rows(np.full(4, 11, np.uint64), docs, np.array([4, 5, 6, 8]), marks, np.arange(4)).sort_by([("phrases", "ascending")])
+    found = pa.Table.from_batches(rp._factors(iter([rows.slice(0, 2), rows.slice(2)]))).to_pylist()
+    assert found == [{"doc_id": 3, "start": 8, "phrases": 1}]
