@@ -20,7 +20,7 @@ from flightlens.sources.sinks import checkpoint_base
 def drop_bad_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts."""
     weights = weak_labels.fit_classifier(docs, weak_labels.good_ratings(spark, sf_dir))
-    return weak_labels.classify(docs, weights, carry=docs.columns).where("kept").select("source.*")
+    return weak_labels.classify(docs, weights).where("kept").select("source.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
