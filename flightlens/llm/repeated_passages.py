@@ -24,6 +24,8 @@ PHRASE_WORDS = 13
 ANCHOR_WORDS = 5
 _ANCHORS = PHRASE_WORDS - ANCHOR_WORDS + 1
 FACTOR_SCHEMA = "doc_id long, start int, phrases int"
+#: Text whose repeats are settled before anything is shuffled.
+SETTLE_BYTES = 1 << 21
 HEAD_BYTES = 12
 _SIGN = np.uint64(1 << 63)
 #: Stands before the phrase count of a stretch that is settled already.
@@ -97,7 +99,7 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for chunk in chunks(batch.column(1), lower=False):
+        for chunk in chunks(batch.column(1), lower=False, size=SETTLE_BYTES):
             yield from _phrase_rows(ids[chunk.rows], chunk)
 
 

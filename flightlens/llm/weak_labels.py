@@ -29,8 +29,6 @@ INSULTS = (
     "clown", "disgusting", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "pathetic", "scum",
     "stupid", "trash", "ugly", "worthless",
 )
-#: Texts turned into Python objects at a time.
-TEXTS_AT_ONCE = 500
 #: Probability of being bad from which a document is rejected.
 REJECT_FROM = 0.25
 GOOD, BAD, ABSTAIN = 0, 1, 2
@@ -212,10 +210,9 @@ def classify(docs: DataFrame, weights: np.ndarray, text_column: str = "text") ->
     @F.arrow_udf("double")
     def badness(texts: pa.Array) -> pa.Array:
         scores = [np.zeros(0)]
-        for begin in range(0, len(texts), TEXTS_AT_ONCE):
-            for chunk in chunks(texts.slice(begin, TEXTS_AT_ONCE), lower=True):
-                feature, owner = features(chunk)
-                scores.append(np.bincount(owner, weights[feature], len(chunk.counts)) + weights[-1])
+        for chunk in chunks(texts, lower=True):
+            feature, owner = features(chunk)
+            scores.append(np.bincount(owner, weights[feature], len(chunk.counts)) + weights[-1])
         return pa.array(np.concatenate(scores))
 
     limit = float(np.log(REJECT_FROM / (1 - REJECT_FROM)))

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
+TEXTS_AT_ONCE = 500
 _SHIFT = np.uint64(32)
 
 
@@ -71,12 +72,17 @@ class Chunk:
         return hashes[start], start
 
 
-def chunks(texts: pa.Array, lower: bool) -> Iterator[Chunk]:
-    """Cut a batch of texts (binary, nulls allowed) into chunks of bounded size."""
-    values = texts.to_pylist()
-    begin = size = 0
-    for end, text in enumerate(values, 1):
-        size += len(text) if text else 0
-        if size >= CHUNK_BYTES or end == len(values):
-            yield Chunk(slice(begin, end), values[begin:end], lower)
-            begin, size = end, 0
+def chunks(texts: pa.Array, lower: bool, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
+    """Cut a batch of texts (binary, nulls allowed) into chunks of about ``size``
+    bytes; only a few hundred texts are Python objects at a time."""
+    held: list[bytes | None] = []
+    begin = held_bytes = 0
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        for text in texts.slice(at, TEXTS_AT_ONCE).to_pylist():
+            held.append(text)
+            held_bytes += len(text) if text else 0
+            if held_bytes >= size:
+                yield Chunk(slice(begin, begin + len(held)), held, lower)
+                begin, held, held_bytes = begin + len(held), [], 0
+    if held:
+        yield Chunk(slice(begin, begin + len(held)), held, lower)
