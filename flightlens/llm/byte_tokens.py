@@ -41,8 +41,8 @@ LEXICON_PIECES = 50_000
 #: candidates to a million whatever the corpus.
 LEXICON_SHARE = 1e-6
 #: Pieces whose ids one worker remembers, over all its tasks, before it starts afresh.
-REMEMBERED = 250_000
-TEXTS_AT_ONCE = 1000
+REMEMBERED = 120_000
+TEXTS_AT_ONCE = 250
 #: Above every rank and every pair of ids.
 NO_MERGE = 1 << 62
 #: Pieces of similar length are merged together, in tables of these widths and at most so many rows.

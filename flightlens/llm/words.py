@@ -72,17 +72,21 @@ class Chunk:
         return hashes[start], start
 
 
-def chunks(texts: pa.Array, lower: bool, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Cut a batch of texts (binary, nulls allowed) into chunks of about ``size``
-    bytes; only a few hundred texts are Python objects at a time."""
+def chunks(texts: pa.Array, lower: bool) -> Iterator[Chunk]:
+    """Cut a batch of texts (binary, nulls allowed) into chunks of bounded size.
+
+    Only a few hundred texts are Python objects at a time, and memory that Arrow
+    no longer needs goes back to the system, for workers share a machine.
+    """
     held: list[bytes | None] = []
     begin = held_bytes = 0
     for at in range(0, len(texts), TEXTS_AT_ONCE):
         for text in texts.slice(at, TEXTS_AT_ONCE).to_pylist():
             held.append(text)
             held_bytes += len(text) if text else 0
-            if held_bytes >= size:
+            if held_bytes >= CHUNK_BYTES:
                 yield Chunk(slice(begin, begin + len(held)), held, lower)
                 begin, held, held_bytes = begin + len(held), [], 0
     if held:
         yield Chunk(slice(begin, begin + len(held)), held, lower)
+    pa.default_memory_pool().release_unused()
