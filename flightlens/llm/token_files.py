@@ -18,6 +18,7 @@ import os
 import re
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,6 +40,7 @@ END_ID = 1
 PIECES = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\s0-9a-z]+")
 #: Words, and pieces, whose ids one worker remembers, over all its tasks, before it starts afresh.
 REMEMBERED = 1_000_000
+TEXTS_AT_ONCE = 4000
 STORED = "shard int, first_start long, doc_ids array<long>, lengths array<int>, image binary"
 
 
@@ -110,7 +112,7 @@ class WordEncoder:
         cut = [PIECES.findall(w.lower()) if w.isascii() and b"<|" not in w else [w] * bool(w) for w in words]
         missing = list(set().union(*cut).difference(self._pieces))
         found = self._library.encode_batch_fast([p.decode("utf-8", "replace") for p in missing], add_special_tokens=False)
-        self._pieces.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(missing, found))
+        self._pieces.update((p, array("I", e.ids).tobytes()) for p, e in zip(missing, found))
         self._words.update((word, b"".join(map(self._pieces.__getitem__, one))) for word, one in zip(words, cut))
 
 
@@ -146,8 +148,8 @@ def write_token_files(
             return pa.record_batch([pa.array(v, k) for v, k in zip(row, kinds)], names)
 
         for batch in batches:
-            for begin in range(0, batch.num_rows, 1000):
-                piece = batch.slice(begin, 1000)
+            for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                piece = batch.slice(begin, TEXTS_AT_ONCE)
                 shard = piece.column(2)[0].as_py()
                 for doc, tokens in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1))):
                     ids.append(doc)
