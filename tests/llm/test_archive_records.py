@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
 
 from flightlens.llm import archive_records as ar
 
@@ -30,3 +31,12 @@ def test_records_refer_to_their_response(spark):
     assert body == text.block.encode() + b"\r\n\r\n"
     assert f"WARC-Refers-To: {ids[1]}" in head.decode() and f"Content-Length: {len(text.block.encode())}" in head.decode()
     assert ar.derive_records(responses.limit(0)).collect() == []
+
+
+def test_a_long_page_of_open_tags_is_read_once():
+    page = "<a " * 350_000
+    begun = time.process_time()
+    assert ar.plain_text(page) == page.strip() and ar.page_fields(page, "") == ""
+    assert time.process_time() - begun < 5
+    assert ar.plain_text('<a title="1 < 2" href=x>link</a>') == "link"
+    assert ar.page_fields('<a title="1 < 2" href=x>', "") == "outlink: x a/@href\r\n"
