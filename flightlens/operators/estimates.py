@@ -37,6 +37,28 @@ def distinct_routes(flights: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
+def route_summaries(flights: DataFrame, precision: int = 12) -> DataFrame:
+    """One mergeable sketch of the distinct routes flown per file year.
+
+    A sketch takes about ``2 ** precision`` bytes whatever the number of
+    flights; at 12, estimates are off by about 2 %.
+    """
+    route = F.when(F.col("Origin").isNotNull() & F.col("Dest").isNotNull(), F.xxhash64("Origin", "Dest"))
+    return flights.where("period is not null").groupBy("period").agg(F.hll_sketch_agg(route, precision).alias("routes"))
+
+
+def routes_by_span(summaries: DataFrame) -> DataFrame:
+    """Estimated distinct routes of every span of file years, from ``route_summaries`` alone.
+
+    Each year's sketch is dealt to all years a span holding it can start in;
+    merging them in order then answers every end of such a span.
+    """
+    so_far = Window.orderBy("period")
+    dealt = summaries.withColumn("starts", F.collect_list("period").over(so_far)).withColumn("first_period", F.explode("starts"))
+    merged = F.hll_union_agg("routes").over(Window.partitionBy("first_period").orderBy("period"))
+    return dealt.select("first_period", F.col("period").alias("last_period"), F.hll_sketch_estimate(merged).alias("routes"))
+
+
 def busiest_origins(flights: DataFrame, share: float = 0.01) -> DataFrame:
     """Origins holding at least ``share`` of a year's lines, with their counts.
 

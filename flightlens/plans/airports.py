@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.operators import geography
-from flightlens.plans.sql_rules import with_flights
+from flightlens.operators import geography, places
+from flightlens.plans.sql_rules import finite, with_flights
 from flightlens.sources import landing
 from flightlens.sources.sinks import store_and_read
 
@@ -207,3 +207,55 @@ WHERE iata NOT IN (SELECT Origin FROM flights WHERE Origin IS NOT NULL
                    UNION SELECT Dest FROM flights WHERE Dest IS NOT NULL)
 """
 )
+
+
+def conform_airport_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many origin and destination codes the lookup settles, per file year.
+
+    Stores every flight once with both states (``conformed_flights``) and the
+    codes that need a person's decision (``codes_to_review``).
+    """
+    settled = places.with_settled_states(*_inputs(spark, tables_dir))
+    stored = store_and_read(spark, settled, "conformed_flights", (tables_dir,))
+    store_and_read(spark, places.codes_to_review(stored), "codes_to_review", (tables_dir,))
+    return places.outcome_counts(stored)
+
+
+CONFORM_AIRPORT_CODES_SQL = with_flights("""
+, codes AS (
+  SELECT period, 'origin' AS role, Origin AS code FROM flights
+  UNION ALL SELECT period, 'dest', Dest FROM flights
+),
+states AS (SELECT iata, lower(trim(iata, ' ')) AS loose, coalesce('=' || state, 'null') AS state FROM airports),
+exact AS (SELECT iata, count(DISTINCT state) AS n FROM states GROUP BY 1),
+loose AS (SELECT loose, count(DISTINCT state) AS n FROM states GROUP BY 1)
+SELECT period, role,
+       CASE WHEN code IS NULL THEN 'missing' WHEN coalesce(e.n, l.n) IS NULL THEN 'unknown'
+            WHEN coalesce(e.n, l.n) > 1 THEN 'ambiguous' WHEN e.n = 1 THEN 'matched' ELSE 'repaired' END AS outcome,
+       count(*)::BIGINT AS flights
+FROM codes LEFT JOIN exact e ON code = e.iata LEFT JOIN loose l ON lower(trim(code, ' ')) = l.loose
+GROUP BY 1, 2, 3
+""")
+
+
+def nearest_alternative_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three nearest other airports with departures for each airport of the lookup."""
+    flights, airports = _inputs(spark, tables_dir)
+    return places.nearest_airports(airports, flights.select(flights["Origin"].alias("airport")))
+
+
+NEAREST_ALTERNATIVE_AIRPORTS_SQL = with_flights(f"""
+, places AS (
+  SELECT DISTINCT iata, radians({finite('lat')}) AS lat, radians({finite('long')}) AS lon FROM airports
+  WHERE {finite('lat')} BETWEEN -90 AND 90 AND {finite('long')} BETWEEN -180 AND 180
+),
+pairs AS (
+  SELECT a.iata AS airport, b.iata AS alternative,
+         min(2 * 3958.8 * asin(least(1, sqrt(sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2)))) AS miles
+  FROM places a JOIN places b ON a.iata <> b.iata
+  WHERE b.iata IN (SELECT Origin FROM flights)
+  GROUP BY 1, 2
+)
+SELECT airport, row_number() OVER (PARTITION BY airport ORDER BY miles, alternative)::INTEGER AS place, alternative, miles
+FROM pairs QUALIFY place <= 3
+""")

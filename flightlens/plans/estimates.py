@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators import estimates
 from flightlens.sources import landing
+from flightlens.sources.sinks import store_and_read
 
 
 def approx_arr_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,6 +19,12 @@ def approx_distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.distinct_routes(landing.read_typed_flights(spark, tables_dir))
 
 
+def route_counts_by_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct routes of every span of years, answered from stored yearly summaries."""
+    summaries = estimates.route_summaries(landing.read_typed_flights(spark, tables_dir))
+    return estimates.routes_by_span(store_and_read(spark, summaries, "route_summaries", (tables_dir,)))
+
+
 def approx_busiest_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Origins with at least one percent of a year's departures."""
     return estimates.busiest_origins(landing.read_typed_flights(spark, tables_dir))

@@ -71,6 +71,11 @@ CASES = [
     (store.cleaned_report_book, store.CLEANED_REPORT_BOOK_SQL),
     (quality.cross_field_audit, quality.CROSS_FIELD_AUDIT_SQL),
     (movements.knock_on_delays, movements.KNOCK_ON_DELAYS_SQL),
+    (movements.flights_in_air, movements.FLIGHTS_IN_AIR_SQL),
+    (movements.best_times_to_fly, movements.BEST_TIMES_TO_FLY_SQL),
+    (movements.earliest_arrivals, movements.EARLIEST_ARRIVALS_SQL),
+    (airports.conform_airport_codes, airports.CONFORM_AIRPORT_CODES_SQL),
+    (airports.nearest_alternative_airports, airports.NEAREST_ALTERNATIVE_AIRPORTS_SQL),
     (streaming.stream_ingest_flight_files, streaming.STREAM_INGEST_FLIGHT_FILES_SQL),
     (streaming.stream_yearly_counts, streaming.STREAM_YEARLY_COUNTS_SQL),
     (streaming.stream_origin_state_flights, streaming.STREAM_ORIGIN_STATE_FLIGHTS_SQL),
