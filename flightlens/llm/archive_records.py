@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|<head\b.*?(?:</head\s*>|(?=<body\b)|\Z)", re.I | re.S)
@@ -65,9 +65,10 @@ def page_fields(page: str, headers: str) -> str:
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [f.split()[0] for f in RECORD.split(", ")]
     for batch in batches:
+        kept = batch.select(range(5, batch.num_columns))
         for begin in range(0, batch.num_rows, 500):
             rows = []
-            for source, address, date, headers, page in zip(*(c.to_pylist() for c in batch.slice(begin, 500).columns)):
+            for source, address, date, headers, page in zip(*(c.to_pylist() for c in batch.slice(begin, 500).columns[:5])):
                 page, address = page or "", _one_line(address or "")
                 payload = _digest(page.encode())
                 for kind, content_type, block in (
@@ -84,26 +85,29 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ]
                     record = "\r\n".join(head).encode() + b"\r\n\r\n" + data + b"\r\n\r\n"
                     rows.append((source, kind, f"<{own}>", source, address or None, payload, _digest(data), content_type, block, record))
-            if rows:
-                yield pa.record_batch([pa.array(v, pa.binary() if n == "record" else pa.string()) for n, v in zip(names, zip(*rows))], names)
+            own_columns = [pa.array(v, pa.binary() if n == "record" else pa.string()) for n, v in zip(names, zip(*rows))]
+            source_rows = pa.array([begin + k // 2 for k in range(len(rows))])
+            yield pa.record_batch([*kept.take(source_rows).columns, *own_columns], [*kept.schema.names, *names])
 
 
-def derive_records(responses: DataFrame) -> DataFrame:
+def derive_records(responses: DataFrame, *keep: str) -> DataFrame:
     """Metadata and conversion records of ``responses (response_id, url, date,
-    headers, html)``.
+    headers, html)``, each with the response's columns named in ``keep``.
 
     A null page gives two records with empty blocks; a null address is left
     out.  Record ids follow from the response's, so a second run makes the
     same records.  Concatenating ``record`` gives a valid WARC file.
     """
     columns = [F.col(c).cast("string") for c in ("response_id", "url", "date", "headers", "html")]
-    return responses.select(*columns).mapInArrow(_records, RECORD)
+    kept = "".join(f"`{c}` {responses.schema[c].dataType.simpleString()}, " for c in keep)
+    return responses.select(*columns, *keep).mapInArrow(_records, kept + RECORD)
 
 
-def responses_of(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
-    """Stored pages as responses.  The id follows from page id and address;
-    pages carry no fetch date, so one is given for all."""
-    key = F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), "url"))
+def responses_of(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", place: Column | None = None) -> DataFrame:
+    """Stored pages as responses.  The id follows from page id and address, and
+    from ``place`` where given, which tells repeated rows apart.  Pages carry no
+    fetch date, so one is given for all."""
+    key = F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), "url", *([] if place is None else [place])))
     urn = F.regexp_replace(key, "(.{8})(.{4})(.{4})(.{4})(.{12})", "<urn:uuid:$1-$2-$3-$4-$5>")
     return pages.select(
         "page_id", urn.alias("response_id"), "url", F.lit(date).alias("date"), F.lit("Content-Type: text/html").alias("headers"), "html"
@@ -111,5 +115,6 @@ def responses_of(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFr
 
 
 def page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Derived records of every page of ``pages``."""
-    return derive_records(responses_of(spark.read.parquet(f"{tables_dir}/pages.parquet")))
+    """Derived records of every page of ``pages``, each stored row a response of its own."""
+    place = F.concat_ws(":", "_metadata.file_name", F.col("_metadata.row_index").cast("string"))
+    return derive_records(responses_of(spark.read.parquet(f"{tables_dir}/pages.parquet"), place=place), "page_id")

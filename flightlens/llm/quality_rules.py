@@ -18,10 +18,10 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 #: Hash buckets of the two n-gram distributions.
 BUCKETS = 1 << 16
-#: Most trusted documents that the target distribution is learned from.
-TRUSTED_LIMIT = 20_000
 #: Share of trusted texts that the threshold may fail.
 TRUSTED_LOSS = 0.005
+#: Width of the score steps in which the threshold is looked up.
+SCORE_STEP = 0.001
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 _SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
@@ -73,8 +73,8 @@ def _ngrams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.int64), np.concatenate([chunk.owner, chunk.owner[start]])
 
 
-def ngram_counts(docs: DataFrame, trusted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams per bucket over the trusted documents and over all documents.
+def ngram_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams per bucket over the trusted documents and over all of ``docs (text, trusted)``.
 
     Every task adds up its own documents and sends one row per bucket.
     """
@@ -82,8 +82,8 @@ def ngram_counts(docs: DataFrame, trusted: np.ndarray) -> tuple[np.ndarray, np.n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, raw = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
-            chosen = np.isin(batch.column(0).to_numpy(zero_copy_only=False), trusted)
-            for chunk in chunks(batch.column(1), lower=False):
+            chosen = batch.column(1).to_numpy(zero_copy_only=False)
+            for chunk in chunks(batch.column(0), lower=False):
                 buckets, owner = _ngrams(chunk)
                 raw += np.bincount(buckets, minlength=BUCKETS)
                 target += np.bincount(buckets[chosen[chunk.rows][owner]], minlength=BUCKETS)
@@ -104,30 +104,41 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log((target + 1) / (target.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
 
 
+def passing_score(scored: DataFrame) -> float | None:
+    """The highest step that at most TRUSTED_LOSS of the scores lie below; None without scores.
+
+    Scores are counted per step, so only as many rows as there are steps leave Spark.
+    """
+    steps = scored.groupBy(F.floor(F.col("score") / SCORE_STEP).alias("step")).count().toArrow().sort_by("step")
+    if not steps.num_rows:
+        return None
+    below = np.cumsum(steps["count"].to_numpy())
+    return float(steps["step"][int(np.searchsorted(below, TRUSTED_LOSS * below[-1], side="right"))].as_py() * SCORE_STEP)
+
+
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Measure and judge every document.
 
     ``trusted`` holds ids of documents known to be good in its first column;
-    at most TRUSTED_LIMIT of them, chosen by hash, shape the target.  The
-    score is the mean log-likelihood ratio of a text's words and word pairs
-    between the trusted texts and the whole corpus.  The threshold is the
-    score that all but TRUSTED_LOSS of the trusted texts reach, so it depends
-    on nothing but the tables.
+    all of them shape the target.  The score is the mean log-likelihood ratio
+    of a text's words and word pairs between the trusted texts and the whole
+    corpus.  The threshold is the score, in steps of SCORE_STEP, that all but
+    TRUSTED_LOSS of the trusted texts reach, so it depends on nothing but the
+    tables.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept, score``.  A null or empty text has no
-    words, scores 0 and fails the base rules.  Without trusted documents only
-    the base rules decide.
+    words, scores 0 and fails the base rules.  Every row is judged, also one with
+    a null or repeated id; a null id is never trusted.  Without trusted documents
+    only the base rules decide.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
-    first = F.col(trusted.columns[0]).cast("long")
-    sample = trusted.select(first.alias("id")).where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(TRUSTED_LIMIT)
-    ids = np.array([r[0] for r in sample.collect()], np.int64)
-    ratios = log_ratios(*ngram_counts(rows, ids))
+    known = trusted.select(F.col(trusted.columns[0]).cast("long").alias("doc_id")).dropna().distinct()
+    marked = rows.join(known.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    ratios = log_ratios(*ngram_counts(marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = np.isin(batch.column(0).to_numpy(zero_copy_only=False), ids)
             for chunk in chunks(batch.column(1), lower=False):
                 buckets, owner = _ngrams(chunk)
                 total = np.bincount(owner, ratios[buckets], len(chunk.counts))
@@ -136,17 +147,16 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id"
                 yield pa.record_batch(
                     {"doc_id": batch.column(0)[chunk.rows]}
                     | {k: v.astype(np.int64) for k, v in found.items()}
-                    | {"score": total / np.maximum(1, np.bincount(owner, minlength=len(chunk.counts))), "trusted": chosen[chunk.rows]}
+                    | {"score": total / np.maximum(1, np.bincount(owner, minlength=len(chunk.counts)))}
                 )
 
     scored = cut_lineage(
         rows.mapInArrow(
             score,
-            "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-            " score double, trusted boolean",
+            "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double",
         )
     )
-    threshold = scored.where(f"trusted and n_words >= {MIN_WORDS}").agg(F.percentile("score", F.lit(TRUSTED_LOSS))).first()[0]
+    threshold = passing_score(scored.where(F.col("n_words") >= MIN_WORDS).join(known, "doc_id", "left_semi"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     above = F.lit(True) if threshold is None else F.col("score") >= threshold
     return scored.select(

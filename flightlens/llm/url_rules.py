@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.llm.sampling import hash_sample
+
 #: Hosts sampled to cut the sorted hosts into even ranges; they never change a verdict.
 SAMPLED_HOSTS = 2_000
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -116,7 +118,7 @@ def judge_urls(
         _host_key(host).alias("host_key"), F.lit(False).alias("is_url"), F.lit(0).cast("long").alias("id"), host.alias("host"), "path", "verdict"
     )
     ranges = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = sorted(bytes(r[0]) for r in urls.select("host_key", "id").orderBy(F.xxhash64("id"), "host_key").limit(SAMPLED_HOSTS).collect())
+    sample = sorted(bytes(r[0]) for r in hash_sample(urls.select("host_key", "id"), SAMPLED_HOSTS, "id", "host_key").collect())
     bounds = [sample[len(sample) * k // ranges] for k in range(1, ranges)] if sample else []
     both = urls.mapInArrow(_deal(bounds, True), _KINDS).unionByName(own.mapInArrow(_deal(bounds, False), _KINDS))
     swept = both.repartition(ranges, "range").sortWithinPartitions("range", "host_key", "is_url").mapInArrow(

@@ -17,22 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm.quality_rules import measures
+from flightlens.llm.sampling import hash_sample
 from flightlens.llm.words import Chunk, chunks, hash_words, mix
 from flightlens.sources.sinks import cut_lineage
 
-#: Most documents that the linear scorer is trained on, chosen by hash of the id.
+#: Most documents that the linear scorer, and most rated ones that the telling
+#: words, are learned from, chosen by hash of the id.
 TRAINING_LIMIT = 12_000
 FEATURE_BITS = 18
 PREFIX_BYTES = 6
-#: Common English insults, the word list of one labeller.
-INSULTS = (
-    "clown", "disgusting", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "pathetic", "scum",
-    "stupid", "trash", "ugly", "worthless",
-)
+#: A word tells against a text when it stands in this share of the badly rated
+#: texts or more, and so many times oftener in them than in the others.
+TELLING_SHARE, TELLING_RATIO = 0.01, 20
 #: Probability of being bad from which a document is rejected.
 REJECT_FROM = 0.25
 GOOD, BAD, ABSTAIN = 0, 1, 2
-_INSULT_HASHES = np.sort(hash_words([w.encode() for w in INSULTS]))
 #: Weight of each labeller's vote in a pattern number.
 _DIGITS = 3 ** np.arange(5)
 _SHAPES = ("n_symbols", "n_repeat_words", "n_upper")
@@ -49,17 +48,45 @@ def _shares(found: dict[str, np.ndarray]) -> np.ndarray:
     )
 
 
-def votes(chunk: Chunk, rating: np.ndarray) -> np.ndarray:
+def telling_words(rows: DataFrame, known: DataFrame) -> np.ndarray:
+    """Hashes of words that stand almost only in badly rated texts.
+
+    Learned from at most TRAINING_LIMIT rated documents.  ``rows`` is ``(doc_id,
+    text)``, ``known`` is ``(doc_id, good)``; without ratings there are none.
+    """
+    sample = hash_sample(known.where("doc_id is not null and good is not null"), TRAINING_LIMIT, "doc_id").toArrow()
+    good = int(np.sum(sample["good"].to_numpy()))
+    bad = sample.num_rows - good
+    if not good or not bad:
+        return np.zeros(0, np.uint64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rated_good = batch.column(1).to_numpy(zero_copy_only=False)
+            for chunk in chunks(batch.column(0), lower=True):
+                order = np.lexsort((chunk.owner, chunk.hashes))
+                word, owner = chunk.hashes[order], chunk.owner[order]
+                once = np.append(True, (word[1:] != word[:-1]) | (owner[1:] != owner[:-1]))[: len(word)]
+                fine = rated_good[chunk.rows][owner[once]].astype(np.int64)
+                yield pa.record_batch({"word": word[once].view(np.int64), "good": fine, "bad": 1 - fine})
+
+    rated = rows.join(F.broadcast(rows.sparkSession.createDataFrame(sample)), "doc_id").select("text", "good")
+    words = rated.mapInArrow(count, "word long, good long, bad long").groupBy("word").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    often = F.col("bad") >= max(3, TELLING_SHARE * bad)
+    found = words.where(often & (F.col("bad") * good >= TELLING_RATIO * bad * F.col("good"))).select("word").toArrow()
+    return np.sort(found["word"].to_numpy().view(np.uint64))
+
+
+def votes(chunk: Chunk, rating: np.ndarray, telling: np.ndarray) -> np.ndarray:
     """One vote per labeller and document; ``chunk`` holds lower-cased words."""
     symbols, repeats, capitals = _shares(measures(chunk))
-    at = np.minimum(np.searchsorted(_INSULT_HASHES, chunk.hashes), len(_INSULT_HASHES) - 1)
-    insulted = np.bincount(chunk.owner[_INSULT_HASHES[at] == chunk.hashes], minlength=len(chunk.counts)) > 0
+    told = np.bincount(chunk.owner[np.isin(chunk.hashes, telling)], minlength=len(chunk.counts)) > 0
     return np.stack(
         [
             np.where(symbols > 0.2, BAD, GOOD),
             np.where(repeats > 0.3, BAD, GOOD),
             np.where(capitals > 0.5, BAD, GOOD),
-            np.where(insulted, BAD, ABSTAIN),
+            np.where(told, BAD, ABSTAIN),
             rating,
         ]
     )
@@ -84,7 +111,12 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, steps: int = 2
     return posterior, tables
 
 
-def document_votes(docs: DataFrame, known: DataFrame) -> DataFrame:
+def _log_odds(share: float) -> float:
+    share = min(max(share, 1e-3), 1 - 1e-3)
+    return float(np.log(share / (1 - share)))
+
+
+def document_votes(docs: DataFrame, known: DataFrame, telling: np.ndarray) -> DataFrame:
     """``(doc_id, pattern)`` of every row of ``docs (doc_id, text)``, null ids
     included; the votes are the pattern's base-three digits, the rating last.
     ``known`` is ``(doc_id, good)`` with one row per id."""
@@ -92,7 +124,7 @@ def document_votes(docs: DataFrame, known: DataFrame) -> DataFrame:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(1), lower=True):
-                cast = votes(chunk, np.zeros(len(chunk.counts), np.int64))
+                cast = votes(chunk, np.zeros(len(chunk.counts), np.int64), telling)
                 yield pa.record_batch({"doc_id": batch.column(0)[chunk.rows], "heuristics": _DIGITS @ cast})
 
     rating = F.when(F.col("good").isNull(), ABSTAIN).when(F.col("good"), GOOD).otherwise(BAD)
@@ -154,12 +186,14 @@ def fit_classifier(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id
     from the hashed features of at most TRAINING_LIMIT documents, chosen by hash
     of the id, so rated and unrated ones keep their shares at every size.
     Where there are ratings, a document that nobody rated and no heuristic
-    blames is left out: it may well be bad.
+    blames is left out: it may well be bad.  That leaves too many bad ones, so the
+    intercept is set back to the share of bad documents among all.
     """
     known = ratings.select(F.col(ratings.columns[0]).cast("long").alias("doc_id"), F.col(ratings.columns[1]).alias("good"))
     known = known.groupBy("doc_id").agg(F.min("good").alias("good"))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
-    voted = cut_lineage(document_votes(rows, known))
+    telling = telling_words(rows, known)
+    voted = cut_lineage(document_votes(rows, known, telling))
     found = np.array(sorted(map(tuple, voted.groupBy("pattern").count().collect())), np.int64).reshape(-1, 2)
     patterns = found[:, :1] // _DIGITS % 3
     posterior, _ = estimate_accuracies(patterns, found[:, 1])
@@ -168,14 +202,9 @@ def fit_classifier(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id
     target_of = np.full(3 * _DIGITS[-1], np.nan)
     target_of[found[vouched, 0]] = posterior[vouched]
 
-    chosen = (
-        voted.where(F.col("doc_id").isNotNull() & F.col("pattern").isin(found[vouched, 0].tolist()))
-        .groupBy("doc_id").agg(F.expr(f"min(pattern) div {_DIGITS[-1]}").alias("rating"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(TRAINING_LIMIT)
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    usable = voted.where(F.col("doc_id").isNotNull() & F.col("pattern").isin(found[vouched, 0].tolist()))
+    once = usable.groupBy("doc_id").agg(F.expr(f"min(pattern) div {_DIGITS[-1]}").alias("rating"))
+    chosen = hash_sample(once, TRAINING_LIMIT, "doc_id").toArrow().sort_by("doc_id")
     ids = chosen["doc_id"].to_numpy()
     given = chosen["rating"].to_numpy()
 
@@ -185,7 +214,7 @@ def fit_classifier(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id
             for chunk in chunks(batch.column(1), lower=True):
                 feature, owner = features(chunk)
                 ends = np.searchsorted(owner, np.arange(len(chunk.counts) + 1)).astype(np.int32)
-                target = target_of[_DIGITS @ votes(chunk, own[chunk.rows])]
+                target = target_of[_DIGITS @ votes(chunk, own[chunk.rows], telling)]
                 yield pa.record_batch({"target": target, "features": pa.ListArray.from_arrays(ends, feature.astype(np.int32))})
 
     wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"doc_id": ids})))
@@ -195,7 +224,10 @@ def fit_classifier(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id
     target = table["target"].to_numpy()
     lists = table["features"].combine_chunks().filter(pa.array(~np.isnan(target)))
     owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    return train_scorer(lists.flatten().to_numpy(), owner, target[~np.isnan(target)])
+    target = target[~np.isnan(target)]
+    weights = train_scorer(lists.flatten().to_numpy(), owner, target)
+    weights[-1] += _log_odds(np.average(posterior, weights=found[:, 1])) - _log_odds(target.mean())
+    return weights
 
 
 def classify(docs: DataFrame, weights: np.ndarray, text_column: str = "text") -> DataFrame:
@@ -215,7 +247,7 @@ def classify(docs: DataFrame, weights: np.ndarray, text_column: str = "text") ->
             scores.append(np.bincount(owner, weights[feature], len(chunk.counts)) + weights[-1])
         return pa.array(np.concatenate(scores))
 
-    limit = float(np.log(REJECT_FROM / (1 - REJECT_FROM)))
+    limit = _log_odds(REJECT_FROM)
     judged = docs.select(F.struct("*").alias("source"), badness(F.col(text_column).cast("binary")).alias("score"))
     return judged.withColumn("kept", F.col("score") < limit)
 

@@ -33,6 +33,14 @@ def test_records_refer_to_their_response(spark):
     assert ar.derive_records(responses.limit(0)).collect() == []
 
 
+def test_repeated_pages_are_records_of_their_own(spark, tmp_path):
+    page = spark.createDataFrame([(7, "http://a.com/", PAGE)], "page_id long, url string, html string")
+    page.unionAll(page).unionAll(page).coalesce(2).write.parquet(f"{tmp_path}/pages.parquet")
+    first, again = (ar.page_records(spark, str(tmp_path)).select("page_id", "record_id").collect() for _ in range(2))
+    assert len({r.record_id for r in first}) == 6 and {r.page_id for r in first} == {7}
+    assert sorted(first) == sorted(again)
+
+
 def test_a_long_page_of_open_tags_is_read_once():
     page = "<a " * 350_000
     begun = time.process_time()

@@ -34,6 +34,43 @@ def test_measures_equal_plain_python(spark):
     assert qr.judge_quality(docs.limit(0), docs.select("doc_id")).collect() == []
 
 
+def test_score_and_threshold_equal_plain_python(spark, monkeypatch):
+    monkeypatch.setattr(qr, "TRUSTED_LOSS", 0.2)
+    rng = np.random.default_rng(4)
+    words = np.array([f"w{k}" for k in range(300)])
+    texts = {i: " ".join(rng.choice(words[(i % 3) * 60 :], 50 + i)) for i in range(60)} | {60: None, 61: "short"}
+    trusted = [i for i in texts if i % 3 == 0]
+    docs = spark.createDataFrame([*texts.items(), (None, texts[1])], "doc_id long, text string")
+    found = qr.judge_quality(docs, spark.createDataFrame([(i,) for i in [*trusted, 0, None]], "id long")).collect()
+
+    def buckets(text):
+        hashes = wl.hash_words([w.encode() for w in (text or "").split()])
+        return [int(h) >> 48 for size in (1, 2) for h in qr.window_hashes(hashes, size)]
+
+    raw = np.bincount([b for t in [*texts.values(), texts[1]] for b in buckets(t)], minlength=qr.BUCKETS)
+    target = np.bincount([b for i in trusted for b in buckets(texts[i])], minlength=qr.BUCKETS)
+    ratio = np.log((target + 1) / (target.sum() + qr.BUCKETS)) - np.log((raw + 1) / (raw.sum() + qr.BUCKETS))
+    scores = {i: np.mean(ratio[buckets(t)]) if t else 0.0 for i, t in texts.items()}
+    judged = {r.doc_id: r for r in found}
+    assert len(found) == 63 and all(abs(judged[i].score - s) < 1e-9 for i, s in scores.items())
+    ranked = sorted(scores[i] for i in trusted if len((texts[i] or "").split()) >= 50)
+    limit = np.floor(ranked[int(0.2 * len(ranked))] / qr.SCORE_STEP) * qr.SCORE_STEP
+    for i, text in texts.items():
+        n_words, repeated = plain_measures(text)[0], plain_measures(text)[4]
+        assert judged[i].base_failed == (n_words < 50 or 100 * repeated > 50 * n_words)
+        assert judged[i].kept == (not judged[i].base_failed and scores[i] >= limit)
+    assert {r.kept for r in found if not r.base_failed} == {True, False}
+
+
+def test_telling_words_come_from_ratings(spark):
+    # Ratings and texts made up for the test: "grumble" stands only in badly rated texts.
+    texts = [(i, f"common words number{i} " + ("Grumble" if i % 4 == 0 else "fine")) for i in range(200)]
+    docs = spark.createDataFrame([*texts, (None, "grumble"), (900, None)], "doc_id long, text string").selectExpr("doc_id", "cast(text as binary) as text")
+    ratings = spark.createDataFrame([(i, i % 4 != 0) for i in range(200)] + [(900, True), (None, False)], "doc_id long, good boolean")
+    assert wl.telling_words(docs, ratings).tolist() == wl.hash_words([b"grumble"]).tolist()
+    assert len(wl.telling_words(docs, ratings.limit(0))) == 0
+
+
 def test_rules_keep_good_and_drop_noisy_texts(spark, data_root):
     found = qr.judged_documents(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").where("quality = 0 or toxic = 0")
