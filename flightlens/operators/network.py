@@ -10,8 +10,11 @@ Only scalars (a change count, a total) come back to the driver per step.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,3 +182,54 @@ def hub_hop_distance(flights: DataFrame, hub: str | None = None) -> DataFrame:
             break
         reached = _cut(reached.unionByName(frontier))
     return reached
+
+
+def bridges(links: Iterable[tuple[str, str]]) -> list[tuple[str, str, int]]:
+    """The links of an undirected graph that no other chain of links replaces,
+    each with the size of the smaller of the two groups it holds together.
+
+    A link of the depth-first tree is such a bridge when nothing below it links
+    back above it.  ``links`` names every pair once.
+    """
+    near = defaultdict(list)
+    for a, b in links:
+        near[a].append(b)
+        near[b].append(a)
+    found = []
+    order, above = {}, {}
+    for root in near:
+        tree, waiting = [], [(root, None)]
+        while waiting:
+            airport, source = waiting.pop()
+            if airport not in order:
+                order[airport], above[airport] = len(order), source
+                tree.append(airport)
+                waiting += [(other, airport) for other in near[airport] if other not in order]
+        reach, size = {}, {}
+        for airport in reversed(tree):
+            below = [other for other in near[airport] if above[other] == airport]
+            back = [order[other] for other in near[airport] if other != above[airport]]
+            reach[airport] = min([order[airport], *back, *(reach[other] for other in below)])
+            size[airport] = 1 + sum(size[other] for other in below)
+        for airport in tree[1:]:
+            if reach[airport] == order[airport]:
+                pair = sorted((airport, above[airport]))
+                found.append((*pair, min(size[airport], len(tree) - size[airport])))
+    return found
+
+
+def critical_links(flights: DataFrame) -> DataFrame:
+    """Per file year, the links whose loss would cut airports off, and how many.
+
+    The flights are reduced to distinct airport pairs first.  A year's network
+    then has a few thousand links however many flights there are, so one task
+    takes a year.
+    """
+    pair = F.least("Origin", "Dest").alias("a"), F.greatest("Origin", "Dest").alias("b")
+    links = flights.where("period is not null and Origin <> Dest").select("period", *pair).distinct()
+
+    def of_year(year: pd.DataFrame) -> pd.DataFrame:
+        found = pd.DataFrame(bridges(zip(year["a"], year["b"])), columns=["airport_a", "airport_b", "cut_off"])
+        return found.assign(period=year["period"].iloc[0])[["period", *found.columns]]
+
+    return links.groupBy("period").applyInPandas(of_year, "period int, airport_a string, airport_b string, cut_off long")

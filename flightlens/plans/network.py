@@ -21,3 +21,8 @@ def airport_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hub_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest legs from the busiest origin to every reachable airport."""
     return network.hub_hop_distance(landing.read_typed_flights(spark, tables_dir))
+
+
+def critical_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of each year's network whose loss would cut airports off from the rest."""
+    return network.critical_links(landing.read_typed_flights(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Delay shifts, route counts by span and nearest airports against brute force."""
+"""Delay shifts, route counts by span, nearest airports and critical links against brute force."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from math import asin, cos, radians, sin, sqrt
 import numpy as np
 import pytest
 
-from flightlens.operators import estimates, places, shifts
+from flightlens.operators import estimates, network, places, shifts
 from flightlens.plans.estimates import route_counts_by_span
 from flightlens.sources import landing
 
@@ -98,3 +98,26 @@ def test_nearest_airports_across_date_line_and_poles(spark):
         for place, (other, far) in enumerate(sorted(near.items(), key=lambda kv: (round(kv[1], 6), kv[0]))[:4], 1):
             expected[code, place] = (other, pytest.approx(far, abs=1e-6))
     assert {(r.airport, r.place): (r.alternative, r.miles) for r in found.collect()} == expected
+
+
+def test_critical_links_match_removal_of_each_link(spark):
+    random = np.random.default_rng(8)
+    links = {year: {tuple(sorted(map(str, random.choice(40, 2, replace=False)))) for _ in range(size)} for year, size in ((1990, 25), (1991, 45), (1992, 90))}
+    rows = [(y, *(pair if k % 2 else pair[::-1]), 1.0) for y, pairs in links.items() for k, pair in enumerate(sorted(pairs))]
+    odd = [(1990, "0", "0", 1.0), (1990, None, "1", 1.0), (1993, "a", "a", 1.0), *((y, b, a, d) for y, a, b, d in rows[:30])]
+
+    def reached(start, pairs):
+        group, size = {start}, 0
+        while len(group) > size:
+            size = len(group)
+            group |= {x for pair in pairs if group & set(pair) for x in pair}
+        return group
+
+    expected = set()
+    for year, pairs in links.items():
+        for a, b in pairs:
+            left, right = reached(a, pairs - {(a, b)}), reached(b, pairs - {(a, b)})
+            if b not in left:
+                expected.add((year, a, b, min(len(left), len(right))))
+    found = network.critical_links(flights(spark, rows + odd)).collect()
+    assert len(found) == len(expected) > 20 and {tuple(r) for r in found} == expected
