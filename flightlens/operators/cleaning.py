@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.parsing import is_missing, is_numeral, parse_double
+from flightlens.operators.marks import mark_keys, split_by_marks
 from flightlens.sources.landing import KEPT_COLUMNS, RAW_COLUMNS, UNUSED_COLUMNS
-from flightlens.sources.sinks import cut_lineage
 
 # Fields that identify one flight across deliveries of the same file.
 FLIGHT_KEY = [
@@ -17,9 +17,6 @@ FLIGHT_KEY = [
     "CRSDepTime", "Origin", "Dest",
 ]
 
-# Hashes of repeated flight keys, 8 bytes each, are sent to every task up to this many.
-BROADCAST_KEYS = 500_000
-
 # Columns whose text must read as a number; the last two must also be 0 or 1.
 CHECKED_COLUMNS = ["Year", "FlightNum", "ArrDelay", "DepDelay", "Distance", "Cancelled", "Diverted"]
 FLAG_COLUMNS = ["Cancelled", "Diverted"]
@@ -66,17 +63,18 @@ def dedupe_lines(raw: DataFrame) -> DataFrame:
 
 
 def split_by_repeats(raw: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> tuple[DataFrame, DataFrame]:
-    """Split lines into (those whose flight key occurs once, all others).
+    """Split lines into (lines whose flight key occurs once, all others).
 
     Few flights are ever sent again, so work on versions and repeats needs only
-    the second part.  Keys are counted by a 64-bit hash; two keys that share one
-    just land in the second part, which is compared in full later.
+    the second part.  Keys are counted by a 64-bit hash, and the repeated ones
+    are marked in a table of bounded size, so the lines themselves stay where
+    they are.  A line whose mark another key has set just lands in the second
+    part, which is compared in full later.
     """
     marked = raw.withColumn("_key", F.xxhash64(*[F.col(c) for c in key]))
-    repeated = cut_lineage(marked.groupBy("_key").count().where("count > 1").select("_key"))
-    if repeated.count() <= BROADCAST_KEYS:
-        repeated = F.broadcast(repeated)
-    return marked.join(repeated, "_key", "left_anti").drop("_key"), marked.join(repeated, "_key", "left_semi").drop("_key")
+    repeated = mark_keys(marked.groupBy("_key").count().where("count > 1").select("_key"))
+    single, shared = split_by_marks(marked, repeated, "_key")
+    return single.drop("_key"), shared.drop("_key")
 
 
 def newest_lines(lines: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataFrame:
