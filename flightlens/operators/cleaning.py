@@ -58,8 +58,12 @@ def drop_null_rows(df: DataFrame, cols: Sequence[str] = KEPT_COLUMNS) -> DataFra
 
 
 def dedupe_lines(raw: DataFrame) -> DataFrame:
-    """One row per distinct landed line over all columns; null equals null."""
-    return raw.dropDuplicates()
+    """One row per distinct landed line over all columns; null equals null.
+
+    Only lines that may occur again are shuffled and compared.
+    """
+    single, shared = split_by_repeats(raw, raw.columns)
+    return single.unionByName(shared.dropDuplicates())
 
 
 def split_by_repeats(raw: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> tuple[DataFrame, DataFrame]:
