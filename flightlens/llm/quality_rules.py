@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm.words import Chunk, chunks, window_hashes
+from flightlens.operators.marks import mark_keys, split_by_marks
 from flightlens.sources.sinks import cut_lineage
 
 MIN_WORDS = 50
@@ -73,28 +74,31 @@ def _ngrams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.int64), np.concatenate([chunk.owner, chunk.owner[start]])
 
 
-def ngram_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams per bucket over the trusted documents and over all of ``docs (text, trusted)``.
+def ngram_counts(texts: DataFrame) -> np.ndarray:
+    """N-grams per bucket over the ``texts`` in the first column.
 
     Every task adds up its own documents and sends one row per bucket.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, raw = np.zeros((2, BUCKETS), np.int64)
+        total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            chosen = batch.column(1).to_numpy(zero_copy_only=False)
             for chunk in chunks(batch.column(0), lower=False):
-                buckets, owner = _ngrams(chunk)
-                raw += np.bincount(buckets, minlength=BUCKETS)
-                target += np.bincount(buckets[chosen[chunk.rows][owner]], minlength=BUCKETS)
-        used = np.flatnonzero(raw)
-        yield pa.record_batch({"bucket": used, "target": target[used], "raw": raw[used]})
+                total += np.bincount(_ngrams(chunk)[0], minlength=BUCKETS)
+        used = np.flatnonzero(total)
+        yield pa.record_batch({"bucket": used, "n": total[used]})
+
+    out = np.zeros(BUCKETS, np.int64)
+    for bucket, n in texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+        out[bucket] = n
+    return out
+
 
-    rows = docs.mapInArrow(count, "bucket long, target long, raw long").groupBy("bucket").agg(F.sum("target"), F.sum("raw"))
-    out = np.zeros((2, BUCKETS), np.int64)
-    for bucket, target, raw in rows.collect():
-        out[:, bucket] = target, raw
-    return out[0], out[1]
+def documents_of(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in ``known``; texts of hardly any others are shuffled."""
+    hashed = rows.withColumn("_key", F.xxhash64("doc_id"))
+    _, likely = split_by_marks(hashed, mark_keys(known.select(F.xxhash64("doc_id").alias("_key"))), "_key")
+    return likely.drop("_key").join(known.hint("merge"), "doc_id", "left_semi")
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
@@ -134,8 +138,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id"
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
     known = trusted.select(F.col(trusted.columns[0]).cast("long").alias("doc_id")).dropna().distinct()
-    marked = rows.join(known.withColumn("trusted", F.lit(True)), "doc_id", "left")
-    ratios = log_ratios(*ngram_counts(marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))))
+    ratios = log_ratios(ngram_counts(documents_of(rows, known).select("text")), ngram_counts(rows.select("text")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
