@@ -12,7 +12,7 @@ from flightlens.functions.parsing import period_of
 from flightlens.operators import cleaning, quality
 from flightlens.plans.sql_rules import RAW_COLUMN_LIST, TYPED_FLIGHTS_SQL, is_number, missing, number, with_flights
 from flightlens.sources import landing
-from flightlens.sources.sinks import output_path, store_and_read, write_report
+from flightlens.sources.sinks import output_path, spread_rows, store_and_read, write_report
 
 
 def ingest_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def export_flights_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, "flights_csv", tables_dir)
     as_text = flights.select("period", *[F.col(c).cast("string").alias(c) for c in landing.KEPT_COLUMNS])
     csv_options = dict(header="true", nullValue="NA", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-    write_report(as_text, path, fmt="csv", partition_by=["period"], **csv_options)
+    write_report(spread_rows(as_text), path, fmt="csv", partition_by=["period"], **csv_options)
     text_schema = "period int, " + ", ".join(f"{c} string" for c in landing.KEPT_COLUMNS)
     back = spark.read.schema(text_schema).options(**csv_options).csv(path)
     return _retype(back)
