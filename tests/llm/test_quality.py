@@ -127,7 +127,7 @@ def test_classifier_on_empty_tables_and_null_texts(spark):
 
 def test_texts_of_trusted_documents_are_found_without_moving_the_others(spark):
     rows = spark.range(2000).selectExpr("id % 1990 as doc_id", "cast(id as string) as text")
-    found = quality_rules.documents_of(rows, spark.range(0, 1990, 5).toDF("doc_id"))
+    found = qr.documents_of(rows, spark.range(0, 1990, 5).toDF("doc_id"))
     assert sorted(int(r.text) for r in found.collect()) == [*range(0, 1990, 5), 1990, 1995]
     filters = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "mark_bits" in line]
     assert filters
