@@ -29,6 +29,7 @@ def mark_keys(hashes: DataFrame) -> DataFrame:
 
 def split_by_marks(rows: DataFrame, marks: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split into (rows whose hash ``key`` is surely not marked, all others)."""
-    looked_up = rows.withColumn("mark_word", _word(key)).join(F.broadcast(marks), "mark_word", "left")
-    marked = F.coalesce(F.getbit("mark_bits", F.col(key).bitwiseAND(63).cast("int")) == 1, F.lit(False))
-    return looked_up.where(~marked).select(*rows.columns), looked_up.where(marked).select(*rows.columns)
+    at = F.getbit("mark_bits", F.col(key).bitwiseAND(63).cast("int")) == 1
+    marked = (_word(key) == F.col("mark_word")) & at
+    table = F.broadcast(marks)
+    return rows.join(table, marked, "left_anti"), rows.join(table, marked, "left_semi")

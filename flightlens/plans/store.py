@@ -24,10 +24,15 @@ def _per_period(lines: DataFrame, name: str) -> DataFrame:
 
 
 def _build_store(spark: SparkSession, raw: DataFrame, slot: str) -> None:
-    """Fill one slot: flights, quarantined lines, the yearly summary and the account."""
-    good, bad = cleaning.split_bad_rows(raw)
-    write_report(bad, f"{slot}/quarantined")
-    single, shared = cleaning.split_by_repeats(good)
+    """Fill one slot: flights, quarantined lines, the yearly summary and the account.
+
+    Flights that may have been sent again are few, so they are set apart before
+    any field is read; their lines are stored once for all steps that compare them.
+    """
+    once, again = cleaning.split_by_repeats(raw)
+    single, bad = cleaning.split_bad_rows(once)
+    shared, shared_bad = cleaning.split_bad_rows(cut_lineage(again))
+    write_report(bad.unionByName(shared_bad), f"{slot}/quarantined")
     distinct = cut_lineage(shared.dropDuplicates())
     newest = cut_lineage(cleaning.newest_lines(distinct))
     flights = landing.typed_flights(single.unionByName(newest))

@@ -85,3 +85,11 @@ def test_years_without_flights_are_reported(spark):
     flights = landing.typed_flights(lines(spark, [dict(FlightNum="1", ArrDelay="5")]))
     found = {r.period: (r.flights, r.cancelled_sum, r.avg_arr_delay) for r in trends.yearly_summary(flights, [1999, 2000]).collect()}
     assert found == {1999: (0, None, None), 2000: (1, 0, 5.0)}
+
+
+def test_repeated_flights_are_set_apart_before_any_field_is_read(spark, tmp_path, monkeypatch):
+    lines(spark, [dict(FlightNum="1"), dict(FlightNum="1", ArrDelay="x", sent=1)]).write.parquet(f"{tmp_path}/ontime_rows.parquet")
+    plans, split = [], cleaning.split_by_repeats
+    monkeypatch.setattr(cleaning, "split_by_repeats", lambda raw, *key: plans.append(raw._jdf.queryExecution().toString()) or split(raw, *key))
+    assert [tuple(r) for r in store.refresh_flight_store(spark, str(tmp_path)).collect()] == [(2000, 2, 1, 0, 0, 1)]
+    assert len(plans) == 1 and "bad_columns" not in plans[0]
