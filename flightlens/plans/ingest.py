@@ -114,6 +114,11 @@ def _staged(spark: SparkSession, schema, staging: str, batch: int) -> DataFrame
 STAGED_BATCH = "merge_batch"
 
 
+def _replace_years(lines: DataFrame, table: str) -> None:
+    """Store lines in place of the table's lines of the same file years."""
+    write_report(lines, table, partition_by=["period"], partitionOverwriteMode="dynamic")
+
+
 def merge_latest_versions(
     spark: SparkSession, updates: DataFrame, table: str, staging: str, batch: int | None = None
 ) -> None:
@@ -125,7 +130,9 @@ def merge_latest_versions(
     the last merge left there; the table's years are then replaced from it, so
     a failure while replacing never loses the merged result.  A streaming
     ``batch`` replayed after such a failure copies its staged result again
-    instead of merging against a half-replaced table.
+    instead of merging against a half-replaced table.  Updates for years that
+    the table doesn't hold yet replace nothing, so they are written straight to
+    the table; after a failure the same updates merge with what got there.
     Merging the same lines again changes nothing.
     """
     updates = cleaning.raw_projection(updates).withColumn("period", period_of("source_file"))
@@ -139,16 +146,14 @@ def merge_latest_versions(
             wanted = F.col("period").isin([y for y in years if y is not None])
             if None in years:
                 wanted = wanted | F.col("period").isNull()
-            updates = updates.unionByName(current.where(wanted))
-        merged = cleaning.latest_versions(updates)
+            current = current.where(wanted)
+        if current is None or not current.limit(1).count():
+            _replace_years(cleaning.latest_versions(updates), table)
+            return
+        merged = cleaning.latest_versions(updates.unionByName(current))
         write_report(merged.withColumn(STAGED_BATCH, F.lit(number)), staging, partition_by=[STAGED_BATCH, "period"])
         staged = spark.read.schema(schema).parquet(staging)
-    (
-        staged.drop(STAGED_BATCH).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
-        .parquet(table)
-    )
+    _replace_years(staged.drop(STAGED_BATCH), table)
 
 
 def upsert_flight_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,3 +37,16 @@ def test_stored_tables_keep_schema_and_column_order(spark, tmp_path):
         assert again.count() == 1
     finally:
         spark.conf.unset(sinks.STORE_SETTING)
+
+
+def test_folders_are_filled_without_sorting_whole_rows(spark, tmp_path):
+    """A table split by year is written as the rows come, unless the session sets its own limit."""
+    spark.conf.unset(sinks.OPEN_FILES_SETTING)
+    rows = spark.range(100).selectExpr("id", "cast(id % 7 as int) as period")
+    sinks.write_report(rows, f"{tmp_path}/t", partition_by=["period"])
+    assert spark.conf.get(sinks.OPEN_FILES_SETTING) == str(sinks.OPEN_FILES)
+    spark.conf.set(sinks.OPEN_FILES_SETTING, "3")
+    sinks.write_report(rows, f"{tmp_path}/t", partition_by=["period"])
+    assert spark.conf.get(sinks.OPEN_FILES_SETTING) == "3"
+    spark.conf.unset(sinks.OPEN_FILES_SETTING)
+    assert sorted(spark.read.parquet(f"{tmp_path}/t").collect()) == sorted(rows.collect())

@@ -118,3 +118,17 @@ def test_live_reports_resume_and_equal_the_batch_reports(spark, landing_dir):
     expected_states = geography.flights_by_origin_state(landing.typed_flights(raw), airports)
     for got, want in ((nulls, expected_nulls), (volume, expected_volume), (states, expected_states)):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_new_years_are_written_once_and_survive_a_stopped_write(spark, landing_dir, tmp_path):
+    """The first merge needs no staged copy; merging over half of its years gives the same table."""
+    from flightlens.plans import ingest
+
+    raw = landing_dir[2]
+    table, staging = f"{tmp_path}/table", tmp_path / "staging"
+    ingest.merge_latest_versions(spark, raw.where(F.col("source_file") < "ontime/1998"), table, str(staging), 0)
+    assert not staging.exists()
+    ingest.merge_latest_versions(spark, raw, table, str(staging), 0)
+    merged = spark.read.schema(raw.schema).parquet(table).select(*landing.RAW_COLUMNS)
+    expected = cleaning.latest_versions(raw).select(*landing.RAW_COLUMNS)
+    assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
