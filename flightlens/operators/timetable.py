@@ -48,29 +48,34 @@ def departures(corrected: DataFrame, *more: str) -> DataFrame:
 def flights_in_air(corrected: DataFrame) -> DataFrame:
     """Per origin airport and clock hour, the flights in the air and the most at one moment.
 
-    Each flight is cut at the full hours, at most 25 of them, so an hour can be
-    swept on its own: a running sum over its take-offs and landings.  Lines that
-    share a minute are added up before the shuffle, so a busy airport's hour
-    never holds more than 60 rows.
+    Each flight is cut at midnight, so a day of an airport can be swept on its
+    own: a running sum over its take-offs and landings.  Between two changes the
+    number in the air stays the same, also over full hours.  The flights are
+    shuffled once, by airport and day.
     """
     lasts = whole_number("n_ActualElapsedTime")
     flights = departures(corrected, "ActualElapsedTime").where(lasts.between(1, LONGEST_FLIGHT)).select(
         "airport", "leaves", (F.col("leaves") + lasts).alias("lands")
     )
-    hours = F.sequence(F.floor(F.col("leaves") / 60), F.floor((F.col("lands") - 1) / 60))
-    touched = flights.select("airport", "leaves", "lands", F.explode(hours).alias("hour"))
-    begins = F.struct(F.greatest("leaves", F.col("hour") * 60).alias("minute"), F.lit(1).alias("step"))
-    ends = F.struct(F.col("lands").alias("minute"), F.lit(-1).alias("step"))
-    inside = F.col("lands") < (F.col("hour") + 1) * 60
-    steps = touched.select("airport", "hour", F.inline(F.when(inside, F.array(begins, ends)).otherwise(F.array(begins))))
-    minutes = steps.groupBy("airport", "hour", "minute").agg(
+    days = F.sequence(F.floor(F.col("leaves") / DAY_MINUTES), F.floor((F.col("lands") - 1) / DAY_MINUTES))
+    pieces = flights.select("airport", "leaves", "lands", F.explode(days).alias("day")).repartition("airport", "day")
+    midnight = (F.col("day") + 1) * DAY_MINUTES
+    begins = F.struct(F.greatest("leaves", F.col("day") * DAY_MINUTES).alias("minute"), F.lit(1).alias("step"))
+    ends = F.struct(F.least("lands", midnight).alias("minute"), F.lit(-1).alias("step"))
+    changes = pieces.select("airport", "day", F.inline(F.array(begins, ends))).groupBy("airport", "day", "minute").agg(
         F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("begun")
     )
-    swept = Window.partitionBy("airport", "hour").orderBy("minute")
+    swept = Window.partitionBy("airport", "day").orderBy("minute")
+    levels = changes.select(
+        "airport", "day", "minute", "begun", F.sum("change").over(swept).alias("aloft"), F.lead("minute").over(swept).alias("until")
+    ).where("aloft > 0")
+    first = F.floor(F.col("minute") / 60)
+    hours = levels.select("*", F.explode(F.sequence(first, F.floor((F.col("until") - 1) / 60))).alias("hour"))
+    # Flights in the air when an hour begins count in full, later ones as they take off.
+    joined = F.when(F.col("minute") > F.col("hour") * 60, F.col("begun")).otherwise(F.col("aloft"))
     return (
-        minutes.withColumn("aloft", F.sum("change").over(swept))
-        .groupBy("airport", "hour")
-        .agg(F.sum("begun").alias("flights"), F.max("aloft").alias("peak"))
+        hours.groupBy("airport", "day", "hour")
+        .agg(F.sum(joined).alias("flights"), F.max("aloft").alias("peak"))
         .select("airport", moment("hour * 60").alias("hour"), "flights", "peak")
     )
 
