@@ -6,12 +6,14 @@ integers; ``moment`` turns them back into timestamps.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.parsing import clock_minutes, date_of, parse_flag, present_text, whole_number
 from flightlens.sources.landing import with_numbers
-from flightlens.sources.sinks import cut_lineage
 
 DAY_MINUTES = 24 * 60
 #: Longest flight and largest departure delay that a line may state, in minutes.
@@ -136,34 +138,37 @@ def planned_legs(lines: DataFrame) -> DataFrame:
         )
         .dropna()
         .withColumn("lands", expected + ahead - F.when(2 * ahead >= DAY_MINUTES, DAY_MINUTES).otherwise(0))
+        .repartition("day")
         .groupBy("day", "origin", "dest", "leaves")
         .agg(F.min("lands").alias("lands"))
     )
 
 
+def _first_arrivals(legs: pa.Table, hub: str) -> pa.Table:
+    """The earliest arrival at each airport that one date's legs reach from ``hub``."""
+    airports = pc.unique(pa.chunked_array(legs["origin"].chunks + legs["dest"].chunks, pa.string()))
+    origin, dest = (pc.index_in(legs[c], airports).to_numpy() for c in ("origin", "dest"))
+    leaves, lands = legs["leaves"].to_numpy(), legs["lands"].to_numpy()
+    at_hub = pc.equal(airports, hub).to_numpy(zero_copy_only=False)
+    never = np.iinfo(np.int64).max
+    arrival, before = np.where(at_hub, -never, never), None
+    while before is None or (arrival < before).any():
+        before, caught = arrival.copy(), leaves >= arrival[origin]
+        np.minimum.at(arrival, dest[caught], lands[caught])
+    reached = np.flatnonzero((arrival < never) & ~at_hub)
+    day = pa.repeat(legs["day"][0], len(reached)) if len(reached) else pa.array([], legs["day"].type)
+    return pa.table({"day": day, "airport": airports.take(pa.array(reached)), "arrival": arrival[reached]})
+
+
 def earliest_arrivals(lines: DataFrame, hub: str) -> DataFrame:
     """The earliest moment at which each airport can be reached from ``hub``, per date.
 
-    Every step follows the legs out of the airports that the last step reached
-    sooner than before, until none improves.  A local clock may show an earlier
-    time on landing than at departure, so one pass in order of departure would
-    miss connections.
+    A journey uses the legs of one date, so the dates are worked out side by
+    side, each from its distinct legs.  Within a date, all legs that can be
+    caught are followed until no arrival improves.  A local clock may show an
+    earlier time on landing than at departure, so one pass in order of departure
+    would miss connections.
     """
-    legs = cut_lineage(planned_legs(lines).where(F.col("dest") != hub))
-    best = cut_lineage(legs.where(F.col("origin") == hub).groupBy("day", F.col("dest").alias("airport")).agg(F.min("lands").alias("arrival")))
-    onward, newest = legs.where(F.col("origin") != hub), best
-    while newest.limit(1).count():
-        offers = (
-            onward.join(newest.withColumnRenamed("airport", "origin"), ["day", "origin"])
-            .where("leaves >= arrival")
-            .groupBy("day", F.col("dest").alias("airport"))
-            .agg(F.min("lands").alias("offer"))
-        )
-        merged = cut_lineage(
-            best.join(offers, ["day", "airport"], "full").select(
-                "day", "airport", F.least("arrival", "offer").alias("arrival"),
-                F.coalesce(F.col("offer") < F.col("arrival"), F.col("arrival").isNull()).alias("sooner"),
-            )
-        )
-        best, newest = merged.drop("sooner"), merged.where("sooner").drop("sooner")
+    legs = planned_legs(lines).select("day", "origin", "dest", F.col("leaves").cast("long"), F.col("lands").cast("long"))
+    best = legs.groupBy("day").applyInArrow(lambda one_date: _first_arrivals(one_date, hub), "day date, airport string, arrival long")
     return best.select(F.col("day").alias("flight_date"), "airport", moment("arrival").alias("arrival"))
