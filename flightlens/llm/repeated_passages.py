@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm.words import Chunk, chunks, mix, window_hashes
+from flightlens.operators.marks import mark_keys, split_by_marks
+from flightlens.sources.sinks import cut_lineage
 
 PHRASE_WORDS = 13
 ANCHOR_WORDS = 5
@@ -207,9 +209,9 @@ def remove_repeated_passages(
     their names never clash.  A null or empty text has no words.  The smallest
     id keeps a passage; a repeat inside one document stays.  Rows with a null
     id keep all words and are no reference; rows that repeat an id lose the
-    words that any of them loses.
+    words that any of them loses.  Only texts that lose words are shuffled.
     """
-    factors = (
+    factors = cut_lineage(
         repeated_factors(docs, id_column, text_column)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "phrases")).alias("factors"))
@@ -219,7 +221,11 @@ def remove_repeated_passages(
         F.col(text_column).cast("binary").alias("text"),
         F.struct(*[F.col(c) for c in carry or [id_column]]).alias("source"),
     )
-    joined = texts.join(factors, "doc_id", "left").select("doc_id", "text", "factors", "source")
+    whole, touched = split_by_marks(
+        texts.withColumn("id_hash", F.xxhash64("doc_id")), mark_keys(factors.select(F.xxhash64("doc_id").alias("id_hash"))), "id_hash"
+    )
+    cut = touched.join(factors, "doc_id", "left").select("doc_id", "text", "factors", "source")
+    joined = whole.select("doc_id", "text", F.lit(None).cast(factors.schema["factors"].dataType).alias("factors"), "source").unionByName(cut)
     source = joined.schema["source"].dataType.simpleString()
     return joined.mapInArrow(_cut, f"doc_id long, n_words long, n_removed long, kept_text string, source {source}")
 

@@ -78,3 +78,11 @@ def test_phrases_of_one_anchor_are_told_apart_by_all_bits():
     rows = rp._rows(np.full(4, 11, np.uint64), docs, np.array([4, 5, 6, 8]), marks, np.arange(4)).sort_by([("phrases", "ascending")])
     found = pa.Table.from_batches(rp._factors(iter([rows.slice(0, 2), rows.slice(2)]))).to_pylist()
     assert found == [{"doc_id": 3, "start": 8, "phrases": 1}]
+
+
+def test_texts_without_repeats_are_not_shuffled(spark):
+    text = " ".join(f"a{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, text, ""), (2, text, ""), (3, "other words", "")], SCHEMA)
+    kept = rp.remove_repeated_passages(docs)
+    whole, cut = kept._jdf.queryExecution().sparkPlan().toString().split("LeftSemi")[0], kept.collect()
+    assert "LeftAnti" in whole and sorted((r.doc_id, r.n_removed) for r in cut) == [(1, 0), (2, 20), (3, 0)]
