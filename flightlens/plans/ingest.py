@@ -94,7 +94,8 @@ def dedupe_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 DEDUPE_FLIGHT_ROWS_SQL = f"SELECT DISTINCT {RAW_COLUMN_LIST} FROM ontime_rows"
 
 
-def _read_table_or_none(spark: SparkSession, schema, path: str) -> DataFrame | None:
+def read_table_or_none(spark: SparkSession, schema, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, if there is one."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -141,7 +142,7 @@ def merge_latest_versions(
     staged = None if batch is None else _staged(spark, schema, staging, batch)
     if staged is None:
         years = [r[0] for r in updates.select("period").distinct().collect()]
-        current = _read_table_or_none(spark, updates.schema, table)
+        current = read_table_or_none(spark, updates.schema, table)
         if current is not None and years:
             wanted = F.col("period").isin([y for y in years if y is not None])
             if None in years:

@@ -11,8 +11,8 @@ appending jobs use the exactly-once file sink.
 
 Nothing is discarded for lateness: deliveries arrive years out of order, so
 no watermark is used.  State therefore grows with the number of groups
-(periods, states, days) or, for de-duplication, with the number of distinct
-lines, kept as 32-byte digests.
+(periods, states, days).  De-duplication keeps no state beside its table: new
+lines are compared with the stored ones.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.parsing import is_missing, period_of
-from flightlens.operators import geography, payloads
+from flightlens.operators import cleaning, geography, payloads
 from flightlens.plans import airports as _airports
 from flightlens.plans import ingest as _ingest
 from flightlens.plans import quality as _quality
 from flightlens.plans import trends as _trends
-from flightlens.plans.ingest import merge_latest_versions
+from flightlens.plans.ingest import merge_latest_versions, read_table_or_none
 from flightlens.plans.payloads import FIXTURE_PASSWORD, FIXTURE_SALT
 from flightlens.sources import landing
 from flightlens.sources.sinks import checkpoint_base, output_path, source_tag, write_report
@@ -166,17 +166,57 @@ def line_digest(cols: list[str]) -> F.Column:
     return F.unhex(F.sha2(F.to_json(fields, {"ignoreNullFields": "false"}), 256))
 
 
+def lines_not_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct lines that ``stored`` doesn't hold; null equals null.
+
+    Only lines that may occur again, in either table, are shuffled and
+    compared; of the stored ones no more than their digests.
+    """
+    cols = lines.columns
+    both = lines.withColumn("_stored", F.lit(False)).unionByName(stored.select(*cols, F.lit(True).alias("_stored")))
+    single, shared = cleaning.split_by_repeats(both, cols)
+    again = shared.where(~F.col("_stored")).select(*cols).dropDuplicates()
+    known = shared.where("_stored").select(line_digest(cols).alias("_digest"))
+    new = again.withColumn("_digest", line_digest(cols)).join(known, "_digest", "left_anti")
+    return single.where(~F.col("_stored")).select(*cols).unionByName(new.select(*cols))
+
+
+def _stored_lines(lines: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """What other batches stored of the files that ``lines`` come from.
+
+    Repeats name the same file, and the stored files keep the order of the
+    landed ones, so a range of names lets Spark skip most of a long history.
+    """
+    stored = read_table_or_none(lines.sparkSession, lines.schema, table)
+    if stored is None:
+        return lines.limit(0)
+    first, last = lines.agg(F.min("source_file"), F.max("source_file")).first()
+    same_files = F.col("source_file").between(first, last) | F.col("source_file").isNull()
+    return stored.where((F.col("landing_batch") != batch_id) & same_files)
+
+
 def stream_dedupe_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append each distinct landed line once, however late its repeat arrives."""
-    sink, checkpoint = _locations(spark, "stream_distinct_lines", tables_dir)
+    """Append each distinct landed line once, however late its repeat arrives.
+
+    The table of distinct lines is also the memory of the lines seen.  Each
+    batch has a folder of its own there, so a batch replayed after a stop
+    replaces what it had written.  A table that an earlier release kept with
+    Spark's own streaming log is taken over by the first batch.
+    """
+    table, checkpoint = _locations(spark, "stream_distinct_lines_by_batch", tables_dir)
+    former = output_path(spark, "stream_distinct_lines", tables_dir)
     raw = _ontime(spark, tables_dir)
-    distinct = (
-        raw.withColumn("line_digest", line_digest(landing.RAW_COLUMNS))
-        .dropDuplicates(["line_digest"])
-        .drop("line_digest")
-    )
-    _run(distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink))
-    return spark.read.schema(raw.schema).parquet(sink).select(*landing.RAW_COLUMNS)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        lines = cleaning.raw_projection(batch)
+        kept = read_table_or_none(batch.sparkSession, lines.schema, former) if batch_id == 0 else None
+        if kept is not None:
+            lines = lines.unionByName(kept)
+        new = lines_not_stored(lines, _stored_lines(lines, table, batch_id))
+        write_report(new, f"{table}/landing_batch={batch_id}")
+
+    _run(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append))
+    return spark.read.schema(raw.schema).parquet(table).select(*landing.RAW_COLUMNS)
 
 
 def stream_upsert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ are consumed once, and the final result equals the batch report."""
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from flightlens.operators import cleaning, trends
-from flightlens.sources import landing
+from flightlens.sources import landing, sinks
 from flightlens.streaming import jobs
 
 
@@ -54,6 +55,45 @@ def test_ingest_and_dedupe_resume_exactly_once(spark, landing_dir):
     assert distinct.count() == raw.distinct().count()
 
 
+def test_repeats_in_later_deliveries_are_dropped_without_streaming_state(spark, landing_dir, monkeypatch, tmp_path):
+    """The table itself tells which lines were seen, also when the stream has lost its progress."""
+    folder, land_rest, raw = landing_dir
+    jobs.stream_dedupe_flight_rows(spark, folder)
+    land_rest()
+    again = raw.where(F.col("source_file") >= "ontime/1995").withColumn("TailNum", F.lit(None).cast("string"))
+    raw.where(F.col("source_file") < "ontime/1995").unionByName(again).unionByName(again).coalesce(1).write.parquet(str(tmp_path / "again"))
+    jobs.stream_dedupe_flight_rows(spark, folder)
+    shutil.copy(next((tmp_path / "again").glob("*.parquet")), f"{folder}/ontime_rows-3.parquet")
+    expected = sorted(map(str, raw.unionByName(again).distinct().collect()))
+    assert sorted(map(str, jobs.stream_dedupe_flight_rows(spark, folder).collect())) == expected
+    checkpoints = Path(sinks.checkpoint_base(spark).removeprefix("file:"))
+    progress = list(checkpoints.glob(f"*/{sinks.source_tag(folder)}"))
+    assert progress and not any((p / "state").exists() for p in progress)
+    monkeypatch.setattr(jobs, "checkpoint_base", lambda _: str(tmp_path / "new_progress"))
+    assert sorted(map(str, jobs.stream_dedupe_flight_rows(spark, folder).collect())) == expected
+
+
+def test_distinct_lines_of_an_earlier_release_are_taken_over(spark, landing_dir, tmp_path):
+    """Lines that only the former table still holds stay, and their repeats are dropped."""
+    folder, _, raw = landing_dir
+    former = sinks.output_path(spark, "stream_distinct_lines", folder)
+    raw.coalesce(1).write.parquet(str(tmp_path / "all"))
+    stream = spark.readStream.schema(raw.schema).parquet(str(tmp_path / "all")).dropDuplicates()
+    log = str(tmp_path / "former_progress")
+    stream.writeStream.format("parquet").option("checkpointLocation", log).trigger(availableNow=True).start(former).awaitTermination()
+    for _ in range(2):
+        lines = jobs.stream_dedupe_flight_rows(spark, folder)
+        assert lines.count() == lines.distinct().count() == raw.distinct().count()
+
+
+def test_lines_are_compared_with_stored_ones_null_by_null(spark):
+    row = "a string, b string"
+    lines = spark.createDataFrame([("x", None), ("x", None), (None, "x"), ("y", "NA"), ("z", "z")], row)
+    stored = spark.createDataFrame([("x", None), ("y", None), ("z", "z")], row)
+    assert sorted(jobs.lines_not_stored(lines, stored).collect(), key=str) == [("y", "NA"), (None, "x")]
+    assert jobs.lines_not_stored(lines, lines.limit(0)).count() == 4
+
+
 def test_upsert_in_batches_equals_one_merge(spark, landing_dir):
     folder, land_rest, raw = landing_dir
     jobs.stream_upsert_corrections(spark, folder)
